@@ -1,0 +1,22 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a dimension table may hold and still be broadcast to every task.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking it holds at most
+    ``max_rows`` rows; otherwise leave the join to a shuffle.
+
+    Meant for dimension tables derived from a run calendar, whose size
+    follows the number of scheduled runs rather than the data volume. The
+    check reads at most ``max_rows + 1`` rows.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
