@@ -112,13 +112,20 @@ def state_counts(snapshot: DataFrame) -> DataFrame:
     return snapshot.groupBy("state").agg(F.count("user_id").alias("n_users"))
 
 
-def update_registry(registry: DataFrame, snapshot: DataFrame, as_of) -> DataFrame:
+def update_registry(registry: DataFrame, snapshot: DataFrame, as_of, per_pair: bool = True) -> DataFrame:
     """Registry after a run.
 
-    Every registry row survives, once per matching new (``N``) snapshot row
-    of the same user; a null or invalid birthdate becomes ``as_of``; a new
-    user with no registry row is added with birthdate ``as_of``. This is the
-    full outer match of the registry with the ``N`` rows.
+    Every registry row survives; a null or invalid birthdate becomes
+    ``as_of``; a new user with no registry row is added with birthdate
+    ``as_of``. With ``per_pair`` (the default) this is exactly the full
+    outer match of the registry with the new (``N``) snapshot rows: a
+    registry row appears once per matching ``N`` row, so a user with k
+    registry rows that are all new gets k * k rows.
+
+    Chained runs pass ``per_pair=False``: each registry row is matched
+    against the distinct new users and survives exactly once. Otherwise a
+    user whose repeated rows stay new from run to run (a future birthdate,
+    say) would square its row count at every run.
 
     ``snapshot`` must carry ``paired`` (from :func:`label_users`): an ``N``
     row that matched no registry row is exactly a user the registry lacks, so
@@ -129,6 +136,8 @@ def update_registry(registry: DataFrame, snapshot: DataFrame, as_of) -> DataFram
     run_day = F.lit(as_date(as_of))
     new_rows = snapshot.where(F.col("state") == "N")
     matched = new_rows.where(F.col("paired")).select(F.col("user_id").alias("_new_user"))
+    if not per_pair:
+        matched = matched.distinct()
     kept = registry.join(matched, registry["user_id"] == matched["_new_user"], "left").select(
         "user_id", F.coalesce(F.col("birthdate"), run_day).alias("birthdate")
     )

@@ -79,6 +79,7 @@ def run_once(
     registry: DataFrame,
     run: Run,
     based_on: str | None = None,
+    per_pair: bool = True,
 ) -> Commit:
     """Label, write snapshot, registry and counts for ``run``, then commit.
 
@@ -91,7 +92,7 @@ def run_once(
     attempt = new_attempt()
     labelled = label_users(window_users, registry, run.as_of, run.min_days, run.new_days)
     snap = spark.read.parquet(store.write(labelled, SNAPSHOT, run.key, attempt))
-    store.write(update_registry(registry, snap, run.as_of), REGISTRY, run.key, attempt)
+    store.write(update_registry(registry, snap, run.as_of, per_pair), REGISTRY, run.key, attempt)
     store.write(state_counts(snap.select("user_id", "state")), COUNTS, run.key, attempt)
     return store.commit(run.key, attempt, based_on)
 
@@ -121,6 +122,9 @@ def run_history(
     outputs of the date before (or from the starting registry, for the
     first date). Otherwise it runs, and so does every later date. Passing
     ``rerun_from`` forces that date and all later ones to run again.
+    Registry rows are matched against distinct new users (see
+    :func:`~lifespark.operators.lifecycle.update_registry`), so repeated
+    keys keep their multiplicity instead of compounding from run to run.
     Returns the current commit of every date.
     """
     runs = calendar_runs(calendar)
@@ -139,7 +143,7 @@ def run_history(
             if activity is None:
                 activity = _materialise_activity(store, log, calendar, arrived_by_run)
             users = activity.where(F.col("as_of") == F.lit(run.as_of)).select("user_id", "active_days")
-            done.append(run_once(store, users, current, run, based_on=previous))
+            done.append(run_once(store, users, current, run, based_on=previous, per_pair=False))
             commits[run.key] = done[-1]
         previous = done[-1].attempt
         current = spark.read.parquet(store.path(REGISTRY, run.key, previous))
