@@ -54,7 +54,7 @@ def render_value(col: Column, data_type: T.DataType) -> Column:
         body = col
     elif isinstance(data_type, T.StructType):
         parts = [render_value(col.getField(f.name), f.dataType) for f in data_type.fields]
-        body = F.concat(_bytes("("), _join(parts, comma), _bytes(")"))
+        body = F.when(col.isNotNull(), F.concat(_bytes("("), _join(parts, comma), _bytes(")")))
     elif isinstance(data_type, T.ArrayType):
         items = F.transform(col, lambda x: render_value(x, data_type.elementType))
         body = F.concat(_bytes("{"), _join_array(items, comma), _bytes("}"))
