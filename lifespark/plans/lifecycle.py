@@ -107,6 +107,90 @@ def lifecycle_run(
     return run_once(store, users, registry, run, based_on)
 
 
+def label_batch(activity: DataFrame, registry: DataFrame, runs: list[Run]) -> DataFrame:
+    """Snapshot rows ``(as_of, user_id, state, paired)`` of several
+    consecutive runs at once, starting from ``registry``.
+
+    Between runs the registry changes in two ways only: the first run fills
+    every missing birthdate with its own date, and each run adds the users
+    it labels new without a registry row (first-seen users, and the null
+    user) dated that run. So the registry a run sees is the starting
+    registry (filled after the first run) plus every user first seen by an
+    earlier run. Both kinds of rows are joined to all runs' window activity
+    in one equi-join on ``user_id``; a first-seen user's row only counts for
+    runs after the one that found it.
+    """
+    spark = activity.sparkSession
+    first = runs[0].as_of
+    params = spark.createDataFrame(
+        [(r.as_of, r.min_days, r.new_days) for r in runs], "as_of date, min_days int, new_days int"
+    )
+    window = activity.join(broadcast_if_small(params), "as_of")
+    known = registry.where(F.col("user_id").isNotNull()).select("user_id").distinct()
+    found = (
+        window.where(F.col("user_id").isNotNull())
+        .join(known, "user_id", "left_anti")
+        .groupBy("user_id")
+        .agg(F.min("as_of").alias("birthdate"))
+        .withColumn("stored", F.lit(False))
+    )
+    rows = registry.select("user_id", "birthdate", F.lit(True).alias("stored")).unionByName(found)
+    rows = rows.select(F.col("user_id").alias("_reg_user"), "birthdate", "stored")
+    matches = (F.col("user_id") == F.col("_reg_user")) & (F.col("stored") | (F.col("as_of") > F.col("birthdate")))
+    joined = window.join(rows, matches, "left")
+    birth = F.when(
+        F.col("stored") & (F.col("as_of") > F.lit(first)), F.coalesce("birthdate", F.lit(first))
+    ).otherwise(F.col("birthdate"))
+    new = birth.isNull() | (F.datediff("as_of", birth) < F.col("new_days"))
+    state = F.when(new, "N").when(F.col("active_days") >= F.col("min_days"), "A").otherwise("D")
+    return joined.select("as_of", "user_id", state.alias("state"), F.col("stored").isNotNull().alias("paired"))
+
+
+def run_batch(
+    store: RunStore, activity: DataFrame, registry: DataFrame, runs: list[Run], based_on: str | None
+) -> list[Commit]:
+    """Run consecutive dates in one pass and commit each of them.
+
+    Snapshot, counts and per-date registries of all ``runs`` are each
+    written in one job, partitioned by date inside one attempt; the dates
+    are committed together once everything is written. The registry of a
+    date is the starting registry (filled with the first run's date) plus
+    the users added by that run and the runs before it.
+    """
+    spark = store.spark
+    attempt = new_attempt()
+    first = runs[0].as_of
+
+    def write(df: DataFrame, table: str) -> DataFrame:
+        tagged = df.withColumn("key", F.date_format("as_of", "yyyy-MM-dd")).drop("as_of")
+        tagged.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy("key", "attempt").parquet(
+            f"{store.root}/{table}"
+        )
+        back = spark.read.option("basePath", f"{store.root}/{table}").parquet(
+            *[store.path(table, r.key, attempt) for r in runs]
+        )
+        return back.withColumn("as_of", F.to_date(F.col("key").cast("string"))).drop("key", "attempt")
+
+    snap = write(label_batch(activity, registry, runs), SNAPSHOT)
+    write(snap.groupBy("as_of", "state").agg(F.count("user_id").alias("n_users")), COUNTS)
+    dates = F.array(*[F.lit(r.as_of) for r in runs])
+    base = registry.select(
+        "user_id", F.coalesce("birthdate", F.lit(first)).alias("birthdate"), F.explode(dates).alias("as_of")
+    )
+    added = snap.where((F.col("state") == "N") & ~F.col("paired")).select(
+        "user_id",
+        F.col("as_of").alias("birthdate"),
+        F.explode(F.filter(dates, lambda d: d >= F.col("as_of"))).alias("as_of"),
+    )
+    write(base.unionByName(added), REGISTRY)
+    records = []
+    previous = based_on
+    for r in runs:
+        records.append((r.key, attempt, previous))
+        previous = attempt
+    return store.commit_many(records)
+
+
 def run_history(
     spark: SparkSession,
     log: DataFrame,
@@ -118,42 +202,36 @@ def run_history(
 ) -> list[Commit]:
     """Run every scheduled date in order, carrying the registry.
 
-    A date is skipped when its latest commit was computed from the current
+    A date is current when its latest commit was computed from the current
     outputs of the date before (or from the starting registry, for the
-    first date). Otherwise it runs, and so does every later date. Passing
-    ``rerun_from`` forces that date and all later ones to run again.
-    Registry rows are matched against distinct new users (see
-    :func:`~lifespark.operators.lifecycle.update_registry`), so repeated
-    keys keep their multiplicity instead of compounding from run to run.
-    Returns the current commit of every date.
+    first date). Dates from the first one that is not current onwards run
+    again, in one pass; passing ``rerun_from`` forces that date and all
+    later ones to run again. Registry rows are matched against distinct new
+    users, so repeated keys keep their multiplicity instead of compounding
+    from run to run. Returns the current commit of every date.
     """
     runs = calendar_runs(calendar)
     commits = store.commits()
     forced = as_date(rerun_from) if rerun_from is not None else None
-    activity = None
-    current = registry
-    previous: str | None = None
     done: list[Commit] = []
+    previous: str | None = None
     for run in runs:
         existing = commits.get(run.key)
-        stale = forced is not None and run.as_of >= forced
-        if existing is not None and existing.based_on == previous and not stale:
-            done.append(existing)
-        else:
-            if activity is None:
-                activity = _materialise_activity(store, log, calendar, arrived_by_run)
-            users = activity.where(F.col("as_of") == F.lit(run.as_of)).select("user_id", "active_days")
-            done.append(run_once(store, users, current, run, based_on=previous, per_pair=False))
-            commits[run.key] = done[-1]
-        previous = done[-1].attempt
-        current = spark.read.parquet(store.path(REGISTRY, run.key, previous))
+        if existing is None or existing.based_on != previous or (forced is not None and run.as_of >= forced):
+            break
+        done.append(existing)
+        previous = existing.attempt
+    pending = runs[len(done):]
+    if pending:
+        start = registry if not done else spark.read.parquet(store.path(REGISTRY, done[-1].key, previous))
+        activity = _materialise_activity(store, log, calendar, arrived_by_run)
+        done.extend(run_batch(store, activity, start.select("user_id", "birthdate"), pending, previous))
     return done
 
 
 def _materialise_activity(store: RunStore, log: DataFrame, calendar: DataFrame, arrived_by_run: bool) -> DataFrame:
     """Write the per-run window activity once, partitioned by run date, so
-    every run reads only its own partition and the chain's plans stay
-    short."""
+    the chain's plans stay short and each run reads only its partition."""
     target = f"{store.root}/window_activity/attempt={new_attempt()}"
     window_activity_by_run(log, calendar, arrived_by_run).write.partitionBy("as_of").parquet(target)
     return store.spark.read.parquet(target)

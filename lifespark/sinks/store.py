@@ -79,6 +79,15 @@ class RunStore:
         )
         return record
 
+    def commit_many(self, records: list[tuple[str, str, str | None]]) -> list[Commit]:
+        """Commit several ``(key, attempt, based_on)`` at once, in one log
+        file, so they become current together."""
+        now = time.time_ns()
+        out = [Commit(k, a, b, now) for k, a, b in records]
+        rows = [(c.key, c.attempt, c.based_on, c.committed_ns) for c in out]
+        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(f"{self.root}/_commits")
+        return out
+
     def commits(self) -> dict[str, Commit]:
         """Latest commit of every key. The log holds one short record per
         committed run, so it is read to the driver."""
