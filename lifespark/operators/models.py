@@ -1,8 +1,8 @@
 """Learned models over the lifecycle data, trained with Spark MLlib.
 
-* Dormancy risk: from archived snapshots and the play log, learn which
-  active users turn dormant or leave by the next snapshot, then score the
-  users active in the latest snapshot.
+* Dormancy risk: at every archived snapshot date, learn from the play log
+  (and the archived state) which active users turn dormant or leave by the
+  next date, then score the users active at the latest date.
 * Daily activity forecast: fit a trend plus day-of-week model to daily
   distinct users and extend it past the end of the log.
 
@@ -27,7 +27,7 @@ from lifespark.operators.runs import valid_days
 # Look-back spans of the activity features, in days before a snapshot date.
 SHORT_DAYS = 7
 LONG_DAYS = 28
-RISK_FEATURES = ["short_days", "short_rows", "long_days", "play_share", "idle_days", "a_streak"]
+RISK_FEATURES = ["short_days", "short_rows", "long_days", "play_share", "idle_days", "archived_active"]
 
 
 def _lookback_days(dates: DataFrame, span: int) -> DataFrame:
@@ -39,62 +39,56 @@ def _lookback_days(dates: DataFrame, span: int) -> DataFrame:
     )
 
 
-def risk_examples(snaps: DataFrame, log: DataFrame) -> DataFrame:
-    """One row per (snapshot date, user active there): features from the
-    log before that date and, where a next snapshot exists, the label
-    ``churned`` (1 when the user is dormant or absent at the next date).
+def risk_examples(snaps: DataFrame, log: DataFrame, min_days: int = 3) -> DataFrame:
+    """One row per (snapshot date, user Active there): features from the
+    log before that date and, where a next snapshot date exists, the label
+    ``churned`` (1 when the user is Dormant or gone at the next date).
 
-    ``snaps`` is ``(as_of DATE, user_id, state)``; only non-null users with
-    state exactly ``A`` are examples.
+    Dates are the archived snapshot dates. Activity states are recomputed
+    from the log with the registry-free rule (Active with at least
+    ``min_days`` distinct days in the trailing window), because archived
+    states written by other systems need not follow the log; whether the
+    archive also had the user Active is kept as a feature.
     """
     dates = snaps.select("as_of").distinct()
-    order = Window.orderBy("as_of")
-    next_date = dates.select("as_of", F.lead("as_of").over(order).alias("next_as_of"))
-    active = (
-        snaps.where(F.col("user_id").isNotNull() & (F.col("state") == "A"))
-        .select("as_of", "user_id")
-        .distinct()
-        .join(next_date, "as_of")
-    )
-    # Consecutive earlier snapshot dates on which the user was already active.
-    idx = dates.select("as_of", F.row_number().over(order).alias("idx"))
-    held = active.join(idx, "as_of")
-    streak_w = Window.partitionBy("user_id").orderBy("idx")
-    held = held.withColumn("island", F.col("idx") - F.row_number().over(streak_w))
-    held = held.withColumn(
-        "a_streak", F.row_number().over(Window.partitionBy("user_id", "island").orderBy("idx")).cast("double")
-    )
-    later = snaps.where(F.col("user_id").isNotNull()).select(
-        F.col("as_of").alias("next_as_of"), "user_id", F.col("state").alias("next_state")
-    )
-    stayed = later.where(F.col("next_state") == "A").select("next_as_of", "user_id").distinct()
-    labelled = held.join(stayed.withColumn("stayed", F.lit(1)), ["next_as_of", "user_id"], "left").select(
-        "as_of",
-        "user_id",
-        "a_streak",
-        F.when(F.col("next_as_of").isNull(), F.lit(None))
-        .otherwise(F.when(F.col("stayed").isNull(), 1.0).otherwise(0.0))
-        .alias("churned"),
-    )
+    next_date = dates.select("as_of", F.lead("as_of").over(Window.orderBy("as_of")).alias("next_as_of"))
     rows = valid_days(log, "code").where(F.col("user_id").isNotNull())
     per_day = rows.groupBy("user_id", "day").agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("code") == "P", 1)).alias("n_play")
     )
     lookback = broadcast_if_small(_lookback_days(dates, LONG_DAYS))
+    short = F.col("lag") < SHORT_DAYS
     feats = (
         per_day.join(lookback, "day")
         .groupBy("as_of", "user_id")
         .agg(
-            F.count(F.when(F.col("lag") < SHORT_DAYS, 1)).cast("double").alias("short_days"),
-            F.sum(F.when(F.col("lag") < SHORT_DAYS, F.col("n")).otherwise(0)).cast("double").alias("short_rows"),
+            F.count(F.when(short, 1)).cast("double").alias("short_days"),
+            F.sum(F.when(short, F.col("n")).otherwise(0)).cast("double").alias("short_rows"),
             F.count(F.lit(1)).cast("double").alias("long_days"),
             (F.sum("n_play") / F.sum("n")).alias("play_share"),
             F.min("lag").cast("double").alias("idle_days"),
         )
     )
-    out = labelled.join(feats, ["as_of", "user_id"], "left")
-    return out.fillna({"short_days": 0.0, "short_rows": 0.0, "long_days": 0.0, "play_share": 0.0,
-                       "idle_days": float(LONG_DAYS)})
+    active = F.col("short_days") >= int(min_days)
+    stays = feats.where(active).select(F.col("as_of").alias("next_as_of"), "user_id", F.lit(1).alias("stays"))
+    archived = (
+        snaps.where(F.col("user_id").isNotNull() & (F.col("state") == "A"))
+        .select("as_of", "user_id", F.lit(1.0).alias("archived_active"))
+        .distinct()
+    )
+    examples = (
+        feats.where(active)
+        .join(next_date, "as_of")
+        .join(stays, ["next_as_of", "user_id"], "left")
+        .join(archived, ["as_of", "user_id"], "left")
+    )
+    label = F.when(F.col("next_as_of").isNull(), F.lit(None).cast("double")).otherwise(
+        F.when(F.col("stays").isNull(), 1.0).otherwise(0.0)
+    )
+    return examples.select(
+        "as_of", "user_id", *[c for c in RISK_FEATURES if c != "archived_active"],
+        F.coalesce("archived_active", F.lit(0.0)).alias("archived_active"), label.alias("churned"),
+    )
 
 
 def fit_risk_model(examples: DataFrame, reg_param: float = 0.01):
