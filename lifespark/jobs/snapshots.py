@@ -185,7 +185,7 @@ def snapshot_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SNAPSHOT_CONFLICTS_SQL = f"""
 SELECT {AS_OF_SQL} AS as_of, user_id, count(*) AS n_rows,
-       list_sort(list(DISTINCT state) FILTER (WHERE state IS NOT NULL)) AS states
+       coalesce(list_sort(list(DISTINCT state) FILTER (WHERE state IS NOT NULL)), []::VARCHAR[]) AS states
 FROM state_snapshots WHERE user_id IS NOT NULL GROUP BY as_of, user_id HAVING count(*) >= 2
 """
 
