@@ -34,10 +34,19 @@ def to_yyyymmdd(day: _dt.date) -> int:
 
 def parse_yyyymmdd(col) -> Column:
     """``yyyymmdd`` int column to DATE; null unless it has exactly eight
-    digits and names a real calendar day."""
+    digits and names a real calendar day.
+
+    The digits are split arithmetically and checked against the month's
+    length before the date is built, so no string is formatted or parsed
+    per row.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    text = c.cast("string")
-    return F.when(text.rlike("^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))
+    year = (c / 10000).cast("int")
+    month = ((c / 100) % 100).cast("int")
+    day = (c % 100).cast("int")
+    month_ok = c.between(10000101, 99991231) & month.between(1, 12)
+    month_len = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    return F.when(month_ok, F.when(day.between(1, month_len), F.make_date(year, month, day)))
 
 
 def format_yyyymmdd(col) -> Column:

@@ -31,27 +31,32 @@ def label() -> F.Column:
     return F.concat(F.coalesce(F.col("old_state"), F.lit("-")), F.col("new_state"))
 
 
-def _match(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+def _match(old: DataFrame, new: DataFrame, keys: list[str], extra: bool = False) -> DataFrame:
     """Full outer match on ``keys`` plus ``user_id``, keeping null user ids
     out of the join: they can never match, and leaving them out keeps a
     common null key from landing in one task."""
+    o_extra = ["_n_old"] if extra else []
+    n_extra = ["_n_new"] if extra else []
     o = old.select(
         *[F.col(k).alias(f"_old_{k}") for k in keys],
         F.col("user_id").alias("old_user"),
         F.col("state").alias("old_state"),
+        *o_extra,
     )
-    n = new.select(*keys, F.col("user_id").alias("new_user"), F.col("state").alias("new_state"))
+    n = new.select(*keys, F.col("user_id").alias("new_user"), F.col("state").alias("new_state"), *n_extra)
     cond = [F.col(f"_old_{k}") == F.col(k) for k in keys] + [F.col("old_user") == F.col("new_user")]
     both = o.where(F.col("old_user").isNotNull()).join(n.where(F.col("new_user").isNotNull()), cond, "full")
-    cols = ["old_user", "old_state", "new_user", "new_state"]
+    cols = ["old_user", "old_state", "new_user", "new_state", *o_extra, *n_extra]
     matched = both.select(*[F.coalesce(F.col(f"_old_{k}"), F.col(k)).alias(k) for k in keys], *cols)
     none = F.lit(None).cast("string")
+    no_count = [F.lit(None).cast("long").alias(c) for c in n_extra]
     null_old = o.where(F.col("old_user").isNull()).select(
         *[F.col(f"_old_{k}").alias(k) for k in keys], "old_user", "old_state",
-        none.alias("new_user"), none.alias("new_state"),
+        none.alias("new_user"), none.alias("new_state"), *o_extra, *no_count,
     )
     null_new = n.where(F.col("new_user").isNull()).select(
-        *keys, none.alias("old_user"), none.alias("old_state"), "new_user", "new_state"
+        *keys, none.alias("old_user"), none.alias("old_state"), "new_user", "new_state",
+        *[F.lit(None).cast("long").alias(c) for c in o_extra], *n_extra,
     )
     return matched.unionByName(null_old).unionByName(null_new)
 
@@ -71,13 +76,34 @@ def state_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _weighted(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+    """Kept candidates as ``(*keys, old_state, new_state, weight)``.
+
+    Each side is first reduced to one row per (keys, user, state) with its
+    row count, and a matched pair stands for ``old count * new count``
+    candidates. A user holding a huge number of rows therefore crosses the
+    join as a handful of rows, and the counts equal those of the row-level
+    match.
+    """
+    def reduce(df: DataFrame) -> DataFrame:
+        return df.groupBy(*keys, "user_id", "state").agg(F.count(F.lit(1)).alias("n"))
+
+    o, n = reduce(old), reduce(new)
+    pairs = _match(o.withColumnRenamed("n", "_n_old"), n.withColumnRenamed("n", "_n_new"), keys, extra=True)
+    weight = F.coalesce(F.col("_n_old"), F.lit(1)) * F.coalesce(F.col("_n_new"), F.lit(1))
+    return pairs.where(kept()).select(*keys, "old_state", "new_state", weight.alias("weight"))
+
+
+def _count_labels(rows: DataFrame, keys: list[str]) -> DataFrame:
+    labelled = rows.select(*keys, label().alias("transition"), "weight")
+    counted = F.when(F.col("transition").isNotNull(), F.col("weight")).otherwise(F.lit(0))
+    return labelled.groupBy(*keys, "transition").agg(F.sum(counted).cast("bigint").alias("n_users"))
+
+
 def transition_counts(old: DataFrame, new: DataFrame) -> DataFrame:
     """Kept candidates per label, count first: ``(n_users, transition)``.
     The null label counts nothing, so it shows 0."""
-    rows = candidates(old, new).select(label().alias("transition"))
-    return rows.groupBy("transition").agg(F.count("transition").alias("n_users")).select(
-        "n_users", "transition"
-    )
+    return _count_labels(_weighted(old, new, []), []).select("n_users", "transition")
 
 
 def console_lines(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -107,14 +133,10 @@ def transitions_by_date(snaps: DataFrame) -> DataFrame:
 
     Each snapshot row is used twice, as the new side of its own date and as
     the old side of the next date, and all pairs are compared in one join
-    keyed by the later date.
+    keyed by the later date, after reducing each side to counts per (date,
+    user, state).
     """
     pairs = consecutive_pairs(snaps)
     new = snaps.join(pairs.select("as_of"), "as_of")
     old = snaps.withColumnRenamed("as_of", "prev_as_of").join(pairs, "prev_as_of").drop("prev_as_of")
-    rows = candidates(old, new, keys=["as_of"])
-    return (
-        rows.select("as_of", label().alias("transition"))
-        .groupBy("as_of", "transition")
-        .agg(F.count("transition").alias("n_users"))
-    )
+    return _count_labels(_weighted(old, new, ["as_of"]), ["as_of"])

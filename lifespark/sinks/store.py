@@ -62,8 +62,16 @@ class RunStore:
         return f"{self.root}/{table}/key={key}/attempt={attempt}"
 
     def write(self, df: DataFrame, table: str, key: str, attempt: str, partition_by=None) -> str:
-        """Write one table of an attempt as Parquet; returns its path."""
+        """Write one table of an attempt as Parquet; returns its path.
+
+        A partitioned table is first rebalanced on its partition columns:
+        adaptive execution then gives every partition value right-sized
+        files (splitting a large day over several tasks) instead of one
+        small file per task and value.
+        """
         target = self.path(table, key, attempt)
+        if partition_by:
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

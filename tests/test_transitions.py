@@ -51,3 +51,13 @@ def test_all_consecutive_dates_at_once(spark):
     snaps = spark.createDataFrame(rows, "as_of date, user_id string, state string")
     got = {(r.as_of, r.transition): r.n_users for r in tr.transitions_by_date(snaps).collect()}
     assert got == {(d2, "NA"): 1, (d2, "-N"): 1, (d3, "AD"): 1}
+
+
+def test_repeated_rows_multiply_as_row_pairs(spark):
+    """A user with 3 old rows and 4 new rows stands for 12 candidates."""
+    old = spark.createDataFrame([("hot", "D")] * 3 + [("hot", None)] * 2 + [("x", "A")], SNAP)
+    new = spark.createDataFrame([("hot", "A")] * 4 + [("x", "A")], SNAP)
+    got = Counter(tuple(r) for r in tr.transition_counts(old, new).collect())
+    # Old D rows pair with every new A row; old null-state rows are kept too.
+    assert got == Counter({(12, "DA"): 1, (8, "-A"): 1})
+    assert tr.state_changes(old, new).count() == 20
