@@ -202,7 +202,7 @@ def run_history_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     store = _history(spark, data_dir)
     snaps = store.read(SNAPSHOT).select(F.to_date("key").alias("as_of"), "user_id", "state")
-    counts = transitions_by_date(snaps)
+    counts = transitions_by_date(snaps, tb.run_calendar(spark, data_dir))
     rendered = counts.select("as_of", render_line(counts, TAB, ["n_users", "transition"]).cast("string").alias("value"))
     rendered.write.partitionBy("as_of").text(f"{store.root}/transition_text")
     return counts

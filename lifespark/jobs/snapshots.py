@@ -273,3 +273,21 @@ SELECT user_id || chr(9) || '{' || string_agg('(' || CAST(as_of AS VARCHAR) || '
        ORDER BY as_of, state NULLS FIRST) || '}' AS line
 FROM state_snapshots WHERE user_id IS NOT NULL GROUP BY user_id
 """
+
+
+def transition_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per consecutive archived date pair and old state, how many users
+    moved to each new state or left, and their share of that old state."""
+    return tr.state_flows(tb.snapshots(spark, data_dir))
+
+
+TRANSITION_SHARES_SQL = f"""
+WITH s AS (SELECT {AS_OF_SQL} AS as_of, user_id, state FROM state_snapshots WHERE user_id IS NOT NULL),
+d AS (SELECT as_of, lag(as_of) OVER (ORDER BY as_of) AS prev FROM (SELECT DISTINCT {AS_OF_SQL} AS as_of FROM state_snapshots)),
+o AS (SELECT d.as_of AS t, s.user_id, s.state FROM s JOIN d ON s.as_of = d.prev),
+n AS (SELECT s.as_of AS t, s.user_id, s.state FROM s JOIN d ON s.as_of = d.as_of WHERE d.prev IS NOT NULL),
+f AS (SELECT o.t AS as_of, o.state AS old_state, n.state AS new_state, count(*) AS n_users
+      FROM o LEFT JOIN n ON o.t = n.t AND o.user_id = n.user_id GROUP BY 1, 2, 3)
+SELECT as_of, old_state, new_state, n_users,
+       n_users / sum(n_users) OVER (PARTITION BY as_of, old_state) AS share FROM f
+"""

@@ -114,29 +114,63 @@ def console_lines(old: DataFrame, new: DataFrame) -> DataFrame:
     return rows.select(F.concat(F.lit("("), F.concat_ws(",", *parts), F.lit(")")).alias("line"))
 
 
-def consecutive_pairs(snaps: DataFrame) -> DataFrame:
-    """``(prev_as_of, as_of)`` for every pair of consecutive snapshot dates.
+def consecutive_pairs(snaps: DataFrame, dates: DataFrame | None = None) -> DataFrame:
+    """``(prev_as_of, as_of)`` for every pair of consecutive dates: those of
+    ``dates`` (a column ``as_of``) when given, else those present in the
+    snapshots.
 
     Only the distinct dates are ordered, one row per date, so the unpartitioned
     window sees a table the size of the calendar, not of the snapshots.
     """
-    dates = snaps.select("as_of").distinct()
+    dates = (dates if dates is not None else snaps).select("as_of").distinct()
     order = Window.orderBy("as_of")
     return dates.select(F.lag("as_of").over(order).alias("prev_as_of"), "as_of").where(
         F.col("prev_as_of").isNotNull()
     )
 
 
-def transitions_by_date(snaps: DataFrame) -> DataFrame:
+def transitions_by_date(snaps: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """Transition counts between every pair of consecutive dates of a
     ``(as_of, user_id, state)`` table: ``(as_of, transition, n_users)``.
 
     Each snapshot row is used twice, as the new side of its own date and as
     the old side of the next date, and all pairs are compared in one join
     keyed by the later date, after reducing each side to counts per (date,
-    user, state).
+    user, state). ``dates`` fixes the sequence of dates (a run calendar,
+    where a run may leave an empty snapshot); by default it is the dates
+    present in the snapshots.
     """
-    pairs = consecutive_pairs(snaps)
+    pairs = consecutive_pairs(snaps, dates)
     new = snaps.join(pairs.select("as_of"), "as_of")
     old = snaps.withColumnRenamed("as_of", "prev_as_of").join(pairs, "prev_as_of").drop("prev_as_of")
     return _count_labels(_weighted(old, new, ["as_of"]), ["as_of"])
+
+
+def state_flows(snaps: DataFrame) -> DataFrame:
+    """Where each state's users went between consecutive snapshot dates:
+    ``(as_of, old_state, new_state, n_users, share)``.
+
+    Every user with a row at the earlier date counts once per matched row
+    pair (weights as in the transition counts); ``new_state`` is null for
+    users absent at the later date. ``share`` is ``n_users`` over all
+    candidates leaving the same old state at that date. Users new at the
+    later date have no old state and are left out.
+    """
+    pairs = consecutive_pairs(snaps)
+    new = snaps.join(pairs.select("as_of"), "as_of")
+    old = snaps.withColumnRenamed("as_of", "prev_as_of").join(pairs, "prev_as_of").drop("prev_as_of")
+
+    def reduce(df: DataFrame) -> DataFrame:
+        return df.where(F.col("user_id").isNotNull()).groupBy("as_of", "user_id", "state").agg(
+            F.count(F.lit(1)).alias("n")
+        )
+
+    o, n = reduce(old), reduce(new)
+    o = o.select("as_of", "user_id", F.col("state").alias("old_state"), F.col("n").alias("n_old"))
+    n = n.select("as_of", "user_id", F.col("state").alias("new_state"), F.col("n").alias("n_new"))
+    flows = o.join(n, ["as_of", "user_id"], "left").select(
+        "as_of", "old_state", "new_state", (F.col("n_old") * F.coalesce("n_new", F.lit(1))).alias("w")
+    )
+    counts = flows.groupBy("as_of", "old_state", "new_state").agg(F.sum("w").cast("bigint").alias("n_users"))
+    per_old = Window.partitionBy("as_of", "old_state")
+    return counts.withColumn("share", F.col("n_users") / F.sum("n_users").over(per_old))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lifespark.functions.delimiters import decode_delimiter
-from lifespark.functions.render import render_line
+from lifespark.functions.render import render_line, render_value
 
 
 def text_lines(df: DataFrame, delimiter: str | None = None, columns: list[str] | None = None) -> DataFrame:
@@ -36,3 +36,11 @@ def export_text(
     lines = text_lines(df, delimiter, columns)
     lines.select(F.col("line").cast("string").alias("value")).write.mode("errorifexists").text(path)
     return lines
+
+
+def tuple_lines(df: DataFrame) -> DataFrame:
+    """Each row as one bracketed tuple ``(a,b,...)``, fields joined by
+    commas and rendered like the export (nulls as nothing, nested values
+    included): the console form of a table, as a ``line`` STRING column."""
+    row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
+    return df.select(render_value(row, df.schema).cast("string").alias("line"))

@@ -8,7 +8,6 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lifespark.sinks.store import RunStore
 
 
 def batch_key(batch_id: int) -> str:
@@ -18,10 +17,10 @@ def batch_key(batch_id: int) -> str:
 
 def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet table as a file stream. ``path`` may be a folder that
-    receives new files or a single file; the schema is taken from the files
-    already there."""
+    receives new files, or a table path ending in ``.parquet`` (a file or a
+    folder); the schema is taken from the files already there."""
     source = path
-    if os.path.isfile(path) or path.endswith(".parquet"):
+    if path.rstrip("/").endswith(".parquet"):
         folder, name = os.path.split(path.rstrip("/"))
         # A one-element glob alternation matches exactly this path.
         source = os.path.join(folder, "{" + re.sub(r"([{}\[\]*?,\\])", r"\\\1", name) + "}")
@@ -45,8 +44,3 @@ def run_batches(
     writer = stream.writeStream.foreachBatch(process).outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
-
-
-def committed(store: RunStore, table: str) -> DataFrame:
-    """All committed batches of ``table``, with their ``key``."""
-    return store.read(table)

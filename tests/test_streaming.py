@@ -33,7 +33,7 @@ def _split(df, column, folder, cuts):
     return paths
 
 
-def _feed_files(spark, src, incoming, paths):
+def _feed_files(incoming, paths):
     """Move prepared single-file folders into the watched folder."""
     for p in paths:
         name = [f for f in os.listdir(p) if f.endswith(".parquet")][0]
@@ -51,7 +51,7 @@ def test_event_counts_survive_restart_and_replay(spark, scratch, log):
     incoming = os.path.join(scratch, "incoming")
     os.makedirs(incoming)
     store = RunStore(spark, os.path.join(scratch, "store"))
-    _feed_files(spark, None, incoming, parts[:2])
+    _feed_files(incoming, parts[:2])
     sj.event_counts_stream(stream_table(spark, incoming, max_files_per_trigger=1), store).awaitTermination()
     # Forget the last finished batch, as if the query stopped before
     # recording it: the restart replays it.
@@ -60,7 +60,7 @@ def test_event_counts_survive_restart_and_replay(spark, scratch, log):
     os.remove(os.path.join(commits, str(last)))
     if os.path.exists(os.path.join(commits, f".{last}.crc")):
         os.remove(os.path.join(commits, f".{last}.crc"))
-    _feed_files(spark, None, incoming, parts[2:])
+    _feed_files(incoming, parts[2:])
     sj.event_counts_stream(stream_table(spark, incoming, max_files_per_trigger=1), store).awaitTermination()
     assert len(store.commits()) >= 4
     assert spark_rows(sj.current_counts(store)) == spark_rows(act.event_counts(log))
@@ -71,7 +71,7 @@ def test_daily_users_and_late_rows(spark, scratch, log):
     incoming = os.path.join(scratch, "incoming")
     parts = _split(log, "arrived", os.path.join(scratch, "prep"), ["2015-02-01"])
     os.makedirs(incoming)
-    _feed_files(spark, None, incoming, parts)
+    _feed_files(incoming, parts)
     sj.daily_users_stream(stream_table(spark, incoming, max_files_per_trigger=1), store).awaitTermination()
     rows = log.select(parse_yyyymmdd("dt").alias("day"), "user_id", "arrived")
     rows = rows.where(F.col("day").isNotNull())
@@ -87,9 +87,9 @@ def test_ingest_stream_equals_batch(spark, scratch, data_root):
     os.makedirs(incoming)
     parts = _split(lines, "feed_file", os.path.join(scratch, "prep"), ["incoming/20150201"])
     store = RunStore(spark, os.path.join(scratch, "store"))
-    _feed_files(spark, None, incoming, parts[:1])
+    _feed_files(incoming, parts[:1])
     sj.ingest_feed_stream(stream_table(spark, incoming), store).awaitTermination()
-    _feed_files(spark, None, incoming, parts[1:])
+    _feed_files(incoming, parts[1:])
     sj.ingest_feed_stream(stream_table(spark, incoming), store).awaitTermination()
     checked = feed.check_lines(lines)
     got = store.read(sj.ACCEPTED).select("dt", "user_id", "code", "feed_file", "line_no")
@@ -104,7 +104,7 @@ def test_snapshot_transitions_date_by_date(spark, scratch, data_root):
     parts = _split(raw, "as_of", os.path.join(scratch, "prep"), [20150109, 20150118])
     store = RunStore(spark, os.path.join(scratch, "store"))
     for p in parts:
-        _feed_files(spark, None, incoming, [p])
+        _feed_files(incoming, [p])
         sj.snapshot_transitions_stream(stream_table(spark, incoming), store).awaitTermination()
     want = tr.transitions_by_date(tb.snapshots(spark, os.path.join(data_root, "sf0.001")))
     assert spark_rows(sj.snapshot_transitions(store)) == spark_rows(want)

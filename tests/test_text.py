@@ -104,3 +104,10 @@ def test_delimiter_column_agrees_with_the_argument_check(spark):
     df = spark.createDataFrame([(s,) for s, _ in DELIMITER_CASES], "spec string")
     got = [r.code for r in df.select(delimiter_code(F.col("spec")).alias("code")).collect()]
     assert got == [c for _, c in DELIMITER_CASES]
+
+
+def test_tuple_lines_print_rows_as_tuples(spark):
+    from lifespark.sinks.text import tuple_lines
+
+    df = spark.createDataFrame([(None, None, "ann", "N"), ("sam", "D", "sam", "A")], "a string, b string, c string, d string")
+    assert sorted(r.line for r in tuple_lines(df).collect()) == ["(,,ann,N)", "(sam,D,sam,A)"]

@@ -61,3 +61,12 @@ def test_repeated_rows_multiply_as_row_pairs(spark):
     # Old D rows pair with every new A row; old null-state rows are kept too.
     assert got == Counter({(12, "DA"): 1, (8, "-A"): 1})
     assert tr.state_changes(old, new).count() == 20
+
+
+def test_scheduled_dates_include_empty_snapshots(spark):
+    d1, d2, d3 = dt.date(2015, 1, 3), dt.date(2015, 1, 6), dt.date(2015, 1, 9)
+    snaps = spark.createDataFrame([(d1, "a", "A"), (d3, "a", "A")], "as_of date, user_id string, state string")
+    dates = spark.createDataFrame([(d1,), (d2,), (d3,)], "as_of date")
+    got = {(r.as_of, r.transition): r.n_users for r in tr.transitions_by_date(snaps, dates).collect()}
+    # a leaves at the empty run (not reported) and comes back at the next one.
+    assert got == {(d3, "-A"): 1}
