@@ -140,3 +140,23 @@ def test_failed_run_keeps_the_previous_registry(spark, scratch, inputs):
     assert store.commits()[RUN_DATES[1].isoformat()].attempt == done[1].attempt
     resumed = plan.run_history(spark, log, reg, cal, store)
     assert [c.attempt for c in resumed[:2]] == [c.attempt for c in done]
+
+
+def test_chain_matches_brute_force_on_the_sample_tables(spark, scratch, data_root):
+    import os
+
+    from lifespark.sources import tables as tb
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    log, cal = tb.play_log(spark, data_dir), tb.run_calendar(spark, data_dir)
+    reg = tb.registry(spark, data_dir)
+    store = RunStore(spark, scratch)
+    plan.run_history(spark, log, reg, cal, store)
+    dates = [r.as_of for r in cal.orderBy("as_of").collect()]
+    want_counts, _, want_regs = brute_chain(
+        [tuple(r) for r in log.collect()], [tuple(r) for r in reg.collect()], dates
+    )
+    assert {d: c for d, c in _spark_counts(store).items() if c} == {d: +c for d, c in want_counts.items() if +c}
+    last = dates[-1]
+    regs = store.read(plan.REGISTRY, [last.isoformat()]).collect()
+    assert Counter((x.user_id, x.birthdate) for x in regs) == want_regs[last]
