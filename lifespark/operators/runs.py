@@ -58,11 +58,18 @@ def birthdates_from_runs(log: DataFrame, calendar: DataFrame) -> DataFrame:
     return rows.groupBy("user_id").agg(F.min("first_run").alias("birthdate"))
 
 
+def in_some_window(rows: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Rows whose ``day`` lies in at least one run's window: a broadcast
+    semi-join, so days no run looks at are dropped before any shuffle."""
+    window_days = broadcast_if_small(run_days(calendar).select("day").distinct())
+    return rows.join(window_days, "day", "left_semi")
+
+
 def active_users_by_run(log: DataFrame, calendar: DataFrame) -> DataFrame:
     """Distinct ``(as_of, user_id)``: non-null users active in each run's
-    window. Each (user, day) is de-duplicated before it fans out to the
-    runs covering it."""
-    days = valid_days(log).where(F.col("user_id").isNotNull()).distinct()
+    window. Rows outside every window are dropped first and each (user,
+    day) is de-duplicated before it fans out to the runs covering it."""
+    days = in_some_window(valid_days(log).where(F.col("user_id").isNotNull()), calendar).distinct()
     runs = broadcast_if_small(run_days(calendar).select("day", "as_of"))
     return days.join(runs, "day").select("as_of", "user_id").distinct()
 
@@ -99,10 +106,14 @@ def rolling_state_counts(log: DataFrame, start, end, window_days: int = 7, min_d
     holds it; users (null ids as one user) are then labelled per date and
     counted without the null user.
     """
-    from lifespark.functions.dates import as_date
+    from lifespark.functions.dates import as_date, raw_window_bounds, to_yyyymmdd
 
     lo, hi = F.lit(as_date(start)), F.lit(as_date(end))
-    days = valid_days(log).distinct()
+    # Only days from start - w + 1 to end - 1 reach some date's window; the
+    # integer range lets the scan skip everything else.
+    raw_lo, _ = raw_window_bounds(start, window_days)
+    raw_hi = to_yyyymmdd(as_date(end))
+    days = valid_days(log.where((F.col("dt") > raw_lo) & (F.col("dt") < raw_hi))).distinct()
     targets = F.sequence(F.date_add("day", 1), F.date_add("day", int(window_days) - 1))
     fanned = days.select("user_id", "day", F.explode(targets).alias("as_of")).where(
         F.col("as_of").between(lo, hi)

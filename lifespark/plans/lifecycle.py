@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifespark.functions.dates import as_date, midnight_utc
+from lifespark.functions.dates import as_date, midnight_utc, to_yyyymmdd
 from lifespark.operators.joins import broadcast_if_small
 from lifespark.operators.lifecycle import label_users, state_counts, update_registry
 from lifespark.operators.runs import run_days, valid_days
@@ -55,15 +55,23 @@ def calendar_runs(calendar: DataFrame) -> list[Run]:
     return [Run(r["as_of"], int(r["window_days"]), int(r["min_days"]), int(r["new_days"])) for r in rows]
 
 
-def window_activity_by_run(log: DataFrame, calendar: DataFrame, arrived_by_run: bool = False) -> DataFrame:
+def window_activity_by_run(
+    log: DataFrame, calendar: DataFrame, arrived_by_run: bool = False, runs: list[Run] | None = None
+) -> DataFrame:
     """``(as_of, user_id, active_days)`` for every scheduled run at once.
 
     Each distinct (user, day) fans out to the runs whose window holds the
     day through a broadcast equi-join with the calendar's window days, so
     the log is scanned and shuffled once for all runs. With
     ``arrived_by_run`` a run only sees rows that arrived before its date at
-    00:00 UTC: the earliest arrival of each (user, day) decides.
+    00:00 UTC: the earliest arrival of each (user, day) decides. Given the
+    ``runs`` (the calendar as read), the log is first cut to the integer day
+    range their windows span, which the Parquet scan applies to row groups.
     """
+    if runs:
+        lo = to_yyyymmdd(min(r.as_of - _dt.timedelta(days=r.window_days) for r in runs))
+        hi = to_yyyymmdd(max(r.as_of for r in runs))
+        log = log.where((F.col("dt") > lo) & (F.col("dt") < hi))
     days = valid_days(log, "arrived")
     per_day = days.groupBy("user_id", "day").agg(F.min("arrived").alias("first_arrived"))
     runs = broadcast_if_small(run_days(calendar).select("day", "as_of"))
@@ -224,14 +232,18 @@ def run_history(
     pending = runs[len(done):]
     if pending:
         start = registry if not done else spark.read.parquet(store.path(REGISTRY, done[-1].key, previous))
-        activity = _materialise_activity(store, log, calendar, arrived_by_run)
+        activity = _materialise_activity(store, log, calendar, arrived_by_run, pending)
         done.extend(run_batch(store, activity, start.select("user_id", "birthdate"), pending, previous))
     return done
 
 
-def _materialise_activity(store: RunStore, log: DataFrame, calendar: DataFrame, arrived_by_run: bool) -> DataFrame:
+def _materialise_activity(
+    store: RunStore, log: DataFrame, calendar: DataFrame, arrived_by_run: bool, runs: list[Run]
+) -> DataFrame:
     """Write the per-run window activity once, partitioned by run date, so
     the chain's plans stay short and each run reads only its partition."""
     target = f"{store.root}/window_activity/attempt={new_attempt()}"
-    window_activity_by_run(log, calendar, arrived_by_run).write.partitionBy("as_of").parquet(target)
+    keys = [r.as_of for r in runs]
+    activity = window_activity_by_run(log, calendar, arrived_by_run, runs).where(F.col("as_of").isin(keys))
+    activity.write.partitionBy("as_of").parquet(target)
     return store.spark.read.parquet(target)
