@@ -12,9 +12,10 @@ previous run, and writes three tables under its date:
   state.
 
 The date counts as complete only after all three are written (see
-:class:`lifespark.sinks.store.RunStore`). The history runs the scheduled
-dates in order, each from the registry of the one before, and resumes after
-a stop from the first date that is missing or stale.
+:class:`lifespark.sinks.store.RunStore`). The history covers the scheduled
+dates in order, each from the registry of the one before: it keeps the
+dates already current, and computes every date from the first missing or
+stale one onwards in one set-based pass.
 """
 
 from __future__ import annotations
@@ -74,8 +75,8 @@ def window_activity_by_run(
         log = log.where((F.col("dt") > lo) & (F.col("dt") < hi))
     days = valid_days(log, "arrived")
     per_day = days.groupBy("user_id", "day").agg(F.min("arrived").alias("first_arrived"))
-    runs = broadcast_if_small(run_days(calendar).select("day", "as_of"))
-    fanned = per_day.join(runs, "day")
+    windows = broadcast_if_small(run_days(calendar).select("day", "as_of"))
+    fanned = per_day.join(windows, "day")
     if arrived_by_run:
         fanned = fanned.where(F.col("first_arrived") < midnight_utc("as_of"))
     return fanned.groupBy("as_of", "user_id").agg(F.count(F.lit(1)).alias("active_days"))
@@ -134,15 +135,19 @@ def label_batch(activity: DataFrame, registry: DataFrame, runs: list[Run]) -> Da
         [(r.as_of, r.min_days, r.new_days) for r in runs], "as_of date, min_days int, new_days int"
     )
     window = activity.join(broadcast_if_small(params), "as_of")
-    known = registry.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-    found = (
-        window.where(F.col("user_id").isNotNull())
-        .join(known, "user_id", "left_anti")
-        .groupBy("user_id")
-        .agg(F.min("as_of").alias("birthdate"))
-        .withColumn("stored", F.lit(False))
-    )
-    rows = registry.select("user_id", "birthdate", F.lit(True).alias("stored")).unionByName(found)
+    rows = registry.select("user_id", "birthdate", F.lit(True).alias("stored"))
+    if len(runs) > 1:
+        # Users first seen by one run are registered for the later ones; a
+        # single run has no later run, so it skips this registry-wide step.
+        known = registry.where(F.col("user_id").isNotNull()).select("user_id").distinct()
+        found = (
+            window.where(F.col("user_id").isNotNull())
+            .join(known, "user_id", "left_anti")
+            .groupBy("user_id")
+            .agg(F.min("as_of").alias("birthdate"))
+            .withColumn("stored", F.lit(False))
+        )
+        rows = rows.unionByName(found)
     rows = rows.select(F.col("user_id").alias("_reg_user"), "birthdate", "stored")
     matches = (F.col("user_id") == F.col("_reg_user")) & (F.col("stored") | (F.col("as_of") > F.col("birthdate")))
     joined = window.join(rows, matches, "left")
