@@ -160,3 +160,14 @@ def test_chain_matches_brute_force_on_the_sample_tables(spark, scratch, data_roo
     last = dates[-1]
     regs = store.read(plan.REGISTRY, [last.isoformat()]).collect()
     assert Counter((x.user_id, x.birthdate) for x in regs) == want_regs[last]
+
+
+def test_resume_with_one_pending_date(spark, scratch, inputs):
+    log, reg, cal = inputs
+    store = RunStore(spark, scratch)
+    plan.run_history(spark, log, reg, cal.where(F.col("as_of") < F.lit(RUN_DATES[-1])), store)
+    plan.run_history(spark, log, reg, cal, store)
+    want_counts, _, want_regs = brute_chain(LOG, REGISTRY, RUN_DATES)
+    assert {d: c for d, c in _spark_counts(store).items() if c} == {d: +c for d, c in want_counts.items() if +c}
+    last = store.read(plan.REGISTRY, [RUN_DATES[-1].isoformat()]).collect()
+    assert Counter((x.user_id, x.birthdate) for x in last) == want_regs[RUN_DATES[-1]]
