@@ -212,3 +212,17 @@ SELECT state, count(user_id) AS n_users FROM (
 """
 
 
+
+
+def activity_gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps in days between users' consecutive active days, with how many
+    gaps and users show each length."""
+    return act.activity_gaps(play_log(spark, data_dir))
+
+
+ACTIVITY_GAP_HISTOGRAM_SQL = f"""
+WITH d AS (SELECT DISTINCT user_id, {DT} AS day FROM play_log WHERE user_id IS NOT NULL AND {DT} IS NOT NULL),
+g AS (SELECT user_id, day - lag(day) OVER (PARTITION BY user_id ORDER BY day) AS gap FROM d)
+SELECT CAST(gap AS BIGINT) AS gap_days, count(*) AS n_gaps, count(DISTINCT user_id) AS n_users
+FROM g WHERE gap IS NOT NULL GROUP BY gap
+"""

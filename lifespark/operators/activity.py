@@ -177,3 +177,26 @@ def daily_code_mix(log: DataFrame) -> DataFrame:
     return rows.groupBy("dt", "code").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("user_id").alias("n_users")
     )
+
+
+def activity_gaps(log: DataFrame) -> DataFrame:
+    """Distribution of the days between a user's consecutive distinct
+    active days: ``(gap_days, n_gaps, n_users)``, over non-null users and
+    valid days. It shows how long users typically stay away, which is what
+    the window length and the active threshold have to fit.
+
+    Each user's window holds its distinct days only, so its size follows the
+    span of the log, not the number of rows.
+    """
+    days = (
+        log.select(parse_yyyymmdd("dt").alias("day"), "user_id")
+        .where(F.col("day").isNotNull() & F.col("user_id").isNotNull())
+        .distinct()
+    )
+    order = Window.partitionBy("user_id").orderBy("day")
+    gaps = days.select("user_id", F.datediff("day", F.lag("day").over(order)).alias("gap_days"))
+    return (
+        gaps.where(F.col("gap_days").isNotNull())
+        .groupBy(F.col("gap_days").cast("bigint").alias("gap_days"))
+        .agg(F.count(F.lit(1)).alias("n_gaps"), F.count_distinct("user_id").alias("n_users"))
+    )
