@@ -14,7 +14,7 @@ from lifespark.streaming.common import batch_key, run_batches
 
 ACCEPTED, QUARANTINE = "activity", "quarantine"
 UPDATES = "count_updates"
-USER_DAYS, LATE = "user_days", "late_rows"
+USER_DAYS, LATE, FRONTIER, CLOSED_DAYS = "user_days", "late_rows", "frontier", "closed_days"
 TRANSITIONS, LAST_SNAPSHOT = "transitions", "last_snapshot"
 
 
@@ -59,17 +59,38 @@ def close_time(day_col: str, lateness_days: int):
 
 def daily_users_stream(log: DataFrame, store: RunStore, lateness_days: int = 2, available_now: bool = True):
     """Split each batch into rows on time for their day's count and rows
-    that arrived after the day closed. On-time rows are stored as distinct
-    (day, user) pairs; late rows go to the side output unchanged."""
+    that arrived after the day closed, and publish days as they close.
+
+    On-time rows are stored as distinct (day, user) pairs; late rows go to
+    the side output unchanged. The arrival frontier (latest arrival seen so
+    far) is kept per batch; every day whose closing time the frontier passes
+    in this batch gets its final distinct-user count written to the closed
+    days table, exactly once.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("day", parse_yyyymmdd("dt")).where(F.col("day").isNotNull())
         on_time = F.col("arrived") < close_time("day", lateness_days)
         rows = rows.persist()
         key, attempt = batch_key(batch_id), new_attempt()
-        store.write(rows.where(on_time).select("day", "user_id").distinct(), USER_DAYS, key, attempt)
+        pairs = rows.where(on_time).select("day", "user_id").distinct()
+        store.write(pairs, USER_DAYS, key, attempt)
         late = rows.where(~on_time).select(F.col("day").alias("dt"), "user_id", "code", "device", "arrived")
         store.write(late, LATE, key, attempt)
+        done = store.commits()
+        earlier = [k for k in done if k < key]
+        previous = store.read(FRONTIER, earlier).agg(F.max("frontier")).first()[0] if earlier else None
+        seen = batch.agg(F.max("arrived")).first()[0]
+        frontier = max(t for t in (previous, seen) if t is not None) if (previous or seen) else None
+        store.write(store.spark.createDataFrame([(frontier,)], "frontier timestamp"), FRONTIER, key, attempt)
+        if frontier is not None:
+            all_pairs = store.read(USER_DAYS, earlier).drop("key").unionByName(pairs) if earlier else pairs
+            closes = close_time("day", lateness_days)
+            closing = all_pairs.where(closes <= F.lit(frontier))
+            if previous is not None:
+                closing = closing.where(closes > F.lit(previous))
+            counts = closing.groupBy(F.col("day").alias("dt")).agg(F.count_distinct("user_id").alias("n_users"))
+            store.write(counts, CLOSED_DAYS, key, attempt)
         store.commit(key, attempt)
         rows.unpersist()
 
@@ -77,11 +98,17 @@ def daily_users_stream(log: DataFrame, store: RunStore, lateness_days: int = 2,
 
 
 def daily_users(store: RunStore) -> DataFrame:
-    """Distinct non-null users per day over all committed batches."""
+    """Distinct non-null users per day over all committed batches, closed or
+    still open."""
     pairs = store.read(USER_DAYS)
     return pairs.groupBy(F.col("day").alias("dt")).agg(F.count_distinct("user_id").alias("n_users"))
 
 
+def closed_days(store: RunStore) -> DataFrame:
+    """Final counts of the days closed so far, each published once."""
+    return store.read(CLOSED_DAYS).drop("key")
+
+
 def late_rows(store: RunStore) -> DataFrame:
     """The side output: every row that arrived after its day closed."""
     return store.read(LATE).drop("key")

@@ -79,6 +79,12 @@ def test_daily_users_and_late_rows(spark, scratch, log):
     want = rows.where(on_time).groupBy(F.col("day").alias("dt")).agg(F.count_distinct("user_id").alias("n_users"))
     assert spark_rows(sj.daily_users(store)) == spark_rows(want)
     assert sj.late_rows(store).count() == rows.where(~on_time).count()
+    # Days closed by the arrival frontier were published once, with their
+    # final counts.
+    closed = sj.closed_days(store).collect()
+    final = {r.dt: r.n_users for r in want.collect()}
+    assert closed and len({r.dt for r in closed}) == len(closed)
+    assert all(final[r.dt] == r.n_users for r in closed)
 
 
 def test_ingest_stream_equals_batch(spark, scratch, data_root):
