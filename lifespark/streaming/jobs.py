@@ -79,7 +79,8 @@ def daily_users_stream(log: DataFrame, store: RunStore, lateness_days: int = 2,
         store.write(late, LATE, key, attempt)
         done = store.commits()
         earlier = [k for k in done if k < key]
-        previous = store.read(FRONTIER, earlier).agg(F.max("frontier")).first()[0] if earlier else None
+        # The frontier is cumulative, so the latest committed batch holds it.
+        previous = store.read(FRONTIER, [max(earlier)]).first()["frontier"] if earlier else None
         seen = batch.agg(F.max("arrived")).first()[0]
         frontier = max(t for t in (previous, seen) if t is not None) if (previous or seen) else None
         store.write(store.spark.createDataFrame([(frontier,)], "frontier timestamp"), FRONTIER, key, attempt)
