@@ -121,13 +121,16 @@ def snapshot_transitions_stream(snaps: DataFrame, store: RunStore, available_now
     batches; dates arrive whole and in ascending order."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(parse_yyyymmdd("as_of").alias("as_of"), "user_id", "state").persist()
+        rows = batch.select(parse_yyyymmdd("as_of").alias("as_of"), "user_id", "state")
         if rows.isEmpty():
             return
+        rows = rows.persist()
         key, attempt = batch_key(batch_id), new_attempt()
-        done = store.commits()
-        if done:
-            previous = store.read(LAST_SNAPSHOT, [max(done)]).drop("key")
+        # A replayed batch may already have a commit of its own; the previous
+        # snapshot is always that of an earlier batch.
+        earlier = [k for k in store.commits() if k < key]
+        if earlier:
+            previous = store.read(LAST_SNAPSHOT, [max(earlier)]).drop("key")
         else:
             previous = rows.limit(0)
         both = previous.unionByName(rows)
