@@ -112,5 +112,12 @@ def test_snapshot_transitions_date_by_date(spark, scratch, data_root):
     for p in parts:
         _feed_files(incoming, [p])
         sj.snapshot_transitions_stream(stream_table(spark, incoming), store).awaitTermination()
+    # Forget the last finished batch so the next start replays it.
+    commits = os.path.join(store.root, "_checkpoint", "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    sj.snapshot_transitions_stream(stream_table(spark, incoming), store).awaitTermination()
     want = tr.transitions_by_date(tb.snapshots(spark, os.path.join(data_root, "sf0.001")))
     assert spark_rows(sj.snapshot_transitions(store)) == spark_rows(want)
