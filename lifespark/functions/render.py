@@ -12,9 +12,11 @@ escaped. Each value is rendered by its type:
 * a struct as ``(a,b)``; an array as ``{x,y}``; a map as ``[k#v,k#v]`` in
   ascending key order. Inside nested values the separator is always a comma.
 
-Lines are built as BINARY so arbitrary bytes survive; everything is a
-built-in expression (``concat``, ``transform``, ``aggregate``), so rendering
-runs in the executors' generated code with no Python per row.
+Lines are BINARY so arbitrary bytes survive. Values that hold no binary
+data are rendered as strings, joining arrays with ``array_join`` in linear
+time; only values holding binary data are assembled as bytes. Everything is
+a built-in expression, so rendering runs in the executors' generated code
+with no Python per row.
 """
 
 from __future__ import annotations
@@ -24,24 +26,71 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 EMPTY = bytearray(b"")
+SCALARS = (
+    T.StringType, T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType,
+    T.FloatType, T.DoubleType, T.DateType, T.TimestampType, T.TimestampNTZType, T.DecimalType,
+)
+
+
+def has_binary(data_type: T.DataType) -> bool:
+    """True when a value of ``data_type`` can hold raw bytes."""
+    if isinstance(data_type, T.BinaryType):
+        return True
+    if isinstance(data_type, T.StructType):
+        return any(has_binary(f.dataType) for f in data_type.fields)
+    if isinstance(data_type, T.ArrayType):
+        return has_binary(data_type.elementType)
+    if isinstance(data_type, T.MapType):
+        return has_binary(data_type.keyType) or has_binary(data_type.valueType)
+    return False
+
+
+def _interleave(parts: list[Column], sep: Column) -> list[Column]:
+    out: list[Column] = []
+    for i, part in enumerate(parts):
+        if i:
+            out.append(sep)
+        out.append(part)
+    return out
+
+
+def _text(col: Column, data_type: T.DataType) -> Column:
+    """Text of a value holding no binary data, as a non-null STRING."""
+    if isinstance(data_type, T.StructType):
+        parts = [_text(col.getField(f.name), f.dataType) for f in data_type.fields]
+        inner = F.concat(*_interleave(parts, F.lit(","))) if parts else F.lit("")
+        body = F.when(col.isNotNull(), F.concat(F.lit("("), inner, F.lit(")")))
+    elif isinstance(data_type, T.ArrayType):
+        items = F.transform(col, lambda x: _text(x, data_type.elementType))
+        body = F.concat(F.lit("{"), F.array_join(items, ","), F.lit("}"))
+    elif isinstance(data_type, T.MapType):
+        items = F.transform(
+            F.array_sort(F.map_entries(col)),
+            lambda e: F.concat(
+                _text(e.getField("key"), data_type.keyType), F.lit("#"),
+                _text(e.getField("value"), data_type.valueType),
+            ),
+        )
+        body = F.concat(F.lit("["), F.array_join(items, ","), F.lit("]"))
+    elif isinstance(data_type, SCALARS):
+        body = col.cast("string")
+    else:
+        raise TypeError(f"no text form for {data_type.simpleString()}")
+    return F.coalesce(body, F.lit(""))
 
 
 def _bytes(text: str) -> Column:
     return F.lit(bytearray(text.encode("utf-8")))
 
 
-def _join(parts: list[Column], sep: Column) -> Column:
-    """Concatenate binary parts with ``sep`` between them."""
-    pieces: list[Column] = []
-    for i, part in enumerate(parts):
-        if i:
-            pieces.append(sep)
-        pieces.append(part)
-    return F.concat(*pieces) if pieces else F.lit(EMPTY)
+def _join_bytes(parts: list[Column], sep: Column) -> Column:
+    return F.concat(*_interleave(parts, sep)) if parts else F.lit(EMPTY)
 
 
-def _join_array(items: Column, sep: Column) -> Column:
-    """Join an array of binary values with ``sep``; ``[]`` gives no bytes."""
+def _join_byte_array(items: Column, sep: Column) -> Column:
+    """Join an array of binary values with ``sep``; ``[]`` gives no bytes.
+    Each step copies the text so far, so this is kept for arrays whose
+    elements hold binary data."""
     rest = F.slice(items, 2, F.greatest(F.size(items) - 1, F.lit(0)))
     joined = F.aggregate(rest, F.try_element_at(items, F.lit(1)), lambda acc, x: F.concat(acc, sep, x))
     return F.when(F.size(items) == 0, F.lit(EMPTY)).otherwise(joined)
@@ -49,16 +98,18 @@ def _join_array(items: Column, sep: Column) -> Column:
 
 def render_value(col: Column, data_type: T.DataType) -> Column:
     """Text of one value as BINARY; null values render as no bytes."""
+    if not has_binary(data_type):
+        return _text(col, data_type).cast("binary")
     comma = _bytes(",")
     if isinstance(data_type, T.BinaryType):
         body = col
     elif isinstance(data_type, T.StructType):
         parts = [render_value(col.getField(f.name), f.dataType) for f in data_type.fields]
-        body = F.when(col.isNotNull(), F.concat(_bytes("("), _join(parts, comma), _bytes(")")))
+        body = F.when(col.isNotNull(), F.concat(_bytes("("), _join_bytes(parts, comma), _bytes(")")))
     elif isinstance(data_type, T.ArrayType):
         items = F.transform(col, lambda x: render_value(x, data_type.elementType))
-        body = F.concat(_bytes("{"), _join_array(items, comma), _bytes("}"))
-    elif isinstance(data_type, T.MapType):
+        body = F.concat(_bytes("{"), _join_byte_array(items, comma), _bytes("}"))
+    else:
         entries = F.array_sort(F.map_entries(col))
         items = F.transform(
             entries,
@@ -68,17 +119,7 @@ def render_value(col: Column, data_type: T.DataType) -> Column:
                 render_value(e.getField("value"), data_type.valueType),
             ),
         )
-        body = F.concat(_bytes("["), _join_array(items, comma), _bytes("]"))
-    elif isinstance(
-        data_type,
-        (
-            T.StringType, T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType,
-            T.FloatType, T.DoubleType, T.DateType, T.TimestampType, T.TimestampNTZType, T.DecimalType,
-        ),
-    ):
-        body = col.cast("string").cast("binary")
-    else:
-        raise TypeError(f"no text form for {data_type.simpleString()}")
+        body = F.concat(_bytes("["), _join_byte_array(items, comma), _bytes("]"))
     return F.coalesce(body, F.lit(EMPTY))
 
 
@@ -88,4 +129,4 @@ def render_line(df: DataFrame, delimiter: int, columns: list[str] | None = None)
     names = columns or df.columns
     fields = {f.name: f for f in df.schema.fields}
     parts = [render_value(F.col(f"`{n}`"), fields[n].dataType) for n in names]
-    return _join(parts, F.lit(bytearray([delimiter])))
+    return _join_bytes(parts, F.lit(bytearray([delimiter])))

@@ -111,3 +111,10 @@ def test_tuple_lines_print_rows_as_tuples(spark):
 
     df = spark.createDataFrame([(None, None, "ann", "N"), ("sam", "D", "sam", "A")], "a string, b string, c string, d string")
     assert sorted(r.line for r in tuple_lines(df).collect()) == ["(,,ann,N)", "(sam,D,sam,A)"]
+
+
+def test_export_binary_inside_nested_values(spark):
+    rows = [([Row(b=bytearray(b"\xffA"), s="x"), Row(b=None, s="y")], {"k": bytearray(b"\x00")})]
+    schema = "a array<struct<b:binary,s:string>>, m map<string,binary>"
+    assert _line(spark, rows, schema, ";") == [b"{(\xffA,x),(,y)};[k#\x00]"]
+    assert _line(spark, [([],)], "a array<binary>", None) == [b"{}"]
