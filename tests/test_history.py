@@ -171,3 +171,39 @@ def test_resume_with_one_pending_date(spark, scratch, inputs):
     assert {d: c for d, c in _spark_counts(store).items() if c} == {d: +c for d, c in want_counts.items() if +c}
     last = store.read(plan.REGISTRY, [RUN_DATES[-1].isoformat()]).collect()
     assert Counter((x.user_id, x.birthdate) for x in last) == want_regs[RUN_DATES[-1]]
+
+
+def brute_transitions(snapshots, dates):
+    """Transition counts between consecutive dates of brute-force snapshots:
+    full outer match on non-null users, keep rule, label, count."""
+    out = {}
+    for prev, cur in zip(dates, dates[1:]):
+        old, new = list(snapshots[prev].elements()), list(snapshots[cur].elements())
+        pairs, matched = [], set()
+        for old_user, old_state in old:
+            partners = [j for j, (u, _) in enumerate(new) if old_user is not None and u == old_user]
+            matched.update(partners)
+            pairs += [(old_state, new[j][1]) for j in partners] or [(old_state, None)]
+        pairs += [(None, state) for j, (_, state) in enumerate(new) if j not in matched]
+        counts = Counter()
+        for old_state, new_state in pairs:
+            if old_state is None or (new_state is not None and old_state != new_state):
+                label = None if new_state is None else (old_state or "-") + new_state
+                counts[label] += 0 if label is None else 1
+        out[cur] = counts
+    return out
+
+
+def test_chain_transitions_match_brute_force(spark, scratch, inputs):
+    from lifespark.operators.transitions import transitions_by_date
+
+    log, reg, cal = inputs
+    store = RunStore(spark, scratch)
+    plan.run_history(spark, log, reg, cal, store)
+    snaps = store.read(plan.SNAPSHOT).select(F.to_date("key").alias("as_of"), "user_id", "state")
+    got = {}
+    for r in transitions_by_date(snaps, cal).collect():
+        got.setdefault(r.as_of, Counter())[r.transition] += r.n_users
+    _, want_snaps, _ = brute_chain(LOG, REGISTRY, RUN_DATES)
+    want = brute_transitions(want_snaps, RUN_DATES)
+    assert {d: +c for d, c in got.items() if +c} == {d: +c for d, c in want.items() if +c}

@@ -118,3 +118,12 @@ def test_export_binary_inside_nested_values(spark):
     schema = "a array<struct<b:binary,s:string>>, m map<string,binary>"
     assert _line(spark, rows, schema, ";") == [b"{(\xffA,x),(,y)};[k#\x00]"]
     assert _line(spark, [([],)], "a array<binary>", None) == [b"{}"]
+
+
+def test_export_then_scan_round_trips(spark, scratch):
+    rows = [(20150101, "a", "P"), (20150102, None, "U"), (None, "b", None), (20150103, "c d", "P")]
+    df = spark.createDataFrame(rows, "dt int, user_id string, code string")
+    target = os.path.join(scratch, "activity_text")
+    export_text(df, target, ",")
+    back = read_delimited_text(spark, target, ACTIVITY_SCHEMA)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
