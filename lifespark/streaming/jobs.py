@@ -65,7 +65,8 @@ def daily_users_stream(log: DataFrame, store: RunStore, lateness_days: int = 2,
     the side output unchanged. The arrival frontier (latest arrival seen so
     far) is kept per batch; every day whose closing time the frontier passes
     in this batch gets its final distinct-user count written to the closed
-    days table, exactly once.
+    days table, exactly once. The frontier follows the rows with a valid
+    day.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -73,15 +74,15 @@ def daily_users_stream(log: DataFrame, store: RunStore, lateness_days: int = 2,
         on_time = F.col("arrived") < close_time("day", lateness_days)
         rows = rows.persist()
         key, attempt = batch_key(batch_id), new_attempt()
-        pairs = rows.where(on_time).select("day", "user_id").distinct()
-        store.write(pairs, USER_DAYS, key, attempt)
+        written = store.write(rows.where(on_time).select("day", "user_id").distinct(), USER_DAYS, key, attempt)
+        pairs = store.spark.read.parquet(written)
         late = rows.where(~on_time).select(F.col("day").alias("dt"), "user_id", "code", "device", "arrived")
         store.write(late, LATE, key, attempt)
         done = store.commits()
         earlier = [k for k in done if k < key]
         # The frontier is cumulative, so the latest committed batch holds it.
         previous = store.read(FRONTIER, [max(earlier)]).first()["frontier"] if earlier else None
-        seen = batch.agg(F.max("arrived")).first()[0]
+        seen = rows.agg(F.max("arrived")).first()[0]
         frontier = max(t for t in (previous, seen) if t is not None) if (previous or seen) else None
         store.write(store.spark.createDataFrame([(frontier,)], "frontier timestamp"), FRONTIER, key, attempt)
         if frontier is not None:
