@@ -19,7 +19,7 @@ from lifespark.sources import tables as tb
 
 STANDARD_RUN = Run(AS_OF, WINDOW_DAYS, MIN_DAYS, NEW_DAYS)
 
-# DuckDB: the standard run's rows (user, state, paired) before any write.
+# DuckDB: the standard run's rows with their window days, birthdate, age and new flag.
 LIFECYCLE_ROWS_SQL = f"""
 WITH per AS (SELECT user_id, count(DISTINCT d) AS active_days FROM {WINDOW_ROWS} GROUP BY user_id),
 reg AS (SELECT user_id, {sql_date('birthdate')} AS b FROM birthdates)
