@@ -24,6 +24,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -100,10 +101,9 @@ class RunStore:
         """Latest commit of every key. The log holds one short record per
         committed run, so it is read to the driver."""
         try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits")
-            rows = log.collect()
-        except Exception as err:  # no run has committed yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            rows = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits").collect()
+        except AnalysisException as err:
+            if err.getCondition() == "PATH_NOT_FOUND":  # nothing committed yet
                 return {}
             raise
         latest: dict[str, Commit] = {}
