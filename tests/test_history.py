@@ -55,18 +55,19 @@ def brute_chain(log, registry, runs, window=7, min_days=3, new_days=5, arrived_b
             if arrived_by_run and not arr < midnight:
                 continue
             days.setdefault(u, set()).add(day)
+        by_user = {}
+        for ru, b in reg:
+            by_user.setdefault(ru, []).append(b)
         snap = []
         for u, ds in days.items():
-            births = [b for ru, b in reg if u is not None and ru == u]
+            births = by_user.get(u, []) if u is not None else []
             if not births:
                 snap.append((u, "N", False))
             for b in births:
                 new = b is None or (r - b).days < new_days
                 snap.append((u, "N" if new else ("A" if len(ds) >= min_days else "D"), True))
-        news = {u for u, s, p in snap if s == "N" and p}
         added = [(u, r) for u, s, p in snap if s == "N" and not p]
         reg = [(u, b if b is not None else r) for u, b in reg] + added
-        assert all(u in {x for x, _ in reg} for u in news)
         snapshots[r] = Counter((u, s) for u, s, _ in snap)
         counts[r] = Counter(s for u, s, _ in snap if u is not None)
         registries[r] = Counter(reg)
@@ -207,3 +208,23 @@ def test_chain_transitions_match_brute_force(spark, scratch, inputs):
     _, want_snaps, _ = brute_chain(LOG, REGISTRY, RUN_DATES)
     want = brute_transitions(want_snaps, RUN_DATES)
     assert {d: +c for d, c in got.items() if +c} == {d: +c for d, c in want.items() if +c}
+
+
+def test_chain_matches_brute_force_on_the_odd_tables(spark, scratch, data_root):
+    import os
+
+    from lifespark.sources import tables as tb
+
+    data_dir = os.path.join(data_root, "odd")
+    log, cal = tb.play_log(spark, data_dir), tb.run_calendar(spark, data_dir)
+    reg = tb.registry(spark, data_dir)
+    store = RunStore(spark, scratch)
+    plan.run_history(spark, log, reg, cal, store)
+    dates = [r.as_of for r in cal.orderBy("as_of").collect()]
+    want_counts, _, want_regs = brute_chain(
+        [tuple(r) for r in log.collect()], [tuple(r) for r in reg.collect()], dates
+    )
+    assert {d: c for d, c in _spark_counts(store).items() if c} == {d: +c for d, c in want_counts.items() if +c}
+    last = dates[-1]
+    regs = store.read(plan.REGISTRY, [last.isoformat()]).collect()
+    assert Counter((x.user_id, x.birthdate) for x in regs) == want_regs[last]
