@@ -175,7 +175,9 @@ def run_batch(
     first = runs[0].as_of
 
     def write(df: DataFrame, table: str) -> DataFrame:
-        tagged = df.withColumn("key", F.date_format("as_of", "yyyy-MM-dd")).drop("as_of")
+        # Rebalancing on the date spreads the dates over all tasks and gives
+        # each date right-sized files, whatever the input's partitioning.
+        tagged = df.withColumn("key", F.col("as_of").cast("string")).drop("as_of").hint("rebalance", "key")
         tagged.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy("key", "attempt").parquet(
             f"{store.root}/{table}"
         )
