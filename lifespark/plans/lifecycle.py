@@ -252,5 +252,5 @@ def _materialise_activity(
     target = f"{store.root}/window_activity/attempt={new_attempt()}"
     keys = [r.as_of for r in runs]
     activity = window_activity_by_run(log, calendar, arrived_by_run, runs).where(F.col("as_of").isin(keys))
-    activity.write.partitionBy("as_of").parquet(target)
+    activity.hint("rebalance", "as_of").write.partitionBy("as_of").parquet(target)
     return store.spark.read.parquet(target)
