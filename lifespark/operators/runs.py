@@ -10,7 +10,7 @@ day, with no shuffle of the log.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lifespark.functions.dates import midnight_utc, parse_yyyymmdd
@@ -91,13 +91,41 @@ def cohort_activity(registry: DataFrame, log: DataFrame, calendar: DataFrame) ->
         .groupBy("birthdate", "as_of")
         .agg(F.count(F.lit(1)).alias("n_active"))
     )
-    runs = broadcast_if_small(calendar.select("as_of").where(F.col("as_of").isNotNull()).distinct())
-    grid = sizes.join(runs, sizes["birthdate"] <= runs["as_of"])
+    grid = dates_on_or_after(sizes, "birthdate", calendar)
     return grid.join(hits, ["birthdate", "as_of"], "left").select(
         "birthdate", "as_of", "n_members", F.coalesce("n_active", F.lit(0)).cast("bigint").alias("n_active")
     )
 
 
+def dates_on_or_after(rows: DataFrame, date_col: str, calendar: DataFrame) -> DataFrame:
+    """Pair every row of ``rows`` with every run date ``as_of`` on or after
+    its ``date_col``, as an equi-join.
+
+    Run dates are numbered in order; one ordered pass over the row dates and
+    run dates together (both tables the size of a calendar) gives each row
+    the number of its first run on or after its date, and the row is then
+    expanded to that run number and all later ones and joined back to the
+    run dates on the number.
+    """
+    runs = calendar.select("as_of").where(F.col("as_of").isNotNull()).distinct()
+    numbered = runs.select("as_of", F.row_number().over(Window.orderBy("as_of")).alias("run_no"))
+    last = numbered.agg(F.max("run_no")).scalar()
+    row_days = rows.select(F.col(date_col).alias("day")).distinct()
+    marks = row_days.select("day", F.lit(0).alias("kind"), F.lit(None).cast("int").alias("run_no")).unionByName(
+        numbered.select(F.col("as_of").alias("day"), F.lit(1).alias("kind"), "run_no")
+    )
+    # A row date sorts before a run on the same date, so that run counts.
+    ahead = Window.orderBy("day", "kind").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    first = marks.select("day", "kind", F.first("run_no", ignorenulls=True).over(ahead).alias("first_run"))
+    first = first.where((F.col("kind") == 0) & F.col("first_run").isNotNull()).select(
+        F.col("day").alias(date_col), "first_run"
+    )
+    expanded = rows.join(broadcast_if_small(first), date_col).select(
+        "*", F.explode(F.sequence(F.col("first_run"), last)).alias("run_no")
+    ).drop("first_run")
+    return expanded.join(broadcast_if_small(numbered), "run_no").drop("run_no")
+
+
 def rolling_state_counts(log: DataFrame, start, end, window_days: int = 7, min_days: int = 3) -> DataFrame:
     """Active and Dormant user counts for every day ``t`` from ``start`` to
     ``end``, each over its own trailing window ``t - w < day < t``.
