@@ -23,19 +23,34 @@ from lifespark.functions.dates import age_days, as_date, is_new
 from lifespark.operators.activity import window_days_per_user
 
 
+def registry_copies(registry: DataFrame) -> DataFrame:
+    """``(user_id, birthdate, copies)``: the registry with identical rows
+    collapsed into a count. One user's rows then number at most its distinct
+    birthdates, which the calendar bounds, so no key can flood a join."""
+    return registry.groupBy("user_id", "birthdate").agg(F.count(F.lit(1)).alias("copies"))
+
+
+def repeat_copies(df: DataFrame) -> DataFrame:
+    """Restore the multiplicity kept in ``copies`` (null counts as one)."""
+    return df.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.coalesce(F.col("copies"), F.lit(1))))).drop(
+        "_copy", "copies"
+    )
+
+
 def with_birthdate(window_users: DataFrame, registry: DataFrame, as_of, new_days: int) -> DataFrame:
     """Pair each window user with each of its registry rows (or keep it
     unpaired) and add ``birthdate``, ``age_days``, ``is_new`` and
     ``paired``.
 
     ``window_users`` is ``(user_id, active_days)``; ``registry`` is
-    ``(user_id, birthdate DATE)``. Null user ids never match. A left outer
-    join lets Spark drop null registry keys before the shuffle.
+    ``(user_id, birthdate DATE)``. Null user ids never match. Identical
+    registry rows cross the join once, with their count, and are repeated
+    after it.
     """
-    reg = registry.select(
-        F.col("user_id").alias("_reg_user"), F.col("birthdate"), F.lit(True).alias("paired")
+    reg = registry_copies(registry).select(
+        F.col("user_id").alias("_reg_user"), "birthdate", "copies", F.lit(True).alias("paired")
     )
-    joined = window_users.join(reg, window_users["user_id"] == reg["_reg_user"], "left")
+    joined = repeat_copies(window_users.join(reg, F.col("user_id") == F.col("_reg_user"), "left"))
     return joined.select(
         "user_id",
         "active_days",

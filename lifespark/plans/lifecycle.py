@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from lifespark.functions.dates import as_date, midnight_utc, to_yyyymmdd
 from lifespark.operators.joins import broadcast_if_small
-from lifespark.operators.lifecycle import label_users, state_counts, update_registry
+from lifespark.operators.lifecycle import label_users, registry_copies, repeat_copies, state_counts, update_registry
 from lifespark.operators.runs import run_days, valid_days
 from lifespark.sinks.store import Commit, RunStore, new_attempt
 
@@ -127,7 +127,8 @@ def label_batch(activity: DataFrame, registry: DataFrame, runs: list[Run]) -> Da
     registry (filled after the first run) plus every user first seen by an
     earlier run. Both kinds of rows are joined to all runs' window activity
     in one equi-join on ``user_id``; a first-seen user's row only counts for
-    runs after the one that found it.
+    runs after the one that found it. Identical registry rows cross the join
+    once with their count and are repeated after it.
     """
     spark = activity.sparkSession
     first = runs[0].as_of
@@ -135,7 +136,7 @@ def label_batch(activity: DataFrame, registry: DataFrame, runs: list[Run]) -> Da
         [(r.as_of, r.min_days, r.new_days) for r in runs], "as_of date, min_days int, new_days int"
     )
     window = activity.join(broadcast_if_small(params), "as_of")
-    rows = registry.select("user_id", "birthdate", F.lit(True).alias("stored"))
+    rows = registry_copies(registry).withColumn("stored", F.lit(True))
     if len(runs) > 1:
         # Users first seen by one run are registered for the later ones; a
         # single run has no later run, so it skips this registry-wide step.
@@ -145,12 +146,12 @@ def label_batch(activity: DataFrame, registry: DataFrame, runs: list[Run]) -> Da
             .join(known, "user_id", "left_anti")
             .groupBy("user_id")
             .agg(F.min("as_of").alias("birthdate"))
-            .withColumn("stored", F.lit(False))
+            .select("user_id", "birthdate", F.lit(1).cast("long").alias("copies"), F.lit(False).alias("stored"))
         )
         rows = rows.unionByName(found)
-    rows = rows.select(F.col("user_id").alias("_reg_user"), "birthdate", "stored")
+    rows = rows.select(F.col("user_id").alias("_reg_user"), "birthdate", "copies", "stored")
     matches = (F.col("user_id") == F.col("_reg_user")) & (F.col("stored") | (F.col("as_of") > F.col("birthdate")))
-    joined = window.join(rows, matches, "left")
+    joined = repeat_copies(window.join(rows, matches, "left"))
     birth = F.when(
         F.col("stored") & (F.col("as_of") > F.lit(first)), F.coalesce("birthdate", F.lit(first))
     ).otherwise(F.col("birthdate"))
