@@ -118,3 +118,10 @@ def test_split_buckets_keep_overlaps(spark):
     )
     got = Counter(tuple(r) for r in lc.split_buckets(rows, 3).collect())
     assert got == Counter({("a", "new"): 2, ("a", "busy"): 2, ("b", "quiet"): 1, ("c", "busy"): 1})
+
+
+def test_repeated_registry_rows_keep_their_multiplicity(spark):
+    log = log_df(spark, log_rows({"hot": [8, 9, 10], "cold": [10]}))
+    reg = registry_df(spark, [("hot", day(1))] * 50 + [("hot", day(11))] * 2 + [("cold", day(1))])
+    got = Counter((r.user_id, r.state) for r in lc.classify(log, reg, "2015-01-12", 7, 3, 5).collect())
+    assert got == Counter({("hot", "A"): 50, ("hot", "N"): 2, ("cold", "D"): 1})
