@@ -43,11 +43,11 @@ def latest_prior(snaps: DataFrame, as_of) -> DataFrame:
 
 def departed(old: DataFrame, new: DataFrame) -> DataFrame:
     """Non-null users with a row in ``old`` and none in ``new``; their
-    smallest non-null old state."""
-    gone = old.where(F.col("user_id").isNotNull()).join(
-        new.select("user_id").where(F.col("user_id").isNotNull()), "user_id", "left_anti"
-    )
-    return gone.groupBy("user_id").agg(F.min("state").alias("last_state"))
+    smallest non-null old state. Both sides are reduced to one row per user
+    before the anti join."""
+    last = old.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.min("state").alias("last_state"))
+    present = new.where(F.col("user_id").isNotNull()).select("user_id").distinct()
+    return last.join(present, "user_id", "left_anti")
 
 
 def _user_dates(snaps: DataFrame) -> DataFrame:
