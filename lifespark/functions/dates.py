@@ -55,12 +55,6 @@ def format_yyyymmdd(col) -> Column:
     return F.date_format(c, "yyyyMMdd")
 
 
-def date_to_int(col) -> Column:
-    """DATE column to its ``yyyymmdd`` integer."""
-    c = F.col(col) if isinstance(col, str) else col
-    return (F.year(c) * 10000 + F.month(c) * 100 + F.dayofmonth(c)).cast("int")
-
-
 def in_trailing_window(day_col, as_of, window_days) -> Column:
     """True when ``as_of - window_days < day < as_of`` in calendar days.
 

@@ -39,12 +39,6 @@ def play_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, PLAY_LOG)
 
 
-def activity_days(log: DataFrame) -> DataFrame:
-    """``(day DATE, user_id)`` for every log row with a valid ``yyyymmdd``
-    day; one output row per input row (no de-duplication here)."""
-    return log.select(parse_yyyymmdd("dt").alias("day"), "user_id").where(F.col("day").isNotNull())
-
-
 def registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored registry as ``(user_id, birthdate DATE)``; null, invalid
     and missing dates are null."""
