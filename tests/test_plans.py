@@ -1,5 +1,6 @@
 """Plan shape: filters reach the Parquet scan, scans read only the needed
-columns, and no job runs Python per row."""
+columns, no job runs Python per row and no join pairs every row with
+every row."""
 
 import os
 
@@ -36,7 +37,8 @@ def test_snapshot_dates_filter_at_the_scan(spark, data_root):
         calendar.cohort_activity_by_run, calendar.approx_window_user_count,
     ],
 )
-def test_no_python_evaluation(spark, data_root, job):
+def test_no_python_evaluation_or_pairwise_joins(spark, data_root, job):
     plan = _plan(job(spark, os.path.join(data_root, "sf0.01")))
-    for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
+    for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
+                 "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan
