@@ -42,3 +42,15 @@ def test_no_python_evaluation_or_pairwise_joins(spark, data_root, job):
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                  "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan
+
+
+def test_chain_activity_scan_is_cut_to_the_run_windows(spark, data_root):
+    from lifespark.plans.lifecycle import calendar_runs, window_activity_by_run
+    from lifespark.sources import tables as tb
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    cal = tb.run_calendar(spark, data_dir)
+    runs = calendar_runs(cal)
+    plan = _plan(window_activity_by_run(tb.play_log(spark, data_dir), cal, runs=runs[3:5]))
+    # Runs on 12 and 15 January with 7-day windows see 6 to 14 January.
+    assert "GreaterThan(dt,20150105)" in plan and "LessThan(dt,20150115)" in plan
