@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifespark.llm import packing, quality, simhash, toxicity
+from lifespark.llm import packing, quality, simhash, toxicity, vectors
 from lifespark.llm.support import fold
 
 
@@ -52,3 +52,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
     return packing.pack_documents(table(spark, data_dir, "documents"))
+
+
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of all embeddings at cosine 0.98 within a label."""
+    return vectors.near_duplicates(table(spark, data_dir, "embeddings"), threshold=0.98)
