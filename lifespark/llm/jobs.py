@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifespark.llm import packing, quality, simhash, toxicity, vectors
+from lifespark.llm import language_model, packing, quality, simhash, toxicity, vectors
 from lifespark.llm.support import fold
 
 
@@ -57,3 +57,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of all embeddings at cosine 0.98 within a label."""
     return vectors.near_duplicates(table(spark, data_dir, "embeddings"), threshold=0.98)
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document; a tenth is held out of training."""
+    scored = language_model.score(table(spark, data_dir, "documents"), learns=fold("doc_id", 10) != 0)
+    return scored.withColumn("learnt", ~F.col("learnt")).withColumnRenamed("learnt", "held_out")
