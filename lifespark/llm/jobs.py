@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifespark.llm import language_model, packing, quality, simhash, toxicity, vectors
+from lifespark.llm import language_model, packing, quality, simhash, subwords, toxicity, vectors
 from lifespark.llm.support import fold
 
 
@@ -63,3 +63,8 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document; a tenth is held out of training."""
     scored = language_model.score(table(spark, data_dir, "documents"), learns=fold("doc_id", 10) != 0)
     return scored.withColumn("learnt", ~F.col("learnt")).withColumnRenamed("learnt", "held_out")
+
+
+def sampled_subwords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible sampled segmentation of every document."""
+    return subwords.encode(table(spark, data_dir, "documents"))
