@@ -21,7 +21,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lifespark.operators.joins import broadcast_if_small
 from lifespark.operators.runs import valid_days
 
 # Look-back spans of the activity features, in days before a snapshot date.
@@ -56,7 +55,7 @@ def risk_examples(snaps: DataFrame, log: DataFrame, min_days: int = 3) -> DataFr
     per_day = rows.groupBy("user_id", "day").agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("code") == "P", 1)).alias("n_play")
     )
-    lookback = broadcast_if_small(_lookback_days(dates, LONG_DAYS))
+    lookback = _lookback_days(dates, LONG_DAYS)
     short = F.col("lag") < SHORT_DAYS
     feats = (
         per_day.join(lookback, "day")
@@ -115,16 +114,16 @@ def dormancy_risk(snaps: DataFrame, log: DataFrame) -> DataFrame:
     return score_risk(model, latest).select("user_id", "as_of", "risk")
 
 
-def daily_series(log: DataFrame, min_share: float = 0.1) -> DataFrame:
-    """``(dt, n_users)`` distinct non-null users per day, keeping only days
-    whose row count reaches ``min_share`` of the median day, so stray
-    far-off dates do not stretch the series."""
-    rows = valid_days(log)
-    daily = rows.groupBy(F.col("day").alias("dt")).agg(
-        F.count_distinct("user_id").alias("n_users"), F.count(F.lit(1)).alias("n_rows")
-    )
-    median = daily.agg(F.percentile_approx("n_rows", 0.5)).scalar()
-    return daily.where(F.col("n_rows") >= median * min_share).select("dt", "n_users")
+def daily_series(log: DataFrame) -> DataFrame:
+    """``(dt, n_users)`` distinct non-null users per day.
+
+    A row's day can lie neither after its own arrival nor before the first
+    arrival of the log; rows that claim so are errors and are left out, while
+    every other day stays, however quiet."""
+    arrived = F.to_date("arrived")
+    start = log.agg(F.min(arrived)).scalar()
+    rows = valid_days(log, "arrived").where((F.col("day") <= arrived) & (F.col("day") >= start))
+    return rows.groupBy(F.col("day").alias("dt")).agg(F.count_distinct("user_id").alias("n_users"))
 
 
 def _design(df: DataFrame, origin) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lifespark.functions.dates import midnight_utc, parse_yyyymmdd
-from lifespark.operators.joins import broadcast_if_small
 
 
 def run_days(calendar: DataFrame) -> DataFrame:
@@ -43,7 +42,7 @@ def late_activity(log: DataFrame, calendar: DataFrame) -> DataFrame:
     at or after the start of the latest covering run date.
     """
     latest = run_days(calendar).groupBy("day").agg(F.max("as_of").alias("last_run"))
-    rows = valid_days(log, "arrived").join(broadcast_if_small(latest), "day")
+    rows = valid_days(log, "arrived").join(latest, "day")
     missed = F.col("arrived") >= midnight_utc("last_run")
     return rows.groupBy(F.col("day").alias("dt")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count(F.when(missed, 1)).alias("n_missed")
@@ -54,14 +53,14 @@ def birthdates_from_runs(log: DataFrame, calendar: DataFrame) -> DataFrame:
     """First run date whose window sees each non-null user, starting from an
     empty registry. Activity days themselves never become birthdates."""
     first = run_days(calendar).groupBy("day").agg(F.min("as_of").alias("first_run"))
-    rows = valid_days(log).where(F.col("user_id").isNotNull()).join(broadcast_if_small(first), "day")
+    rows = valid_days(log).where(F.col("user_id").isNotNull()).join(first, "day")
     return rows.groupBy("user_id").agg(F.min("first_run").alias("birthdate"))
 
 
 def in_some_window(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     """Rows whose ``day`` lies in at least one run's window: a broadcast
     semi-join, so days no run looks at are dropped before any shuffle."""
-    window_days = broadcast_if_small(run_days(calendar).select("day").distinct())
+    window_days = run_days(calendar).select("day").distinct()
     return rows.join(window_days, "day", "left_semi")
 
 
@@ -70,7 +69,7 @@ def active_users_by_run(log: DataFrame, calendar: DataFrame) -> DataFrame:
     window. Rows outside every window are dropped first and each (user,
     day) is de-duplicated before it fans out to the runs covering it."""
     days = in_some_window(valid_days(log).where(F.col("user_id").isNotNull()), calendar).distinct()
-    runs = broadcast_if_small(run_days(calendar).select("day", "as_of"))
+    runs = run_days(calendar).select("day", "as_of")
     return days.join(runs, "day").select("as_of", "user_id").distinct()
 
 
@@ -120,10 +119,10 @@ def dates_on_or_after(rows: DataFrame, date_col: str, calendar: DataFrame) -> Da
     first = first.where((F.col("kind") == 0) & F.col("first_run").isNotNull()).select(
         F.col("day").alias(date_col), "first_run"
     )
-    expanded = rows.join(broadcast_if_small(first), date_col).select(
+    expanded = rows.join(first, date_col).select(
         "*", F.explode(F.sequence(F.col("first_run"), last)).alias("run_no")
     ).drop("first_run")
-    return expanded.join(broadcast_if_small(numbered), "run_no").drop("run_no")
+    return expanded.join(numbered, "run_no").drop("run_no")
 
 
 def rolling_state_counts(log: DataFrame, start, end, window_days: int = 7, min_days: int = 3) -> DataFrame:

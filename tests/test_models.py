@@ -41,3 +41,20 @@ def test_forecast_beats_the_recent_mean_on_held_out_days(spark, data_root):
     recent = sum(r.n_users for r in train[-28:]) / 28
     naive = sum(abs(recent - r.n_users) / r.n_users for r in test) / len(test)
     assert mape < naive and mape < 0.15
+
+
+def test_forecast_starts_after_the_last_day_however_quiet(spark):
+    """A made-up log: four busy weeks, a nearly idle one, and two rows whose
+    day can't be right (after their arrival, and before the log begins)."""
+    import datetime as dt
+
+    start, rows = dt.date(2015, 3, 1), []
+    for i in range(35):
+        day = start + dt.timedelta(days=i)
+        at = dt.datetime(day.year, day.month, day.day, 20)
+        rows += [(int(f"{day:%Y%m%d}"), f"u{k}", "P", None, at) for k in range(40 if i < 28 else 1)]
+    rows += [(20190101, "u1", "P", None, dt.datetime(2015, 3, 9)), (20100101, "u1", "P", None, dt.datetime(2015, 3, 9))]
+    log = spark.createDataFrame(rows, "dt int, user_id string, code string, device string, arrived timestamp")
+    assert models.daily_series(log).count() == 35
+    days = sorted(r.dt for r in models.activity_forecast(log, 3).collect())
+    assert days == [start + dt.timedelta(days=35 + i) for i in range(3)]
