@@ -10,7 +10,7 @@ from lifespark.jobs.params import AS_OF, MIN_DAYS, NEW_DAYS, WINDOW_DAYS, WINDOW
 from lifespark.operators import activity as act
 from lifespark.operators import lifecycle as lc
 from lifespark.operators import registry as reg_ops
-from lifespark.plans.lifecycle import COUNTS, REGISTRY, SNAPSHOT, Run, lifecycle_run as run_lifecycle
+from lifespark.plans.lifecycle import COUNTS, REGISTRY, SCHEMAS, SNAPSHOT, Run, lifecycle_run as run_lifecycle
 from lifespark.plans.lifecycle import run_history as chain
 from lifespark.session import work_path
 from lifespark.sinks.store import RunStore
@@ -172,7 +172,7 @@ def _history(spark: SparkSession, data_dir: str, arrived_by_run: bool = False) -
 
 
 def _history_counts(store: RunStore) -> DataFrame:
-    counts = store.read(COUNTS)
+    counts = store.read(COUNTS, schema=SCHEMAS[COUNTS])
     return counts.select(F.to_date("key").alias("as_of"), "state", "n_users")
 
 
@@ -192,7 +192,7 @@ def run_history_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry left by the last scheduled run of the chain."""
     store = _history(spark, data_dir)
     last = max(store.commits())
-    return store.read(REGISTRY, [last]).select("user_id", "birthdate")
+    return store.read(REGISTRY, [last], SCHEMAS[REGISTRY]).select("user_id", "birthdate")
 
 
 def run_history_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,7 +201,7 @@ def run_history_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     from lifespark.operators.transitions import transitions_by_date
 
     store = _history(spark, data_dir)
-    snaps = store.read(SNAPSHOT).select(F.to_date("key").alias("as_of"), "user_id", "state")
+    snaps = store.read(SNAPSHOT, schema=SCHEMAS[SNAPSHOT]).select(F.to_date("key").alias("as_of"), "user_id", "state")
     counts = transitions_by_date(snaps, tb.run_calendar(spark, data_dir))
     rendered = counts.select("as_of", render_line(counts, TAB, ["n_users", "transition"]).cast("string").alias("value"))
     rendered.write.partitionBy("as_of").text(f"{store.root}/transition_text")

@@ -18,6 +18,9 @@ from lifespark.sinks.store import Commit, RunStore, new_attempt
 from lifespark.sources import feed
 
 ACTIVITY, QUARANTINE = "activity", "quarantine"
+# Accepted rows of a feed and of a log; a load may reject every row.
+FEED_ACTIVITY = "feed_file string, line_no long, user_id string, code string, dt date"
+LOG_ACTIVITY = "user_id string, code string, device string, arrived timestamp, dt date"
 
 
 def ingest_feed(store: RunStore, lines: DataFrame, batch: str = "all") -> Commit:

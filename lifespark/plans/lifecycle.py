@@ -27,12 +27,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifespark.functions.dates import as_date, midnight_utc, to_yyyymmdd
-from lifespark.operators.joins import broadcast_if_small
 from lifespark.operators.lifecycle import label_users, registry_copies, repeat_copies, state_counts, update_registry
 from lifespark.operators.runs import run_days, valid_days
 from lifespark.sinks.store import Commit, RunStore, new_attempt
 
 SNAPSHOT, REGISTRY, COUNTS = "snapshot", "registry", "counts"
+# A run over a quiet window may leave any of them without rows.
+SCHEMAS = {
+    SNAPSHOT: "user_id string, state string, paired boolean",
+    REGISTRY: "user_id string, birthdate date",
+    COUNTS: "state string, n_users long",
+}
 
 
 @dataclass(frozen=True)
@@ -75,7 +80,7 @@ def window_activity_by_run(
         log = log.where((F.col("dt") > lo) & (F.col("dt") < hi))
     days = valid_days(log, "arrived")
     per_day = days.groupBy("user_id", "day").agg(F.min("arrived").alias("first_arrived"))
-    windows = broadcast_if_small(run_days(calendar).select("day", "as_of"))
+    windows = run_days(calendar).select("day", "as_of")
     fanned = per_day.join(windows, "day")
     if arrived_by_run:
         fanned = fanned.where(F.col("first_arrived") < midnight_utc("as_of"))
@@ -135,7 +140,7 @@ def label_batch(activity: DataFrame, registry: DataFrame, runs: list[Run]) -> Da
     params = spark.createDataFrame(
         [(r.as_of, r.min_days, r.new_days) for r in runs], "as_of date, min_days int, new_days int"
     )
-    window = activity.join(broadcast_if_small(params), "as_of")
+    window = activity.join(params, "as_of")
     rows = registry_copies(registry).withColumn("stored", F.lit(True))
     if len(runs) > 1:
         # Users first seen by one run are registered for the later ones; a
@@ -166,12 +171,12 @@ def run_batch(
     """Run consecutive dates in one pass and commit each of them.
 
     Snapshot, counts and per-date registries of all ``runs`` are each
-    written in one job, partitioned by date inside one attempt; the dates
-    are committed together once everything is written. The registry of a
+    written in one job, partitioned by date; the dates are committed together
+    once everything is written. Each date's attempt id ends with the date, so
+    that a date computed from another than its predecessor is never current. The registry of a
     date is the starting registry (filled with the first run's date) plus
     the users added by that run and the runs before it.
     """
-    spark = store.spark
     attempt = new_attempt()
     first = runs[0].as_of
 
@@ -179,13 +184,11 @@ def run_batch(
         # Rebalancing on the date spreads the dates over all tasks and gives
         # each date right-sized files, whatever the input's partitioning.
         tagged = df.withColumn("key", F.col("as_of").cast("string")).drop("as_of").hint("rebalance", "key")
-        tagged.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy("key", "attempt").parquet(
+        tagged.withColumn("attempt", F.concat(F.lit(f"{attempt}-"), "key")).write.mode("append").partitionBy("key", "attempt").parquet(
             f"{store.root}/{table}"
         )
-        back = spark.read.option("basePath", f"{store.root}/{table}").parquet(
-            *[store.path(table, r.key, attempt) for r in runs]
-        )
-        return back.withColumn("as_of", F.to_date(F.col("key").cast("string"))).drop("key", "attempt")
+        back = store.rows(table, [(r.key, f"{attempt}-{r.key}") for r in runs], SCHEMAS[table])
+        return back.withColumn("as_of", F.to_date("key")).drop("key")
 
     snap = write(label_batch(activity, registry, runs), SNAPSHOT)
     write(snap.groupBy("as_of", "state").agg(F.count("user_id").alias("n_users")), COUNTS)
@@ -202,8 +205,8 @@ def run_batch(
     records = []
     previous = based_on
     for r in runs:
-        records.append((r.key, attempt, previous))
-        previous = attempt
+        records.append((r.key, f"{attempt}-{r.key}", previous))
+        previous = records[-1][1]
     return store.commit_many(records)
 
 
@@ -239,7 +242,7 @@ def run_history(
         previous = existing.attempt
     pending = runs[len(done):]
     if pending:
-        start = registry if not done else spark.read.parquet(store.path(REGISTRY, done[-1].key, previous))
+        start = registry if not done else store.rows(REGISTRY, [(done[-1].key, previous)], SCHEMAS[REGISTRY])
         activity = _materialise_activity(store, log, calendar, arrived_by_run, pending)
         done.extend(run_batch(store, activity, start.select("user_id", "birthdate"), pending, previous))
     return done
@@ -254,4 +257,4 @@ def _materialise_activity(
     keys = [r.as_of for r in runs]
     activity = window_activity_by_run(log, calendar, arrived_by_run, runs).where(F.col("as_of").isin(keys))
     activity.hint("rebalance", "as_of").write.partitionBy("as_of").parquet(target)
-    return store.spark.read.parquet(target)
+    return store.spark.read.schema(activity.schema).parquet(target)

@@ -113,14 +113,24 @@ class RunStore:
                 latest[c.key] = c
         return latest
 
-    def read(self, table: str, keys: list[str] | None = None) -> DataFrame:
+    def rows(self, table: str, attempts: list[tuple[str, str]], schema: str) -> DataFrame:
+        """Rows of the given ``(key, attempt)`` pairs with their string ``key``.
+        A key for which nothing was written has no folder and gives no rows."""
+        chosen = [f"{key}/{attempt}" for key, attempt in attempts]
+        found = self.spark.read.schema(f"{schema}, key string, attempt string").parquet(f"{self.root}/{table}")
+        return found.where(F.concat_ws("/", "key", "attempt").isin(chosen)).drop("attempt")
+
+    def read(self, table: str, keys: list[str] | None = None, schema: str | None = None) -> DataFrame:
         """Committed rows of ``table`` for ``keys`` (all committed keys by
         default), with a string ``key`` column naming the key of each row.
-        All attempts are read in one scan."""
+        All attempts are read in one scan. A table that may be empty for a key
+        needs its ``schema`` (DDL)."""
         commits = self.commits()
         chosen = [commits[k] for k in (keys if keys is not None else sorted(commits)) if k in commits]
         if not chosen:
             raise LookupError(f"no committed {table!r} for keys {keys!r} under {self.root}")
+        if schema is not None:
+            return self.rows(table, [(c.key, c.attempt) for c in chosen], schema)
         paths = [self.path(table, c.key, c.attempt) for c in chosen]
         df = self.spark.read.option("basePath", f"{self.root}/{table}").parquet(*paths)
         return df.withColumn("key", F.col("key").cast("string")).drop("attempt")

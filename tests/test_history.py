@@ -228,3 +228,35 @@ def test_chain_matches_brute_force_on_the_odd_tables(spark, scratch, data_root):
     last = dates[-1]
     regs = store.read(plan.REGISTRY, [last.isoformat()]).collect()
     assert Counter((x.user_id, x.birthdate) for x in regs) == want_regs[last]
+
+
+QUIET = {"first": [(20150110, "kai")], "middle": [(20150102, "kai"), (20150114, "kai")], "last": [(20150102, "kai")], "all": []}
+
+
+@pytest.mark.parametrize("days", QUIET.values(), ids=QUIET)
+def test_chain_passes_over_quiet_windows(spark, scratch, days):
+    """Made-up logs with no activity in some runs' 3-day windows."""
+    rows = [(d, u, "P", "a", _arrived(d % 100)) for d, u in days]
+    cal = spark.createDataFrame([(i, d, 3, 1, 5) for i, d in enumerate(RUN_DATES)], CALENDAR_SCHEMA)
+    reg = spark.createDataFrame([], "user_id string, birthdate date")
+    store = RunStore(spark, scratch)
+    plan.run_history(spark, spark.createDataFrame(rows, LOG_SCHEMA), reg, cal, store)
+    want, _, want_regs = brute_chain(rows, [], RUN_DATES, window=3, min_days=1)
+    found = store.read(plan.COUNTS, schema=plan.SCHEMAS[plan.COUNTS]).collect()
+    assert {(r.key, r.state): r.n_users for r in found} == {(d.isoformat(), s): n for d, c in want.items() for s, n in c.items()}
+    left = store.read(plan.REGISTRY, [RUN_DATES[-1].isoformat()], plan.SCHEMAS[plan.REGISTRY]).collect()
+    assert Counter((r.user_id, r.birthdate) for r in left) == want_regs[RUN_DATES[-1]]
+
+
+def test_removing_a_date_reruns_the_later_ones(spark, scratch, inputs):
+    log, reg, cal = inputs
+    store = RunStore(spark, scratch)
+    before = plan.run_history(spark, log, reg, cal, store)
+    fewer = cal.where(F.col("as_of") != F.lit(RUN_DATES[2]))
+    after = plan.run_history(spark, log, reg, fewer, store)
+    assert [c.attempt for c in after[:2]] == [c.attempt for c in before[:2]]
+    kept = [d for d in RUN_DATES if d != RUN_DATES[2]]
+    want = brute_chain(LOG, REGISTRY, kept)[1]
+    for c, d in zip(after, kept):
+        got = store.read(plan.SNAPSHOT, [c.key]).collect()
+        assert Counter((r.user_id, r.state) for r in got) == want[d]
