@@ -53,8 +53,8 @@ def delimiter_code(spec_col) -> Column:
     """Column form of :func:`decode_delimiter`: the byte value, or null when
     the argument is not usable."""
     spec = F.col(spec_col) if isinstance(spec_col, str) else spec_col
-    hex_digits = F.regexp_extract(spec, r"^\\x([0-9A-Fa-f]+)$", 1)
-    dec_digits = F.regexp_extract(spec, r"^\\u([0-9]+)$", 1)
+    hex_digits = F.regexp_extract(spec, r"\A\\x([0-9A-Fa-f]+)\z", 1)
+    dec_digits = F.regexp_extract(spec, r"\A\\u([0-9]+)\z", 1)
     # Leading zeros carry no value; more than 16 significant hex digits
     # cannot be at most 127, so those are left null and rejected.
     hex_significant = F.regexp_replace(hex_digits, "^0+", "")

@@ -34,7 +34,7 @@ def typed_field(raw: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StringType):
         return value
     if isinstance(data_type, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-        return F.when(value.rlike("^[+-]?[0-9]+$"), value.try_cast(data_type))
+        return F.when(value.rlike(r"\A[+-]?[0-9]+\z"), value.try_cast(data_type))
     if isinstance(data_type, (T.DoubleType, T.FloatType)):
         return value.try_cast(data_type)
     if isinstance(data_type, T.BooleanType):

@@ -65,10 +65,9 @@ def _text(col: Column, data_type: T.DataType) -> Column:
         body = F.concat(F.lit("{"), F.array_join(items, ","), F.lit("}"))
     elif isinstance(data_type, T.MapType):
         items = F.transform(
-            F.array_sort(F.map_entries(col)),
-            lambda e: F.concat(
-                _text(e.getField("key"), data_type.keyType), F.lit("#"),
-                _text(e.getField("value"), data_type.valueType),
+            F.array_sort(F.map_keys(col)),
+            lambda k: F.concat(
+                _text(k, data_type.keyType), F.lit("#"), _text(F.try_element_at(col, k), data_type.valueType)
             ),
         )
         body = F.concat(F.lit("["), F.array_join(items, ","), F.lit("]"))
@@ -110,13 +109,12 @@ def render_value(col: Column, data_type: T.DataType) -> Column:
         items = F.transform(col, lambda x: render_value(x, data_type.elementType))
         body = F.concat(_bytes("{"), _join_byte_array(items, comma), _bytes("}"))
     else:
-        entries = F.array_sort(F.map_entries(col))
         items = F.transform(
-            entries,
-            lambda e: F.concat(
-                render_value(e.getField("key"), data_type.keyType),
+            F.array_sort(F.map_keys(col)),
+            lambda k: F.concat(
+                render_value(k, data_type.keyType),
                 _bytes("#"),
-                render_value(e.getField("value"), data_type.valueType),
+                render_value(F.try_element_at(col, k), data_type.valueType),
             ),
         )
         body = F.concat(_bytes("["), _join_byte_array(items, comma), _bytes("]"))

@@ -95,20 +95,18 @@ def test_duplicate_rows_do_not_change_labels(spark, boundary):
     assert once == twice
 
 
-def test_registry_free_labels_and_sample(spark):
-    # The nine-row sample of two users in April 2015.
-    rows = [(20150401, "dfs", "U"), (20150404, "dfs", "P"), (20150408, "dfs", "U"), (20150416, "dfs", "U"),
-            (20150401, "sam", "U"), (20150404, "sam", "P"), (20150412, "sam", "U"), (20150413, "sam", "P"),
-            (20150416, "sam", "U")]
-    log = spark.createDataFrame([(d, u, c, None, None) for d, u, c in rows],
+def test_labels_by_days_and_by_rows_differ(spark):
+    """Run on 10 February with a 7-day window, 4 to 9 February. Made-up users:
+    ``pia`` plays three of those days; ``rolf`` has four rows there on two days and
+    one on the 3rd, just outside."""
+    rows = {20150204: ["pia"], 20150207: ["pia", "rolf", "rolf"], 20150209: ["pia", "rolf", "rolf"], 20150203: ["rolf"]}
+    log = spark.createDataFrame([(d, u, "P", None, None) for d, users in rows.items() for u in users],
                                 "dt int, user_id string, code string, device string, arrived timestamp")
-    assert dict(act.event_counts(log).collect()) == {"dfs": 4, "sam": 5}
-    assert {r.user_id for r in act.frequent_users(log, 3).collect()} == {"dfs", "sam"}
-    by_days = {r.user_id: r.state for r in lc.classify_by_days(log, "2015-04-17", 7, 3).collect()}
-    assert by_days == {"dfs": "D", "sam": "A"}
-    trimmed = log.where(~((log.user_id == "sam") & log.dt.isin(20150401, 20150404)))
-    assert dict(act.event_counts(trimmed).collect()) == {"dfs": 4, "sam": 3}
-    assert dict(act.classify_by_events(trimmed, 3).collect()) == {"dfs": "A", "sam": "D"}
+    by_days = {r.user_id: r.state for r in lc.classify_by_days(log, "2015-02-10", 7, 3).collect()}
+    assert by_days == {"pia": "A", "rolf": "D"}
+    assert dict(act.event_counts(log).collect()) == {"pia": 3, "rolf": 5}
+    assert dict(act.classify_by_events(log, 3).collect()) == {"pia": "D", "rolf": "A"}
+    assert {r.user_id for r in act.frequent_users(log, 3).collect()} == {"rolf"}
 
 
 def test_split_buckets_keep_overlaps(spark):

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lifespark.functions.delimiters import DelimiterError, decode_delimiter, delimiter_code
 from lifespark.sinks.text import export_text, text_lines
@@ -127,3 +128,22 @@ def test_export_then_scan_round_trips(spark, scratch):
     export_text(df, target, ",")
     back = read_delimited_text(spark, target, ACTIVITY_SCHEMA)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_numbers_before_a_line_end_are_not_numbers(spark):
+    """Made-up fields that end in a line break or carriage return."""
+    from lifespark.functions.delimiters import delimiter_code
+    from lifespark.functions.lines import typed_field
+
+    rows = spark.createDataFrame([("20150101",), ("20150101\r",), ("20150101\n",)], "v string")
+    assert [r[0] for r in rows.select(typed_field(F.col("v"), T.IntegerType())).collect()] == [20150101, None, None]
+    specs = spark.createDataFrame([("\\x41",), ("\\x41\n",), ("\\u44\n",)], "v string")
+    assert [r[0] for r in specs.select(delimiter_code("v")).collect()] == [65, None, None]
+
+
+def test_maps_inside_maps(spark):
+    from lifespark.functions.render import render_value
+
+    kind = T.MapType(T.StringType(), T.MapType(T.StringType(), T.IntegerType()))
+    row = spark.createDataFrame([({"b": {"y": 2, "x": 1}, "a": None},)], T.StructType([T.StructField("m", kind)]))
+    assert bytes(row.select(render_value(F.col("m"), kind)).first()[0]) == b"[a#,b#[x#1,y#2]]"

@@ -8,14 +8,13 @@ from lifespark.operators import transitions as tr
 SNAP = "user_id string, state string"
 
 
-def test_new_users_are_the_only_changes(spark):
-    old_users = [f"USER{n}" for n in range(101, 110) if n != 107]
-    new_users = [f"USER{n}" for n in range(100, 110)]
-    old = spark.createDataFrame([(u, "N") for u in old_users], SNAP)
-    new = spark.createDataFrame([(u, "N") for u in new_users], SNAP)
+def test_only_moves_and_arrivals_are_counted(spark):
+    """Made-up users: two keep their state, one goes dormant, two arrive."""
+    old = spark.createDataFrame([("ann", "A"), ("ben", "D"), ("cleo", "A")], SNAP)
+    new = spark.createDataFrame([("ann", "A"), ("ben", "D"), ("cleo", "D"), ("dov", "N"), ("ella", "A")], SNAP)
     changes = {r.user_id: r.transition for r in tr.state_changes(old, new).collect()}
-    assert changes == {"USER100": "-N", "USER107": "-N"}
-    assert [tuple(r) for r in tr.transition_counts(old, new).collect()] == [(2, "-N")]
+    assert changes == {"cleo": "AD", "dov": "-N", "ella": "-A"}
+    assert sorted(tuple(r) for r in tr.transition_counts(old, new).collect()) == [(1, "-A"), (1, "-N"), (1, "AD")]
 
 
 def test_labels_and_departures(spark):
