@@ -79,7 +79,7 @@ def notices(files: DataFrame, templates: DataFrame, key: str, text: str, similar
 
 def folder(path: Column) -> Column:
     """The folder of a path, ``""`` for the top."""
-    return F.when(F.instr(path, "/") > 0, F.regexp_replace(path, "/[^/]*$", "")).otherwise("")
+    return F.when(F.instr(path, "/") > 0, F.regexp_replace(path, "/[^/]*$", "")).when(path.isNotNull(), "")
 
 
 def folder_licenses(folders: DataFrame, licensed: DataFrame) -> DataFrame:
