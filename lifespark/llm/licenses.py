@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lifespark.llm.support import saved
+
 # Name and characteristic wording of common licences.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
@@ -26,13 +28,15 @@ TEMPLATES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 )
+# Words too common to tell licences apart.
+COMMON = ("a an and any are as at be by for from has in is it not of on or our that the this to under use was with without").split()
 LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|copyright)([.-][^/]*)?$"
 SIMILARITY = 0.7
 
 
 def terms(text: Column) -> Column:
-    """Lower-case words and numbers of a text."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"([\p{L}\p{N}]+)"))
+    """Lower-case words and numbers of a text, without common words."""
+    return F.filter(F.regexp_extract_all(F.lower(text), F.lit(r"([\p{L}\p{N}]+)")), lambda x: ~x.isin(COMMON))
 
 
 def weighed_terms(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
@@ -105,7 +109,7 @@ def scan(
     """
     templates = templates or files.sparkSession.createDataFrame(list(TEMPLATES), "license string, text string")
     rows = files.select(F.col(key).alias("_key"), F.col(path).alias("_path"), F.col(text).alias("_text"))
-    found = notices(rows, templates, "_key", "_text", similarity)
+    found = saved(notices(rows, templates, "_key", "_text", similarity), "notices")
     own = rows.select("_key", "_path", folder(F.col("_path")).alias("folder")).join(found, "_key", "left")
     licensed = (
         own.where(F.col("license").isNotNull() & F.col("_path").rlike(LICENSE_FILE))
