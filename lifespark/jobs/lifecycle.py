@@ -3,18 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifespark.functions.dates import format_yyyymmdd
+from lifespark.functions.dates import as_date
 from lifespark.functions.delimiters import TAB
 from lifespark.functions.render import render_line
-from lifespark.jobs.params import AS_OF, MIN_DAYS, NEW_DAYS, WINDOW_DAYS, WINDOW_ROWS, sql_date
+from lifespark.jobs.params import ACTIVE_MINUTES, AS_OF, MIN_DAYS, NEW_DAYS, WINDOW_DAYS, WINDOW_ROWS, sql_date
 from lifespark.operators import activity as act
 from lifespark.operators import lifecycle as lc
 from lifespark.operators import registry as reg_ops
-from lifespark.plans.lifecycle import COUNTS, REGISTRY, SCHEMAS, SNAPSHOT, Run, lifecycle_run as run_lifecycle
+from lifespark.operators.runs import outcomes
+from lifespark.plans.lifecycle import (
+    ARRIVAL_EFFECT,
+    COUNTS,
+    PLAYTIME_SNAPSHOT,
+    REGISTRY,
+    SCHEMAS,
+    SNAPSHOT,
+    TRANSITIONS,
+    Run,
+    registry_text_run,
+    run_by_playtime,
+    run_with_arrivals,
+)
+from lifespark.plans.lifecycle import dated_run as run_date
+from lifespark.plans.lifecycle import lifecycle_run as run_lifecycle
 from lifespark.plans.lifecycle import run_history as chain
 from lifespark.session import work_path
 from lifespark.sinks.store import RunStore
-from lifespark.sinks.text import export_text
 from lifespark.sources import tables as tb
 
 STANDARD_RUN = Run(AS_OF, WINDOW_DAYS, MIN_DAYS, NEW_DAYS)
@@ -76,9 +90,8 @@ FROM r FULL OUTER JOIN s ON r.user_id = s.user_id
 def registry_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the standard date and write its registry as comma-delimited text
     with ``yyyyMMdd`` dates; returns the lines written."""
-    registry = lifecycle_registry_update(spark, data_dir)
-    text = registry.select("user_id", format_yyyymmdd("birthdate").alias("birthdate"))
-    lines = export_text(text, work_path(spark, "registry_text"), ",")
+    store = RunStore(spark, work_path(spark, "registry_text"))
+    lines = registry_text_run(store, tb.play_log(spark, data_dir), tb.registry(spark, data_dir), STANDARD_RUN)
     return lines.select(F.col("line").cast("string").alias("line"))
 
 
@@ -88,6 +101,99 @@ REGISTRY_TEXT_EXPORT_SQL = (
 )
 
 
+def dated_run(
+    spark: SparkSession,
+    data_dir: str,
+    as_of=AS_OF,
+    window_days: int = WINDOW_DAYS,
+    min_days: int = MIN_DAYS,
+    new_days: int = NEW_DAYS,
+    store: str | None = None,
+) -> DataFrame:
+    """Run one date end to end: users per state and per transition since the
+    previous snapshot. Runs that share a ``store`` folder carry on from each
+    other; without one the run gets a fresh folder."""
+    outputs = RunStore(spark, store or work_path(spark, "dated_run"))
+    run = Run(as_date(as_of), int(window_days), int(min_days), int(new_days))
+    commit = run_date(
+        outputs, tb.play_log(spark, data_dir), tb.registry(spark, data_dir), tb.snapshots(spark, data_dir), run
+    )
+
+    def counted(table: str, kind: str, label: str) -> DataFrame:
+        rows = spark.read.parquet(outputs.path(table, run.key, commit.attempt))
+        return rows.select(F.lit(kind).alias("kind"), F.col(label).alias("label"), "n_users")
+
+    return counted(COUNTS, "state", "state").unionByName(counted(TRANSITIONS, "transition", "transition"))
+
+
+DATED_RUN_SQL = f"""
+WITH n AS (SELECT user_id, state FROM ({LIFECYCLE_ROWS_SQL})),
+o AS (SELECT user_id, state FROM state_snapshots
+      WHERE as_of = (SELECT max(as_of) FROM state_snapshots
+                     WHERE {sql_date('as_of')} < DATE '2015-01-12'))
+SELECT 'state' AS kind, state AS label, count(user_id) AS n_users FROM n GROUP BY state
+UNION ALL
+SELECT 'transition', label, count(label)
+FROM (SELECT coalesce(o.state, '-') || n.state AS label FROM o FULL OUTER JOIN n ON o.user_id = n.user_id
+      WHERE o.state IS NULL OR (n.state IS NOT NULL AND o.state <> n.state))
+GROUP BY label
+"""
+
+
+def lifecycle_run_with_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard run over rows that had arrived by its date, beside the
+    states that the complete log gives."""
+    store = RunStore(spark, work_path(spark, "lifecycle_run_with_arrivals"))
+    commit = run_with_arrivals(store, tb.play_log(spark, data_dir), tb.registry(spark, data_dir), STANDARD_RUN)
+    rows = spark.read.parquet(store.path(ARRIVAL_EFFECT, commit.key, commit.attempt))
+    return rows.select("user_id", "state", "full_state", "missed_rows")
+
+
+LIFECYCLE_RUN_WITH_ARRIVALS_SQL = f"""
+WITH per AS (
+  SELECT user_id, count(DISTINCT d) AS days,
+         count(DISTINCT d) FILTER (WHERE epoch_us(arrived) < epoch_us(TIMESTAMP '2015-01-12')) AS timely,
+         count(*) FILTER (WHERE epoch_us(arrived) >= epoch_us(TIMESTAMP '2015-01-12')) AS missed_rows
+  FROM {WINDOW_ROWS} GROUP BY user_id),
+reg AS (SELECT user_id, {sql_date('birthdate')} AS b FROM birthdates),
+j AS (SELECT per.*, reg.b IS NULL OR DATE '2015-01-12' - reg.b < 5 AS is_new
+      FROM per LEFT JOIN reg ON per.user_id = reg.user_id)
+SELECT user_id,
+       CASE WHEN timely = 0 THEN NULL WHEN is_new THEN 'N' WHEN timely >= 3 THEN 'A' ELSE 'D' END AS state,
+       CASE WHEN is_new THEN 'N' WHEN days >= 3 THEN 'A' ELSE 'D' END AS full_state,
+       missed_rows
+FROM j
+"""
+
+
+def lifecycle_run_by_playtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label users by time played: a day counts as active from ten minutes."""
+    store = RunStore(spark, work_path(spark, "lifecycle_run_by_playtime"))
+    sessions = tb.read_table(spark, data_dir, tb.PLAY_SESSIONS).select("user_id", "started", "ended")
+    commit = run_by_playtime(store, sessions, tb.registry(spark, data_dir), STANDARD_RUN, ACTIVE_MINUTES)
+    return spark.read.parquet(store.path(PLAYTIME_SNAPSHOT, commit.key, commit.attempt))
+
+
+# DuckDB: every minute-precise session is laid out minute by minute, so that
+# covered time is a count of distinct minutes.
+LIFECYCLE_RUN_BY_PLAYTIME_SQL = f"""
+WITH s AS (
+  SELECT user_id, greatest(epoch_us(started) // 60000000, epoch_us(TIMESTAMP '2015-01-06') // 60000000) AS lo,
+         least(epoch_us(ended) // 60000000, epoch_us(TIMESTAMP '2015-01-12') // 60000000) AS hi
+  FROM play_sessions WHERE ended > started),
+m AS (SELECT DISTINCT user_id, unnest(range(lo, hi)) AS minute FROM s WHERE lo < hi),
+days AS (SELECT user_id, minute // 1440 AS day, count(*) AS n FROM m GROUP BY ALL),
+per AS (SELECT user_id, count(*) FILTER (WHERE n >= 10) AS active_days, CAST(sum(n) AS DOUBLE) AS minutes
+        FROM days GROUP BY user_id),
+reg AS (SELECT user_id, {sql_date('birthdate')} AS b FROM birthdates)
+SELECT per.user_id,
+       CASE WHEN reg.b IS NULL OR DATE '2015-01-12' - reg.b < 5 THEN 'N'
+            WHEN per.active_days >= 3 THEN 'A' ELSE 'D' END AS state,
+       per.active_days, per.minutes
+FROM per LEFT JOIN reg ON per.user_id = reg.user_id
+"""
+
+
 def activity_with_birthdate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window users paired with their registry rows, age and new flag."""
     users = act.window_days_per_user(tb.play_log(spark, data_dir), AS_OF, WINDOW_DAYS)
@@ -206,3 +312,11 @@ def run_history_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     rendered = counts.select("as_of", render_line(counts, TAB, ["n_users", "transition"]).cast("string").alias("value"))
     rendered.write.partitionBy("as_of").text(f"{store.root}/transition_text")
     return counts
+
+
+def state_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every scheduled run and state, the users who played again before
+    the next run."""
+    store = _history(spark, data_dir)
+    snaps = store.read(SNAPSHOT, schema=SCHEMAS[SNAPSHOT]).select(F.to_date("key").alias("as_of"), "user_id", "state")
+    return outcomes(snaps, tb.play_log(spark, data_dir), tb.run_calendar(spark, data_dir))

@@ -9,6 +9,8 @@ AS_OF = _dt.date(2015, 1, 12)
 WINDOW_DAYS = 7
 MIN_DAYS = 3
 NEW_DAYS = 5
+# Minutes played from which a day counts as active when time decides.
+ACTIVE_MINUTES = 10
 # Row-count threshold of the all-time labelling and of the frequent users.
 EVENT_THRESHOLD = 3
 # Size of the top-users report.

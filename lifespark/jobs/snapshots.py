@@ -47,8 +47,10 @@ STATE_CHANGES_SQL = (
 def transition_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users per transition between the standard snapshots, count first;
     also written as tab-delimited text."""
-    counts = tr.transition_counts(*_pair(spark, data_dir))
-    export_text(counts, work_path(spark, "transition_report"), "\\t")
+    path = work_path(spark, "transition_report")
+    tr.transition_counts(*_pair(spark, data_dir)).write.parquet(f"{path}/counts")
+    counts = spark.read.parquet(f"{path}/counts")
+    export_text(counts, f"{path}/text", "\\t")
     return counts
 
 
@@ -205,6 +207,27 @@ GROUP BY as_of, user_id HAVING count(DISTINCT state) = 1
 """
 
 
+def state_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive as one table of unbroken state periods per user, written
+    and read back."""
+    snaps = tb.snapshots(spark, data_dir)
+    clean, _ = snap_ops.validate(snaps)
+    path = work_path(spark, "state_history")
+    snap_ops.periods(clean, snaps).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+STATE_HISTORY_TABLE_SQL = f"""
+WITH dates AS (SELECT d, row_number() OVER (ORDER BY d) AS i
+               FROM (SELECT DISTINCT {AS_OF_SQL} AS d FROM state_snapshots) WHERE d IS NOT NULL),
+held AS (SELECT user_id, state, d, i, i - row_number() OVER (PARTITION BY user_id, state ORDER BY i) AS island
+         FROM ({SNAPSHOT_VALIDATION_SQL}) v JOIN dates ON v.as_of = dates.d),
+runs AS (SELECT user_id, state, min(d) AS valid_from, max(i) AS last, count(*) AS n_dates
+         FROM held GROUP BY user_id, state, island)
+SELECT user_id, state, valid_from, dates.d AS valid_to, n_dates FROM runs LEFT JOIN dates ON dates.i = runs.last + 1
+"""
+
+
 def snapshot_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users whose archived standard-date states differ from the states
     recomputed from the log and the registry."""

@@ -19,8 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lifespark.functions.dates import age_days, as_date, is_new
-from lifespark.operators.activity import window_days_per_user
+from lifespark.functions.dates import age_days, as_date, is_new, midnight_utc
+from lifespark.operators.activity import filter_trailing_window, window_days_per_user
 
 
 def registry_copies(registry: DataFrame) -> DataFrame:
@@ -42,8 +42,8 @@ def with_birthdate(window_users: DataFrame, registry: DataFrame, as_of, new_days
     unpaired) and add ``birthdate``, ``age_days``, ``is_new`` and
     ``paired``.
 
-    ``window_users`` is ``(user_id, active_days)``; ``registry`` is
-    ``(user_id, birthdate DATE)``. Null user ids never match. Identical
+    ``window_users`` is ``(user_id, active_days)``, and any further columns
+    are kept; ``registry`` is ``(user_id, birthdate DATE)``. Null user ids never match. Identical
     registry rows cross the join once, with their count, and are repeated
     after it.
     """
@@ -58,14 +58,15 @@ def with_birthdate(window_users: DataFrame, registry: DataFrame, as_of, new_days
         age_days("birthdate", as_of).alias("age_days"),
         is_new("birthdate", as_of, new_days).alias("is_new"),
         F.coalesce(F.col("paired"), F.lit(False)).alias("paired"),
+        *[c for c in window_users.columns if c not in ("user_id", "active_days")],
     )
 
 
-def state_of(min_days: int) -> F.Column:
-    """State label from ``is_new`` and ``active_days``: N, else A or D."""
+def state_of(min_days: int, days: str = "active_days") -> F.Column:
+    """State label from ``is_new`` and the day count ``days``: N, else A or D."""
     return (
         F.when(F.col("is_new"), F.lit("N"))
-        .when(F.col("active_days") >= F.lit(int(min_days)), F.lit("A"))
+        .when(F.col(days) >= F.lit(int(min_days)), F.lit("A"))
         .otherwise(F.lit("D"))
     )
 
@@ -93,6 +94,45 @@ def classify(
     return label_users(users, registry, as_of, min_days, new_days).select("user_id", "state")
 
 
+def _timely(as_of) -> F.Column:
+    """True for rows that had arrived before the run date at 00:00 UTC."""
+    return F.coalesce(F.col("arrived") < midnight_utc(F.lit(as_date(as_of))), F.lit(False))
+
+
+def arrival_effect(
+    log: DataFrame, registry: DataFrame, as_of, window_days: int = 7, min_days: int = 3, new_days: int = 5
+) -> DataFrame:
+    """What late rows change: ``(user_id, state, full_state, missed_rows,
+    paired)``, one row per snapshot row of the complete log.
+
+    ``full_state`` uses all rows of the window, ``state`` only those that had
+    arrived before the run date (null when a user had none), and
+    ``missed_rows`` counts the user's rows that came later. Both runs come
+    from one aggregation and one join with the registry.
+    """
+    window = filter_trailing_window(log.select("dt", "user_id", "arrived"), as_of, window_days)
+    per_day = window.groupBy("user_id", "dt").agg(
+        F.max(_timely(as_of).cast("int")).alias("timely"), F.count(F.when(~_timely(as_of), 1)).alias("missed")
+    )
+    users = per_day.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("active_days"),
+        F.sum("timely").alias("timely_days"),
+        F.sum("missed").alias("missed_rows"),
+    )
+    return with_birthdate(users, registry, as_of, new_days).select(
+        "user_id",
+        F.when(F.col("timely_days") > 0, state_of(min_days, "timely_days")).alias("state"),
+        state_of(min_days).alias("full_state"),
+        "missed_rows",
+        "paired",
+    )
+
+
+def late_window_rows(log: DataFrame, as_of, window_days: int) -> DataFrame:
+    """Log rows of the window that reached the log on or after the run date."""
+    return filter_trailing_window(log, as_of, window_days).where(~_timely(as_of))
+
+
 def classify_by_days(log: DataFrame, as_of, window_days: int = 7, min_days: int = 3) -> DataFrame:
     """Registry-free labelling: ``A`` with at least ``min_days`` distinct
     window days, else ``D``; returns ``(user_id, state, active_days)``."""

@@ -73,6 +73,24 @@ def active_users_by_run(log: DataFrame, calendar: DataFrame) -> DataFrame:
     return days.join(runs, "day").select("as_of", "user_id").distinct()
 
 
+def outcomes(snaps: DataFrame, log: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per run date and state, the distinct non-null users holding it and how
+    many of them were active again from that date to the day before the next
+    run: ``(as_of, state, n_users, n_returned)``. The last run has no next
+    one and gives no rows."""
+    dates = calendar.select("as_of").where(F.col("as_of").isNotNull()).distinct()
+    spans = dates.select("as_of", F.lead("as_of").over(Window.orderBy("as_of")).alias("next")).where("next IS NOT NULL")
+    days = spans.select("as_of", F.explode(F.sequence("as_of", F.date_sub("next", 1))).alias("day"))
+    back = valid_days(log).join(days, "day").select("as_of", "user_id").distinct().withColumn("back", F.lit(1))
+    held = snaps.where(F.col("user_id").isNotNull()).select("as_of", "user_id", "state").distinct()
+    return (
+        held.join(spans.select("as_of"), "as_of")
+        .join(back, ["as_of", "user_id"], "left")
+        .groupBy("as_of", "state")
+        .agg(F.count(F.lit(1)).alias("n_users"), F.count("back").alias("n_returned"))
+    )
+
+
 def cohort_activity(registry: DataFrame, log: DataFrame, calendar: DataFrame) -> DataFrame:
     """For every cohort (users sharing a valid birthdate ``b``) and run date
     ``r >= b``: the cohort size and how many members were active in the

@@ -91,21 +91,44 @@ def tenure(snaps: DataFrame) -> DataFrame:
     return runs.where(F.col("end_idx") == last).select("user_id", "state", "runs")
 
 
+def periods(clean: DataFrame, dates: DataFrame) -> DataFrame:
+    """Unbroken state periods ``(user_id, state, valid_from, valid_to,
+    n_dates)`` from snapshots with one state per date and user.
+
+    ``dates`` holds every snapshot date in a column ``as_of``, also those on
+    which no user of ``clean`` appears. A period ends at the next snapshot
+    date after its last one, null when there is none; a date without the user
+    ends it too. The snapshot of a date ``d`` is the rows with ``valid_from
+    <= d`` and ``valid_to`` null or after ``d``.
+    """
+    idx = date_index(dates.where(F.col("as_of").isNotNull()))
+    order = Window.partitionBy("user_id", "state").orderBy("idx")
+    islands = clean.join(idx, "as_of").withColumn("island", F.col("idx") - F.row_number().over(order))
+    runs = islands.groupBy("user_id", "state", "island").agg(
+        F.min("as_of").alias("valid_from"), F.max("idx").alias("last"), F.count(F.lit(1)).alias("n_dates")
+    )
+    ends = idx.select(F.col("as_of").alias("valid_to"), (F.col("idx") - 1).alias("last"))
+    return runs.join(ends, "last", "left").select("user_id", "state", "valid_from", "valid_to", "n_dates")
+
+
 def summary(snaps: DataFrame) -> DataFrame:
     """Per non-null user: first and last snapshot date, number of dates and
-    number of dates holding each well-formed state."""
-    rows = snaps.where(F.col("user_id").isNotNull())
+    number of dates holding each well-formed state. Each (user, date) is first
+    reduced to one row of flags, so nothing is counted distinct."""
+    def holds(state: str):
+        return F.max(F.coalesce(F.col("state") == state, F.lit(False)).cast("long"))
 
-    def dates_in(state: str):
-        return F.count_distinct(F.when(F.col("state") == state, F.col("as_of")))
-
-    return rows.groupBy("user_id").agg(
+    dates = snaps.where(F.col("user_id").isNotNull()).groupBy("user_id", "as_of").agg(
+        holds("N").alias("new"), holds("A").alias("active"), holds("D").alias("dormant")
+    )
+    dated = F.col("as_of").isNotNull()
+    return dates.groupBy("user_id").agg(
         F.min("as_of").alias("first_seen"),
         F.max("as_of").alias("last_seen"),
-        F.count_distinct("as_of").alias("n_dates"),
-        dates_in("N").alias("n_new"),
-        dates_in("A").alias("n_active"),
-        dates_in("D").alias("n_dormant"),
+        F.count("as_of").alias("n_dates"),
+        F.sum(F.when(dated, F.col("new")).otherwise(0)).alias("n_new"),
+        F.sum(F.when(dated, F.col("active")).otherwise(0)).alias("n_active"),
+        F.sum(F.when(dated, F.col("dormant")).otherwise(0)).alias("n_dormant"),
     )
 
 

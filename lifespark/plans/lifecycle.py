@@ -26,12 +26,29 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifespark.functions.dates import as_date, midnight_utc, to_yyyymmdd
-from lifespark.operators.lifecycle import label_users, registry_copies, repeat_copies, state_counts, update_registry
+from lifespark.functions.dates import as_date, format_yyyymmdd, midnight_utc, to_yyyymmdd
+from lifespark.operators.activity import window_days_per_user
+from lifespark.operators.lifecycle import (
+    arrival_effect,
+    label_users,
+    late_window_rows,
+    registry_copies,
+    repeat_copies,
+    state_counts,
+    state_of,
+    update_registry,
+    with_birthdate,
+)
+from lifespark.operators.playtime import minutes_per_user
 from lifespark.operators.runs import run_days, valid_days
+from lifespark.operators.snapshots import latest_prior
+from lifespark.operators.transitions import transition_counts
 from lifespark.sinks.store import Commit, RunStore, new_attempt
+from lifespark.sinks.text import export_text
 
 SNAPSHOT, REGISTRY, COUNTS = "snapshot", "registry", "counts"
+REGISTRY_TEXT, TRANSITIONS, TRANSITION_TEXT = "registry_text", "transitions", "transition_text"
+ARRIVAL_EFFECT, MISSED_ROWS, PLAYTIME_SNAPSHOT = "arrival_effect", "missed_rows", "playtime_snapshot"
 # A run over a quiet window may leave any of them without rows.
 SCHEMAS = {
     SNAPSHOT: "user_id string, state string, paired boolean",
@@ -87,38 +104,111 @@ def window_activity_by_run(
     return fanned.groupBy("as_of", "user_id").agg(F.count(F.lit(1)).alias("active_days"))
 
 
-def run_once(
-    store: RunStore,
-    window_users: DataFrame,
-    registry: DataFrame,
-    run: Run,
-    based_on: str | None = None,
-    per_pair: bool = True,
-) -> Commit:
-    """Label, write snapshot, registry and counts for ``run``, then commit.
+def write_run(
+    store: RunStore, window_users: DataFrame, registry: DataFrame, run: Run, attempt: str, per_pair: bool = True
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Label ``run`` and write its snapshot, registry and counts as one
+    attempt; returns the three as stored. They stay invisible to readers
+    until the attempt is committed.
 
     ``window_users`` is ``(user_id, active_days)`` for the run's window and
     ``registry`` is ``(user_id, birthdate DATE)``. The snapshot is written
     first and read back, so the registry and the counts are computed from
     the stored snapshot without repeating the window aggregation.
     """
-    spark = store.spark
-    attempt = new_attempt()
-    labelled = label_users(window_users, registry, run.as_of, run.min_days, run.new_days)
-    snap = spark.read.parquet(store.write(labelled, SNAPSHOT, run.key, attempt))
-    store.write(update_registry(registry, snap, run.as_of, per_pair), REGISTRY, run.key, attempt)
-    store.write(state_counts(snap.select("user_id", "state")), COUNTS, run.key, attempt)
-    return store.commit(run.key, attempt, based_on)
+
+    def stored(df: DataFrame, table: str) -> DataFrame:
+        return store.spark.read.parquet(store.write(df, table, run.key, attempt))
+
+    snap = stored(label_users(window_users, registry, run.as_of, run.min_days, run.new_days), SNAPSHOT)
+    updated = stored(update_registry(registry, snap, run.as_of, per_pair), REGISTRY)
+    return snap, updated, stored(state_counts(snap), COUNTS)
+
+
+def write_registry_text(store: RunStore, registry: DataFrame, run: Run, attempt: str) -> DataFrame:
+    """Write the registry as ``user,yyyymmdd`` lines within the attempt;
+    returns the lines."""
+    text = registry.select("user_id", format_yyyymmdd("birthdate").alias("birthdate"))
+    return export_text(text, store.path(REGISTRY_TEXT, run.key, attempt), ",")
 
 
 def lifecycle_run(
     store: RunStore, log: DataFrame, registry: DataFrame, run: Run, based_on: str | None = None
 ) -> Commit:
     """One dated run straight from the play log."""
-    from lifespark.operators.activity import window_days_per_user
+    users = window_days_per_user(log, run.as_of, run.window_days)
+    attempt = new_attempt()
+    write_run(store, users, registry, run, attempt)
+    return store.commit(run.key, attempt, based_on)
 
+
+def registry_text_run(store: RunStore, log: DataFrame, registry: DataFrame, run: Run) -> DataFrame:
+    """One dated run that also leaves its registry as text; returns the
+    lines. The text becomes current with the run, so a run that fails leaves
+    the text of the run before it current (``store.current_path``)."""
+    users = window_days_per_user(log, run.as_of, run.window_days)
+    attempt = new_attempt()
+    _, updated, _ = write_run(store, users, registry, run, attempt)
+    lines = write_registry_text(store, updated, run, attempt)
+    store.commit(run.key, attempt)
+    return lines
+
+
+def dated_run(store: RunStore, log: DataFrame, registry: DataFrame, snapshots: DataFrame, run: Run) -> Commit:
+    """One date end to end: snapshot, registry (also as text), state counts,
+    and transition counts since the previous snapshot (also as text).
+
+    The previous snapshot is the latest one dated before the run, among
+    the store's own runs and the archived ``(as_of, user_id, state)`` rows of
+    ``snapshots``; where both hold a date, the store's counts. The registry is
+    that of the store's latest earlier run, or ``registry`` when it has none.
+    Every registry row is kept once, so daily runs never multiply it. All
+    outputs become current together.
+    """
+    attempt = new_attempt()
+    last = max((c for c in store.commits().values() if c.key < run.key), key=lambda c: c.key, default=None)
+    if last is not None:
+        registry = store.rows(REGISTRY, [(last.key, last.attempt)], SCHEMAS[REGISTRY]).drop("key")
+        own = store.rows(SNAPSHOT, [(last.key, last.attempt)], SCHEMAS[SNAPSHOT])
+        own = own.select(F.to_date("key").alias("as_of"), "user_id", "state")
+        snapshots = snapshots.where(F.col("as_of") > F.lit(as_date(last.key))).unionByName(own)
+    previous = latest_prior(snapshots, run.as_of)
     users = window_days_per_user(log, run.as_of, run.window_days)
-    return run_once(store, users, registry, run, based_on)
+    snap, updated, _ = write_run(store, users, registry, run, attempt, per_pair=False)
+    write_registry_text(store, updated, run, attempt)
+    moves = transition_counts(previous.select("user_id", "state"), snap.select("user_id", "state"))
+    stored = store.spark.read.parquet(store.write(moves, TRANSITIONS, run.key, attempt))
+    export_text(stored, store.path(TRANSITION_TEXT, run.key, attempt), "\\t", ["n_users", "transition"])
+    return store.commit(run.key, attempt, last.attempt if last else None)
+
+
+def run_with_arrivals(store: RunStore, log: DataFrame, registry: DataFrame, run: Run) -> Commit:
+    """The run as it would have gone on its date, from the rows that had
+    arrived by then, beside what the complete log gives.
+
+    Writes the timely run's snapshot, registry and counts, the comparison of
+    both runs (see :func:`~lifespark.operators.lifecycle.arrival_effect`) and
+    the log rows that came too late.
+    """
+    attempt = new_attempt()
+    effect = arrival_effect(log, registry, run.as_of, run.window_days, run.min_days, run.new_days)
+    rows = store.spark.read.parquet(store.write(effect, ARRIVAL_EFFECT, run.key, attempt))
+    snap = rows.where(F.col("state").isNotNull()).select("user_id", "state", "paired")
+    store.write(snap, SNAPSHOT, run.key, attempt)
+    store.write(update_registry(registry, snap, run.as_of), REGISTRY, run.key, attempt)
+    store.write(state_counts(snap), COUNTS, run.key, attempt)
+    store.write(late_window_rows(log, run.as_of, run.window_days), MISSED_ROWS, run.key, attempt)
+    return store.commit(run.key, attempt)
+
+
+def run_by_playtime(store: RunStore, sessions: DataFrame, registry: DataFrame, run: Run, min_minutes: int) -> Commit:
+    """Label users by time played and write the snapshot under its date."""
+    users = minutes_per_user(sessions, run.as_of, run.window_days, min_minutes)
+    rows = with_birthdate(users, registry, run.as_of, run.new_days)
+    attempt = new_attempt()
+    snap = rows.select("user_id", state_of(run.min_days).alias("state"), "active_days", "minutes")
+    store.write(snap, PLAYTIME_SNAPSHOT, run.key, attempt)
+    return store.commit(run.key, attempt)
 
 
 def label_batch(activity: DataFrame, registry: DataFrame, runs: list[Run]) -> DataFrame:

@@ -113,6 +113,13 @@ class RunStore:
                 latest[c.key] = c
         return latest
 
+    def current_path(self, table: str, key: str | None = None) -> str:
+        """Folder of ``table`` in the current attempt of ``key``, by default
+        the greatest committed key: where to find outputs kept as text."""
+        commits = self.commits()
+        found = commits[key if key is not None else max(commits)]
+        return self.path(table, found.key, found.attempt)
+
     def rows(self, table: str, attempts: list[tuple[str, str]], schema: str) -> DataFrame:
         """Rows of the given ``(key, attempt)`` pairs with their string ``key``.
         A key for which nothing was written has no folder and gives no rows."""

@@ -18,6 +18,7 @@ PLAY_LOG = "play_log"
 FEED_LINES = "feed_lines"
 BIRTHDATES = "birthdates"
 STATE_SNAPSHOTS = "state_snapshots"
+PLAY_SESSIONS = "play_sessions"
 PLAYER_PROFILES = "player_profiles"
 RUN_CALENDAR = "run_calendar"
 DELIMITER_SPECS = "delimiter_specs"
