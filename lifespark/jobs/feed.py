@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lifespark.jobs.params import sql_date
-from lifespark.plans.ingest import ACTIVITY, FEED_ACTIVITY, LOG_ACTIVITY, clean_log, ingest_feed
+from lifespark.plans.ingest import ACTIVITY, LOG_ACTIVITY, clean_log, feed_rows, ingest_feed
 from lifespark.session import work_path
 from lifespark.sinks.store import RunStore
 from lifespark.sources import feed
@@ -77,8 +77,7 @@ def ingest_activity_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest all feed lines; returns the stored activity rows."""
     store = RunStore(spark, work_path(spark, "ingest"))
     ingest_feed(store, _lines(spark, data_dir))
-    rows = store.read(ACTIVITY, schema=FEED_ACTIVITY).drop("key")
-    return rows.select("dt", "user_id", "code", "feed_file", "line_no")
+    return feed_rows(store).select("dt", "user_id", "code", "feed_file", "line_no")
 
 
 INGEST_ACTIVITY_FEED_SQL = f"""

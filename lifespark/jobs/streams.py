@@ -12,6 +12,7 @@ from lifespark.jobs.activity import EVENT_COUNTS_SQL
 from lifespark.jobs.feed import INGEST_ACTIVITY_FEED_SQL
 from lifespark.jobs.params import DT
 from lifespark.jobs.snapshots import TRANSITION_MATRIX_ALL_RUNS_SQL
+from lifespark.plans.ingest import FEED_ACTIVITY
 from lifespark.session import work_path
 from lifespark.sinks.store import RunStore
 from lifespark.sources import tables as tb
@@ -31,7 +32,7 @@ def stream_ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store(spark, "stream_ingest_feed")
     lines = stream_table(spark, tb.table_path(data_dir, tb.FEED_LINES))
     sj.ingest_feed_stream(lines, store).awaitTermination()
-    return store.read(sj.ACCEPTED).select("dt", "user_id", "code", "feed_file", "line_no")
+    return store.read(sj.ACCEPTED, schema=FEED_ACTIVITY).select("dt", "user_id", "code", "feed_file", "line_no")
 
 
 # The streamed results end equal to their batch counterparts.
@@ -82,5 +83,3 @@ def stream_snapshot_transitions(spark: SparkSession, data_dir: str) -> DataFrame
     snaps = stream_table(spark, tb.table_path(data_dir, tb.STATE_SNAPSHOTS))
     sj.snapshot_transitions_stream(snaps, store).awaitTermination()
     return sj.snapshot_transitions(store)
-
-

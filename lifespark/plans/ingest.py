@@ -1,10 +1,10 @@
 """Feed ingestion and log cleaning: validated tables plus quarantines.
 
 Both jobs write their accepted rows partitioned by day and their rejects
-with a reason into one attempt of a :class:`~lifespark.sinks.store.RunStore`
-and commit it under a batch key. Rerunning a batch commits a new attempt
-that replaces the old one for every reader, so rows are never duplicated,
-and nothing is deleted.
+with a reason into one attempt of a :class:`~lifespark.sinks.store.RunStore`.
+Nothing is deleted or loaded twice: a cleaned log replaces the batch of the
+same name, and a feed file replaces what an earlier load held of that file,
+whatever other files were loaded with it.
 """
 
 from __future__ import annotations
@@ -17,21 +17,31 @@ from lifespark.functions.validation import activity_reject_reason
 from lifespark.sinks.store import Commit, RunStore, new_attempt
 from lifespark.sources import feed
 
-ACTIVITY, QUARANTINE = "activity", "quarantine"
+ACTIVITY, QUARANTINE, FILES = "activity", "quarantine", "files"
 # Accepted rows of a feed and of a log; a load may reject every row.
 FEED_ACTIVITY = "feed_file string, line_no long, user_id string, code string, dt date"
+FEED_QUARANTINE = "feed_file string, line_no long, line string, reason string"
 LOG_ACTIVITY = "user_id string, code string, device string, arrived timestamp, dt date"
 
 
-def ingest_feed(store: RunStore, lines: DataFrame, batch: str = "all") -> Commit:
-    """Parse and validate ``(feed_file, line_no, line)`` rows; write the
-    accepted activity partitioned by ``dt`` and the quarantine, then commit
-    them as ``batch``."""
-    attempt = new_attempt()
+def ingest_feed(store: RunStore, lines: DataFrame) -> Commit:
+    """Parse and validate ``(feed_file, line_no, line)`` rows of whole files
+    and commit them as one load: accepted activity partitioned by ``dt``,
+    quarantine, and the names of the files loaded."""
+    load = new_attempt()
     checked = feed.check_lines(lines)
-    store.write(feed.accepted(checked), ACTIVITY, batch, attempt, partition_by=["dt"])
-    store.write(feed.quarantine(checked), QUARANTINE, batch, attempt)
-    return store.commit(batch, attempt)
+    store.write(feed.accepted(checked), ACTIVITY, load, load, partition_by=["dt"])
+    store.write(feed.quarantine(checked), QUARANTINE, load, load)
+    store.write(lines.select("feed_file").distinct(), FILES, load, load)
+    return store.commit(load, load)
+
+
+def feed_rows(store: RunStore, table: str = ACTIVITY) -> DataFrame:
+    """Current accepted (or, with ``QUARANTINE``, rejected) lines of all loads:
+    those that the latest load of each file gave."""
+    latest = store.read(FILES, schema="feed_file string").groupBy("feed_file").agg(F.max("key").alias("key"))
+    rows = store.read(table, schema=FEED_ACTIVITY if table == ACTIVITY else FEED_QUARANTINE)
+    return rows.join(latest, ["feed_file", "key"], "left_semi").drop("key")
 
 
 def clean_log(store: RunStore, log: DataFrame, batch: str = "all") -> Commit:

@@ -2,8 +2,8 @@
 
 Jobs that write intermediate tables (run stores, ingestion outputs) put them
 under the folder the cluster names in ``spark.checkpoint.dir``, which must be
-shared storage visible to every executor. The library reads that setting
-and never picks a machine-local folder by itself.
+shared storage visible to every executor. Only a local session without that
+setting gets a temporary folder.
 """
 
 from __future__ import annotations
@@ -15,12 +15,15 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins and
 # partition counts at run time and splits skewed join partitions; timestamps
-# are compared in UTC.
+# are compared in UTC; streaming counts per user are kept on disk, not on the heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 

@@ -15,6 +15,7 @@ from lifespark.streaming.common import batch_key, run_batches
 ACCEPTED, QUARANTINE = "activity", "quarantine"
 UPDATES = "count_updates"
 USER_DAYS, LATE, FRONTIER, CLOSED_DAYS = "user_days", "late_rows", "frontier", "closed_days"
+USER_DAYS_SCHEMA = "user_id string, day date"
 TRANSITIONS, LAST_SNAPSHOT = "transitions", "last_snapshot"
 
 
@@ -23,12 +24,11 @@ def ingest_feed_stream(lines: DataFrame, store: RunStore, available_now: bool =
     accepted activity (partitioned by ``dt``) and its quarantined lines."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        checked = feed.check_lines(batch).persist()
+        checked = feed.check_lines(batch)
         key, attempt = batch_key(batch_id), new_attempt()
         store.write(feed.accepted(checked), ACCEPTED, key, attempt, partition_by=["dt"])
         store.write(feed.quarantine(checked), QUARANTINE, key, attempt)
         store.commit(key, attempt)
-        checked.unpersist()
 
     return run_batches(lines, process, f"{store.root}/_checkpoint", available_now)
 
@@ -61,40 +61,41 @@ def daily_users_stream(log: DataFrame, store: RunStore, lateness_days: int = 2,
     """Split each batch into rows on time for their day's count and rows
     that arrived after the day closed, and publish days as they close.
 
-    On-time rows are stored as distinct (day, user) pairs; late rows go to
-    the side output unchanged. The arrival frontier (latest arrival seen so
-    far) is kept per batch; every day whose closing time the frontier passes
-    in this batch gets its final distinct-user count written to the closed
-    days table, exactly once. The frontier follows the rows with a valid
-    day.
+    On-time rows are stored as distinct (day, user) pairs, partitioned by
+    day; late rows go to the side output unchanged. The arrival frontier
+    (latest arrival seen so far) is kept per batch. A day gets its
+    distinct-user count when the frontier passes its closing time, and again
+    when a file read out of order brings more rows that had arrived on time;
+    only the days concerned are read. The frontier follows the rows with a
+    valid day.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("day", parse_yyyymmdd("dt")).where(F.col("day").isNotNull())
-        on_time = F.col("arrived") < close_time("day", lateness_days)
-        rows = rows.persist()
+        closes = close_time("day", lateness_days)
+        on_time = F.col("arrived") < closes
         key, attempt = batch_key(batch_id), new_attempt()
-        written = store.write(rows.where(on_time).select("day", "user_id").distinct(), USER_DAYS, key, attempt)
-        pairs = store.spark.read.parquet(written)
+        pairs = rows.where(on_time).select("day", "user_id").distinct()
+        store.write(pairs, USER_DAYS, key, attempt, partition_by=["day"])
         late = rows.where(~on_time).select(F.col("day").alias("dt"), "user_id", "code", "device", "arrived")
         store.write(late, LATE, key, attempt)
-        done = store.commits()
-        earlier = [k for k in done if k < key]
+        # A replayed batch may already have a commit; only earlier ones count.
+        earlier = {k: c.attempt for k, c in store.commits().items() if k < key}
         # The frontier is cumulative, so the latest committed batch holds it.
         previous = store.read(FRONTIER, [max(earlier)]).first()["frontier"] if earlier else None
         seen = rows.agg(F.max("arrived")).first()[0]
-        frontier = max(t for t in (previous, seen) if t is not None) if (previous or seen) else None
+        frontier = max((t for t in (previous, seen) if t is not None), default=None)
         store.write(store.spark.createDataFrame([(frontier,)], "frontier timestamp"), FRONTIER, key, attempt)
         if frontier is not None:
-            all_pairs = store.read(USER_DAYS, earlier).drop("key").unionByName(pairs) if earlier else pairs
-            closes = close_time("day", lateness_days)
-            closing = all_pairs.where(closes <= F.lit(frontier))
+            pairs = store.rows(USER_DAYS, [*earlier.items(), (key, attempt)], USER_DAYS_SCHEMA)
+            due = F.col("key") == key
             if previous is not None:
-                closing = closing.where(closes > F.lit(previous))
-            counts = closing.groupBy(F.col("day").alias("dt")).agg(F.count_distinct("user_id").alias("n_users"))
-            store.write(counts, CLOSED_DAYS, key, attempt)
+                due = due | (closes > F.lit(previous))
+            # One row per day, so the list is as short as a calendar.
+            days = [r.day for r in pairs.where(due & (closes <= F.lit(frontier))).select("day").distinct().collect()]
+            counts = pairs.where(F.col("day").isin(days)).groupBy(F.col("day").alias("dt"))
+            store.write(counts.agg(F.count_distinct("user_id").alias("n_users")), CLOSED_DAYS, key, attempt)
         store.commit(key, attempt)
-        rows.unpersist()
 
     return run_batches(log, process, f"{store.root}/_checkpoint", available_now)
 
@@ -102,13 +103,14 @@ def daily_users_stream(log: DataFrame, store: RunStore, lateness_days: int = 2,
 def daily_users(store: RunStore) -> DataFrame:
     """Distinct non-null users per day over all committed batches, closed or
     still open."""
-    pairs = store.read(USER_DAYS)
+    pairs = store.read(USER_DAYS, schema=USER_DAYS_SCHEMA)
     return pairs.groupBy(F.col("day").alias("dt")).agg(F.count_distinct("user_id").alias("n_users"))
 
 
 def closed_days(store: RunStore) -> DataFrame:
-    """Final counts of the days closed so far, each published once."""
-    return store.read(CLOSED_DAYS).drop("key")
+    """Latest count of each day closed so far."""
+    published = store.read(CLOSED_DAYS, schema="dt date, n_users long")
+    return published.groupBy("dt").agg(F.max_by("n_users", "key").alias("n_users"))
 
 
 def late_rows(store: RunStore) -> DataFrame:
@@ -123,25 +125,19 @@ def snapshot_transitions_stream(snaps: DataFrame, store: RunStore, available_now
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(parse_yyyymmdd("as_of").alias("as_of"), "user_id", "state")
-        if rows.isEmpty():
+        first_new, latest = rows.agg(F.min("as_of"), F.max("as_of")).first()
+        if latest is None:
             return
-        rows = rows.persist()
         key, attempt = batch_key(batch_id), new_attempt()
         # A replayed batch may already have a commit of its own; the previous
         # snapshot is always that of an earlier batch.
         earlier = [k for k in store.commits() if k < key]
+        both = rows
         if earlier:
-            previous = store.read(LAST_SNAPSHOT, [max(earlier)]).drop("key")
-        else:
-            previous = rows.limit(0)
-        both = previous.unionByName(rows)
-        first_new = rows.agg(F.min("as_of")).scalar()
-        counts = transitions_by_date(both).where(F.col("as_of") >= first_new)
-        store.write(counts, TRANSITIONS, key, attempt)
-        latest = rows.agg(F.max("as_of")).scalar()
-        store.write(rows.where(F.col("as_of") == latest), LAST_SNAPSHOT, key, attempt)
+            both = store.read(LAST_SNAPSHOT, [max(earlier)]).drop("key").unionByName(rows)
+        store.write(transitions_by_date(both).where(F.col("as_of") >= F.lit(first_new)), TRANSITIONS, key, attempt)
+        store.write(rows.where(F.col("as_of") == F.lit(latest)), LAST_SNAPSHOT, key, attempt)
         store.commit(key, attempt)
-        rows.unpersist()
 
     return run_batches(snaps, process, f"{store.root}/_checkpoint", available_now)
 
@@ -149,5 +145,3 @@ def snapshot_transitions_stream(snaps: DataFrame, store: RunStore, available_now
 def snapshot_transitions(store: RunStore) -> DataFrame:
     """All transition counts emitted so far."""
     return store.read(TRANSITIONS).drop("key")
-
-

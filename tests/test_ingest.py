@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from lifespark.plans.ingest import ACTIVITY, QUARANTINE, clean_log, ingest_feed
+from lifespark.plans.ingest import ACTIVITY, QUARANTINE, clean_log, feed_rows, ingest_feed
 from lifespark.sinks.store import RunStore
 from tests.builders import LOG_SCHEMA
 
@@ -21,10 +21,10 @@ LINES = [
 def test_ingest_splits_every_line_once_and_reruns_in_place(spark, scratch):
     lines = spark.createDataFrame(LINES, "feed_file string, line_no long, line string")
     store = RunStore(spark, scratch)
-    ingest_feed(store, lines, "batch-1")
-    ingest_feed(store, lines, "batch-1")
-    accepted = store.read(ACTIVITY)
-    reasons = {(r.feed_file, r.line_no): r.reason for r in store.read(QUARANTINE).collect()}
+    ingest_feed(store, lines)
+    ingest_feed(store, lines)
+    accepted = feed_rows(store)
+    reasons = {(r.feed_file, r.line_no): r.reason for r in feed_rows(store, QUARANTINE).collect()}
     assert sorted((r.feed_file, r.line_no) for r in accepted.collect()) == [("f1", 1), ("f1", 2), ("f1", 8)]
     assert reasons == {
         ("f1", 3): "blank", ("f1", 4): "too_few_fields", ("f1", 5): "bad_date", ("f1", 6): "empty_user",
@@ -33,6 +33,22 @@ def test_ingest_splits_every_line_once_and_reruns_in_place(spark, scratch):
     assert accepted.where(F.col("user_id") == "e").select("code").first()[0] == "P"
 
 
+def test_files_loaded_in_any_grouping_give_each_line_once(spark, scratch):
+    store = RunStore(spark, scratch)
+
+    def load(*rows):
+        ingest_feed(store, spark.createDataFrame(rows, "feed_file string, line_no long, line string"))
+        return sorted((r.feed_file, r.line_no, r.user_id) for r in feed_rows(store).collect())
+
+    a, b, c = ("a", 1, "20150101,ann,P"), ("b", 1, "20150101,bo,P"), ("c", 1, "20150102,cy,U")
+    assert load(("bad", 1, "no activity")) == []
+    assert load(a, b) == [("a", 1, "ann"), ("b", 1, "bo")]
+    assert load(b, c) == [("a", 1, "ann"), ("b", 1, "bo"), ("c", 1, "cy")]
+    # A file delivered again replaces its earlier lines, also by none.
+    assert load(("a", 1, "20150101,al,P"), ("b", 1, "")) == [("a", 1, "al"), ("c", 1, "cy")]
+    assert sorted(r.feed_file for r in feed_rows(store, QUARANTINE).collect()) == ["b", "bad"]
+
+
 def test_clean_log_dedupes_exact_repeats_only(spark, scratch):
     import datetime as dt
 

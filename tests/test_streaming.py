@@ -1,6 +1,7 @@
 """Streaming jobs: results equal their batch counterparts, also across a
 stop, new files and a replayed batch."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -14,6 +15,7 @@ from lifespark.sources import feed
 from lifespark.sources import tables as tb
 from lifespark.streaming import jobs as sj
 from lifespark.streaming.common import stream_table
+from tests.builders import log_df
 from tests.rows import spark_rows
 
 
@@ -79,14 +81,29 @@ def test_daily_users_and_late_rows(spark, scratch, log):
     want = rows.where(on_time).groupBy(F.col("day").alias("dt")).agg(F.count_distinct("user_id").alias("n_users"))
     assert spark_rows(sj.daily_users(store)) == spark_rows(want)
     assert sj.late_rows(store).count() == rows.where(~on_time).count()
-    # Days closed by the arrival frontier were published once, with their
-    # final counts.
+    # Days closed by the arrival frontier show their final counts.
     closed = sj.closed_days(store).collect()
     final = {r.dt: r.n_users for r in want.collect()}
     assert closed and len({r.dt for r in closed}) == len(closed)
     assert all(final[r.dt] == r.n_users for r in closed)
 
 
+def test_closed_day_counts_rows_of_files_read_out_of_order(spark, scratch):
+    incoming = os.path.join(scratch, "incoming")
+    os.makedirs(incoming)
+    store = RunStore(spark, os.path.join(scratch, "store"))
+    # Made-up rows: the second file holds a row of the 1st that arrived that day.
+    files = [[(20150101, "ann", 1), (20150110, "ann", 10)], [(20150101, "bo", 1), (20150101, "cy", 9)]]
+    for i, rows in enumerate(files):
+        arrived = [(d, u, "P", "phone", dt.datetime(2015, 1, a, 12)) for d, u, a in rows]
+        path = os.path.join(scratch, f"part-{i}")
+        log_df(spark, arrived).coalesce(1).write.parquet(path)
+        _feed_files(incoming, [path])
+        sj.daily_users_stream(stream_table(spark, incoming), store).awaitTermination()
+    assert {tuple(r) for r in sj.closed_days(store).collect()} == {(dt.date(2015, 1, 1), 2)}
+    assert [r.user_id for r in sj.late_rows(store).collect()] == ["cy"]
+
+
 def test_ingest_stream_equals_batch(spark, scratch, data_root):
     lines = tb.read_table(spark, os.path.join(data_root, "sf0.001"), tb.FEED_LINES)
     incoming = os.path.join(scratch, "incoming")
