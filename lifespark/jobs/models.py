@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lifespark.operators import models
+from lifespark.session import work_path
 from lifespark.sources import tables as tb
 
 # Days forecast past the end of the log.
@@ -10,9 +11,11 @@ FORECAST_HORIZON_DAYS = 14
 
 
 def dormancy_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Churn risk of every user active in the latest archived snapshot:
-    ``(user_id, as_of, risk)``, learned from earlier snapshots and the log."""
-    return models.dormancy_risk(tb.snapshots(spark, data_dir), tb.play_log(spark, data_dir))
+    """Churn risk of every user whom the log shows active at the latest
+    archived date: ``(user_id, as_of, risk)``, learned from earlier dates."""
+    return models.dormancy_risk(
+        tb.snapshots(spark, data_dir), tb.play_log(spark, data_dir), work_path(spark, "dormancy_examples")
+    )
 
 
 def daily_activity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -187,13 +187,17 @@ def update_registry(registry: DataFrame, snapshot: DataFrame, as_of, per_pair: b
     the outer join reduces to a left join of the registry with the matched
     ``N`` rows plus the unmatched ones. The left join keeps the registry on
     the streamed side; only new users are shuffled or broadcast against it.
+    Registry rows without a user match nothing and stay out of the join, where
+    they would all land in one task.
     """
     run_day = F.lit(as_date(as_of))
     new_rows = snapshot.where(F.col("state") == "N")
     matched = new_rows.where(F.col("paired")).select(F.col("user_id").alias("_new_user"))
     if not per_pair:
         matched = matched.distinct()
-    kept = registry.join(matched, registry["user_id"] == matched["_new_user"], "left").select(
+    known = registry.where(F.col("user_id").isNotNull()).select("user_id", "birthdate")
+    paired = known.join(matched, F.col("user_id") == F.col("_new_user"), "left").drop("_new_user")
+    kept = paired.unionByName(registry.where(F.col("user_id").isNull()).select("user_id", "birthdate")).select(
         "user_id", F.coalesce(F.col("birthdate"), run_day).alias("birthdate")
     )
     added = new_rows.where(~F.col("paired")).select("user_id", run_day.alias("birthdate"))

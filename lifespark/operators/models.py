@@ -105,10 +105,12 @@ def score_risk(model, examples: DataFrame) -> DataFrame:
     return scored.select("as_of", "user_id", vector_to_array("probability")[1].alias("risk"))
 
 
-def dormancy_risk(snaps: DataFrame, log: DataFrame) -> DataFrame:
+def dormancy_risk(snaps: DataFrame, log: DataFrame, examples_path: str) -> DataFrame:
     """Train on every labelled snapshot date and score the users active at
-    the latest date: ``(user_id, as_of, risk)``."""
-    examples = risk_examples(snaps, log).persist()
+    the latest date: ``(user_id, as_of, risk)``. The examples, which training
+    reads many times, are written to ``examples_path``."""
+    risk_examples(snaps, log).write.parquet(examples_path)
+    examples = snaps.sparkSession.read.parquet(examples_path)
     model = fit_risk_model(examples)
     latest = examples.where(F.col("churned").isNull())
     return score_risk(model, latest).select("user_id", "as_of", "risk")
@@ -151,10 +153,8 @@ def activity_forecast(log: DataFrame, horizon_days: int = 14) -> DataFrame:
     """Forecast ``(dt, n_users_forecast)`` for the ``horizon_days`` days
     after the last day of the series."""
     history = daily_series(log).persist()
-    bounds = history.agg(F.min("dt").alias("first"), F.max("dt").alias("last"))
-    first = bounds.select("first").first()[0]
+    first, last = history.agg(F.min("dt"), F.max("dt")).first()
     model = fit_forecast(history, first)
-    future = bounds.select(
-        F.explode(F.sequence(F.date_add("last", 1), F.date_add("last", int(horizon_days)))).alias("dt")
-    )
-    return forecast_days(model, first, future)
+    history.unpersist()
+    ahead = F.sequence(F.date_add(F.lit(last), 1), F.date_add(F.lit(last), int(horizon_days)))
+    return forecast_days(model, first, log.sparkSession.range(1).select(F.explode(ahead).alias("dt")))

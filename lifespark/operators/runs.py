@@ -3,9 +3,11 @@
 A scheduled run on date ``as_of`` with ``window_days`` w looks at the days
 strictly between ``as_of - w`` and ``as_of``. :func:`run_days` expands the
 calendar into one row per (run, window day); that table grows with the
-number of runs times the window, never with the log, so it is broadcast
-(after a size check) and the log is matched to runs by an equi-join on the
-day, with no shuffle of the log.
+number of runs times the window, never with the log, so Spark broadcasts it
+and matches the log to runs by an equi-join on the day, with no shuffle of
+the log. Where users are then counted per run, their distinct days are brought
+together by user before they fan out to the runs, so the copies never cross
+the network.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lifespark.functions.dates import midnight_utc, parse_yyyymmdd
+from lifespark.functions.dates import as_date, midnight_utc, parse_yyyymmdd, raw_window_bounds, to_yyyymmdd
 
 
 def run_days(calendar: DataFrame) -> DataFrame:
@@ -68,7 +70,7 @@ def active_users_by_run(log: DataFrame, calendar: DataFrame) -> DataFrame:
     """Distinct ``(as_of, user_id)``: non-null users active in each run's
     window. Rows outside every window are dropped first and each (user,
     day) is de-duplicated before it fans out to the runs covering it."""
-    days = in_some_window(valid_days(log).where(F.col("user_id").isNotNull()), calendar).distinct()
+    days = in_some_window(valid_days(log).where(F.col("user_id").isNotNull()), calendar).distinct().repartition("user_id")
     runs = run_days(calendar).select("day", "as_of")
     return days.join(runs, "day").select("as_of", "user_id").distinct()
 
@@ -108,41 +110,13 @@ def cohort_activity(registry: DataFrame, log: DataFrame, calendar: DataFrame) ->
         .groupBy("birthdate", "as_of")
         .agg(F.count(F.lit(1)).alias("n_active"))
     )
-    grid = dates_on_or_after(sizes, "birthdate", calendar)
+    dated = sizes.withColumn("dates", calendar.agg(F.collect_set("as_of")).scalar())
+    grid = dated.withColumn("as_of", F.explode(F.filter("dates", lambda d: d >= F.col("birthdate"))))
     return grid.join(hits, ["birthdate", "as_of"], "left").select(
         "birthdate", "as_of", "n_members", F.coalesce("n_active", F.lit(0)).cast("bigint").alias("n_active")
     )
 
 
-def dates_on_or_after(rows: DataFrame, date_col: str, calendar: DataFrame) -> DataFrame:
-    """Pair every row of ``rows`` with every run date ``as_of`` on or after
-    its ``date_col``, as an equi-join.
-
-    Run dates are numbered in order; one ordered pass over the row dates and
-    run dates together (both tables the size of a calendar) gives each row
-    the number of its first run on or after its date, and the row is then
-    expanded to that run number and all later ones and joined back to the
-    run dates on the number.
-    """
-    runs = calendar.select("as_of").where(F.col("as_of").isNotNull()).distinct()
-    numbered = runs.select("as_of", F.row_number().over(Window.orderBy("as_of")).alias("run_no"))
-    last = numbered.agg(F.max("run_no")).scalar()
-    row_days = rows.select(F.col(date_col).alias("day")).distinct()
-    marks = row_days.select("day", F.lit(0).alias("kind"), F.lit(None).cast("int").alias("run_no")).unionByName(
-        numbered.select(F.col("as_of").alias("day"), F.lit(1).alias("kind"), "run_no")
-    )
-    # A row date sorts before a run on the same date, so that run counts.
-    ahead = Window.orderBy("day", "kind").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    first = marks.select("day", "kind", F.first("run_no", ignorenulls=True).over(ahead).alias("first_run"))
-    first = first.where((F.col("kind") == 0) & F.col("first_run").isNotNull()).select(
-        F.col("day").alias(date_col), "first_run"
-    )
-    expanded = rows.join(first, date_col).select(
-        "*", F.explode(F.sequence(F.col("first_run"), last)).alias("run_no")
-    ).drop("first_run")
-    return expanded.join(numbered, "run_no").drop("run_no")
-
-
 def rolling_state_counts(log: DataFrame, start, end, window_days: int = 7, min_days: int = 3) -> DataFrame:
     """Active and Dormant user counts for every day ``t`` from ``start`` to
     ``end``, each over its own trailing window ``t - w < day < t``.
@@ -151,14 +125,12 @@ def rolling_state_counts(log: DataFrame, start, end, window_days: int = 7, min_d
     holds it; users (null ids as one user) are then labelled per date and
     counted without the null user.
     """
-    from lifespark.functions.dates import as_date, raw_window_bounds, to_yyyymmdd
-
     lo, hi = F.lit(as_date(start)), F.lit(as_date(end))
     # Only days from start - w + 1 to end - 1 reach some date's window; the
     # integer range lets the scan skip everything else.
     raw_lo, _ = raw_window_bounds(start, window_days)
     raw_hi = to_yyyymmdd(as_date(end))
-    days = valid_days(log.where((F.col("dt") > raw_lo) & (F.col("dt") < raw_hi))).distinct()
+    days = valid_days(log.where((F.col("dt") > raw_lo) & (F.col("dt") < raw_hi))).distinct().repartition("user_id")
     targets = F.sequence(F.date_add("day", 1), F.date_add("day", int(window_days) - 1))
     fanned = days.select("user_id", "day", F.explode(targets).alias("as_of")).where(
         F.col("as_of").between(lo, hi)

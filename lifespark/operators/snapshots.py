@@ -170,8 +170,10 @@ def state_history(raw_snaps: DataFrame) -> DataFrame:
     """Per user, the bag of its ``(as_of, state)`` rows ordered by date and
     then state (null first), repeats kept. Input dates stay as stored.
 
-    One user's bag holds at most its rows across the archived dates, so it
-    grows with the number of runs, not with the number of users.
+    Equal rows are counted before they meet in the user's list, and repeated
+    there.
     """
-    rows = raw_snaps.select("user_id", F.struct("as_of", "state").alias("entry"))
-    return rows.groupBy("user_id").agg(F.array_sort(F.collect_list("entry")).alias("history"))
+    counted = raw_snaps.groupBy("user_id", "as_of", "state").agg(F.count(F.lit(1)).cast("int").alias("n"))
+    entries = F.array_sort(F.collect_list(F.struct("as_of", "state", "n")))
+    repeated = F.transform(entries, lambda e: F.array_repeat(F.struct(e["as_of"].alias("as_of"), e["state"].alias("state")), e["n"]))
+    return counted.groupBy("user_id").agg(F.flatten(repeated).alias("history"))

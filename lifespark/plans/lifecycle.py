@@ -83,9 +83,9 @@ def window_activity_by_run(
 ) -> DataFrame:
     """``(as_of, user_id, active_days)`` for every scheduled run at once.
 
-    Each distinct (user, day) fans out to the runs whose window holds the
-    day through a broadcast equi-join with the calendar's window days, so
-    the log is scanned and shuffled once for all runs. With
+    The distinct days of a user are brought together, fan out to the runs
+    whose window holds them through a broadcast equi-join with the calendar's
+    window days, and are counted where they are. With
     ``arrived_by_run`` a run only sees rows that arrived before its date at
     00:00 UTC: the earliest arrival of each (user, day) decides. Given the
     ``runs`` (the calendar as read), the log is first cut to the integer day
@@ -96,7 +96,7 @@ def window_activity_by_run(
         hi = to_yyyymmdd(max(r.as_of for r in runs))
         log = log.where((F.col("dt") > lo) & (F.col("dt") < hi))
     days = valid_days(log, "arrived")
-    per_day = days.groupBy("user_id", "day").agg(F.min("arrived").alias("first_arrived"))
+    per_day = days.groupBy("user_id", "day").agg(F.min("arrived").alias("first_arrived")).repartition("user_id")
     windows = run_days(calendar).select("day", "as_of")
     fanned = per_day.join(windows, "day")
     if arrived_by_run:

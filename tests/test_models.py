@@ -20,9 +20,9 @@ def test_risk_model_ranks_held_out_churn(spark, data_root):
     assert auc > 0.75
 
 
-def test_risk_scores_cover_the_latest_active_users(spark, data_root):
+def test_risk_scores_cover_the_latest_active_users(spark, data_root, scratch):
     data_dir = os.path.join(data_root, "sf0.001")
-    scores = models.dormancy_risk(tb.snapshots(spark, data_dir), tb.play_log(spark, data_dir))
+    scores = models.dormancy_risk(tb.snapshots(spark, data_dir), tb.play_log(spark, data_dir), f"{scratch}/examples")
     rows = scores.collect()
     assert rows and all(0.0 <= r.risk <= 1.0 for r in rows)
     assert len({r.as_of for r in rows}) == 1

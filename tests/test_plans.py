@@ -44,6 +44,26 @@ def test_no_python_evaluation_or_pairwise_joins(spark, data_root, job):
         assert node not in plan
 
 
+def test_days_fan_out_to_runs_after_the_shuffle_by_user(spark, data_root):
+    from lifespark.plans.lifecycle import window_activity_by_run
+    from lifespark.sources import tables as tb
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    by_run = window_activity_by_run(tb.play_log(spark, data_dir), tb.run_calendar(spark, data_dir))
+    for plan in (_plan(by_run), _plan(calendar.rolling_active_dormant_counts(spark, data_dir))):
+        exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "user_id" in line]
+        assert len(exchanges) == 2 and "REPARTITION_BY_COL" in exchanges[0]
+
+
+def test_registry_rows_without_a_user_stay_out_of_the_join(spark):
+    from lifespark.operators.lifecycle import update_registry
+
+    registry = spark.createDataFrame([("a", None)], "user_id string, birthdate date")
+    snap = spark.createDataFrame([("a", "N", True)], "user_id string, state string, paired boolean")
+    plan = _plan(update_registry(registry, snap, 20150112))
+    assert "Union" in plan and "isnotnull(user_id" in plan
+
+
 def test_chain_activity_scan_is_cut_to_the_run_windows(spark, data_root):
     from lifespark.plans.lifecycle import calendar_runs, window_activity_by_run
     from lifespark.sources import tables as tb

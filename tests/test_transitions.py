@@ -69,15 +69,3 @@ def test_scheduled_dates_include_empty_snapshots(spark):
     got = {(r.as_of, r.transition): r.n_users for r in tr.transitions_by_date(snaps, dates).collect()}
     # a leaves at the empty run (not reported) and comes back at the next one.
     assert got == {(d3, "-A"): 1}
-
-
-def test_dates_on_or_after_pairs_by_number(spark):
-    from lifespark.operators.runs import dates_on_or_after
-
-    d = dt.date
-    cal = spark.createDataFrame([(d(2015, 1, 3),), (d(2015, 1, 6),), (d(2015, 1, 9),)], "as_of date")
-    rows = spark.createDataFrame(
-        [(d(2015, 1, 1), 1), (d(2015, 1, 6), 2), (d(2015, 1, 7), 3), (d(2015, 2, 1), 4)], "b date, x int"
-    )
-    got = sorted((r.x, r.as_of.day) for r in dates_on_or_after(rows, "b", cal).collect())
-    assert got == [(1, 3), (1, 6), (1, 9), (2, 6), (2, 9), (3, 9)]
