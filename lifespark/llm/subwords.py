@@ -1,7 +1,8 @@
 """Sampled subword segmentations that decode to the exact text.
 
 A text can be cut into a vocabulary's pieces in many ways, and training on
-varied cuts makes a model robust. All cuts of a word form a lattice. Filtering
+varied cuts makes a model robust. All cuts of a word, with the spaces before it,
+form a lattice of every piece of the vocabulary that fits. Filtering
 forward sums the weight of the cuts up to each place, and sampling backward
 draws one cut with its exact probability. Random numbers come from the row's
 key and the place in its text, so a row is always cut the same way.
@@ -10,6 +11,7 @@ key and the place in its text, so a row is always cut the same way.
 from __future__ import annotations
 
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,11 +26,12 @@ from lifespark.llm.support import text_bytes
 
 SPACE_SIGN = "▁"  # how the vocabulary writes a space
 WORD_START = b"\xff"  # stands for it here: no UTF-8 text holds this byte
-LONGEST = 12
-LONGEST_WORD = 48  # keeps the weight of a word's worst cut above the smallest float
+RESCALED = 16  # bytes after which sums are scaled anew, so that those of long words stay above the smallest float
 BYTE_WEIGHT = 6e-6
 BATCH_WORDS = 400_000
+BATCH_BYTES = 3_000_000
 KNOWN_WORDS = 250_000
+KNOWN_BYTES = 4_000_000
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -55,12 +58,12 @@ class Pieces:
         plain = [i for i in range(model_.get_piece_size()) if not (model_.is_control(i) or model_.is_unknown(i) or model_.is_byte(i))]
         byte_ids = np.array([model_.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
         found = [(model_.id_to_piece(i), i) for i in sorted(plain, key=lambda i: -model_.get_score(i))]
-        rank = {i: r for r, (_, i) in enumerate(found)}
-        usable = [(p, i) for p, i in found if SPACE_SIGN not in p[1:]]
-        texts = [WORD_START + p[1:].encode() if p[0] == SPACE_SIGN else p.encode() for p, _ in usable]
-        short = [k for k, t in enumerate(texts) if len(t) <= LONGEST]
-        ids = np.array([usable[k][1] for k in short])
-        return cls([texts[k] for k in short], ids, (np.array([rank[i] for i in ids]) + 10.0) ** -sharpness, byte_ids)
+        texts = [p.encode().replace(SPACE_SIGN.encode(), WORD_START) for p, _ in found]
+        return cls(texts, np.array([i for _, i in found]), (np.arange(len(found)) + 10.0) ** -sharpness, byte_ids)
+
+    def span_words(self) -> bool:
+        """Whether some piece goes on past the end of a word."""
+        return any(WORD_START in t.lstrip(WORD_START) for t in self.texts)
 
 
 def powers(n: int, base: int) -> np.ndarray:
@@ -75,14 +78,15 @@ class Lattice:
 
     def __init__(self, pieces: Pieces):
         self.pieces, self.tables = pieces, {}
-        weight = powers(LONGEST, BASE)
-        for size in range(1, LONGEST + 1):
-            own = [k for k, t in enumerate(pieces.texts) if len(t) == size]
-            if own:
-                octets = np.frombuffer(b"".join(pieces.texts[k] for k in own), np.uint8).reshape(-1, size).astype(np.uint64)
-                hashes = ((octets + np.uint64(1)) * weight[:size]).sum(axis=1, dtype=np.uint64)
-                order = np.argsort(hashes)
-                self.tables[size] = (hashes[order], pieces.ids[own][order], pieces.weights[own][order])
+        lengths = np.array([len(t) for t in pieces.texts])
+        self.longest = int(lengths.max())
+        weight = powers(self.longest, BASE)
+        for size in np.unique(lengths).tolist():
+            own = np.flatnonzero(lengths == size)
+            octets = np.frombuffer(b"".join(pieces.texts[k] for k in own), np.uint8).reshape(-1, size).astype(np.uint64)
+            hashes = ((octets + np.uint64(1)) * weight[:size]).sum(axis=1, dtype=np.uint64)
+            order = np.argsort(hashes)
+            self.tables[size] = (hashes[order], pieces.ids[own][order], pieces.weights[own][order])
 
     def fitting(self, line: np.ndarray, place: np.ndarray) -> list[tuple[np.ndarray, int, np.ndarray, np.ndarray]]:
         """Last bytes, size, ids and weights of all pieces that fit, by size."""
@@ -104,29 +108,36 @@ class Lattice:
         line = np.frombuffer(b"".join(words), np.uint8)
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         ends = np.cumsum(lengths)
-        place = np.arange(len(line)) - np.repeat(ends - lengths, lengths)
+        word = np.repeat(np.arange(len(words)), lengths)
+        place = np.arange(len(line)) - (ends - lengths)[word]
         found = self.fitting(line, place)
         number = np.zeros(len(line), np.int32)
         for last, *_ in found:
             number[last] += 1
-        order = np.argsort(place.astype(np.int16), kind="stable")
+        order = np.argsort(place.astype(np.min_scalar_type(lengths.max(initial=0))), kind="stable")
         first = np.zeros(len(line), np.int64)
         first[order] = np.cumsum(number[order]) - number[order]
         free, size = first.copy(), int(number.sum())
-        sizes, ids, weights, before, at = np.zeros(size, np.int8), np.zeros(size, np.int32), np.zeros(size), np.zeros(size, np.int64), np.zeros(size, np.int64)
+        sizes, ids, weights, before, at = np.zeros(size, np.int16), np.zeros(size, np.int32), np.zeros(size), np.zeros(size, np.int64), np.zeros(size, np.int64)
         for last, length, own_ids, own_weights in found:
             slot = free[last]
             free[last] += 1
             sizes[slot], ids[slot], weights[slot], at[slot] = length, own_ids, own_weights, last
-            before[slot] = np.where(place[last] < length, len(line), last - length)
-        total = np.zeros(len(line) + 1)
-        total[-1] = 1
+            before[slot] = np.where(place[last] < length, len(line) + word[last], last - length)
+        total = np.ones(len(line) + len(words))  # of each place, then of each word's start
+        sums = np.ones(len(line))
         steps = np.searchsorted(place[order], np.arange(lengths.max(initial=0) + 1))
-        for a, b in zip(steps, steps[1:]):
+        for step, (a, b) in enumerate(zip(steps, steps[1:]), 1):
             places = order[a:b]
             low, high = first[places[0]], free[places[-1]]
-            total[places] = np.add.reduceat(weights[low:high] * total[before[low:high]], first[places] - low)
-        return Cuts(np.cumsum(weights * total[before] / total[at]), sizes, ids, first, number, ends)
+            weights[low:high] *= total[before[low:high]]
+            sums[places] = total[places] = np.add.reduceat(weights[low:high], first[places] - low)
+            if step % RESCALED == 0:
+                for back in range(min(step, self.longest)):
+                    total[places - back] /= sums[places]
+                if step < self.longest:
+                    total[len(line) + word[places]] /= sums[places]
+        return Cuts(np.cumsum(weights / sums[at]), sizes, ids, first, number, ends)
 
 
 @dataclass
@@ -158,19 +169,9 @@ def uniform(keys: np.ndarray, places: np.ndarray, seed: int) -> np.ndarray:
 
 
 def words_of(text: bytes) -> list[bytes]:
-    """The text as words that begin with the space before them; the first gets
-    one too, which decoding drops. Very long words are cut between characters."""
-    words = [WORD_START + w for w in text.split(b" ")]
-    if len(text) > LONGEST_WORD and max(map(len, words)) > LONGEST_WORD:
-        parts = []
-        for word in words:
-            while len(word) > LONGEST_WORD:
-                cut = next((i for i in range(LONGEST_WORD, LONGEST_WORD - 4, -1) if word[i] & 0xC0 != 0x80), LONGEST_WORD)
-                parts.append(word[:cut])
-                word = word[cut:]
-            parts.append(word)
-        words = parts
-    return words
+    """The text as words that begin with all spaces before them; the first gets
+    one more, which decoding drops."""
+    return re.findall(rb"\xff+[^\xff]*", WORD_START + text.replace(b" ", WORD_START))
 
 
 class Sampler:
@@ -188,7 +189,7 @@ class Sampler:
     def __call__(self, words: list[bytes], keys: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all words in order, and the number of pieces of each.
         ``keys`` holds a number for each word that fixes its cut."""
-        if len(self.known) > KNOWN_WORDS:
+        if len(self.known) > KNOWN_WORDS or (self.cuts and len(self.cuts.first) > KNOWN_BYTES):
             self.forget()
         before = len(self.known)
         kind = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
@@ -239,22 +240,25 @@ def encode(docs: DataFrame, key: str = "doc_id", text: str = "text", model_file:
     sent = docs.sparkSession.sparkContext.broadcast(pieces)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sample = Sampler(Pieces(**sent.value))
+        own_pieces = Pieces(**sent.value)
+        sample, whole = Sampler(own_pieces), own_pieces.span_words()
         for batch in batches:
             seeds = batch.column(1).to_numpy()
-            words, counts, begin = [], [], 0
+            words, counts, begin, size = [], [], 0, 0
             for i, value in enumerate(batch.column(2)):
-                own = words_of(value.as_py())
+                octets = value.as_py()
+                own = [WORD_START + octets.replace(b" ", WORD_START)] if whole else words_of(octets)
+                size += len(octets)
                 words += own
                 counts.append(len(own))
-                if len(words) >= BATCH_WORDS or i + 1 == batch.num_rows:
+                if len(words) >= BATCH_WORDS or size >= BATCH_BYTES or i + 1 == batch.num_rows:
                     place = np.arange(len(words)) - np.repeat(np.cumsum(counts) - counts, counts)
                     keys = np.repeat(seeds[begin : i + 1], counts) ^ place << 20
                     ids, sizes = sample(words, keys, seed)
                     ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(counts)])]
                     lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
                     yield pa.RecordBatch.from_arrays([batch.column(0).slice(begin, len(counts)), lists], ["id", "ids"])
-                    words, counts, begin = [], [], i + 1
+                    words, counts, begin, size = [], [], i + 1, 0
 
     rows = docs.select(F.col(key).alias("id"), F.xxhash64(key).alias("seed"), text_bytes(text).alias("text"))
     schema = f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>"

@@ -37,6 +37,19 @@ def test_sampled_cuts_have_their_exact_chances():
     assert abs((counts == 1).mean() - 0.5 / 0.62) < 0.01
 
 
+def test_every_piece_can_be_drawn_anywhere():
+    """Long pieces and runs of spaces too, and at any place of a word without end."""
+    pieces = subwords.Pieces.read(subwords.model_bytes(None))
+    place = {t: int(i) for t, i in zip(pieces.texts, pieces.ids)}
+    sample = subwords.Sampler(pieces)
+    for wanted in (b"\xffinternational", b"\xff" * 16, "\xffJahrhunderts".encode("latin-1"), max(pieces.texts, key=len)):
+        words = subwords.words_of(wanted.replace(b"\xff", b" ")[wanted[:1] == b"\xff" :]) * 5000
+        assert place[wanted] in sample(words, np.arange(len(words)), 0)[0]
+    made_up = subwords.Pieces([b"\xff", b"ab"], np.array([6, 7]), np.array([0.5, 0.5]), np.arange(100, 356))
+    ids, _ = subwords.Sampler(made_up)(subwords.words_of(b"ab" * 50_000), np.arange(1), 0)
+    assert ids.tolist() == [6] + [7] * 50_000
+
+
 def test_packing_keeps_every_token_once(spark):
     from tokenizers import Tokenizer
 
