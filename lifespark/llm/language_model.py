@@ -1,29 +1,24 @@
 """Log-probability of texts under a context-tree-weighting byte model.
 
-A text is a sequence of words and an end sign, and a word is a sequence of
-bytes. Each byte is coded as eight binary decisions. For every context of up
-to ``DEPTH`` preceding bytes of the word, a Krichevsky-Trofimov estimator
+A text is a sequence of words with a space between them and an end sign. Each
+byte is coded as eight binary decisions. For every context of up to ``DEPTH``
+preceding bytes, across the ends of words, a Krichevsky-Trofimov estimator
 counts how each decision went, and the estimates of all depths are mixed with
 the weights that context-tree weighting derives from how well each depth
 explains the training bytes.
 
-Contexts end at the start of a word, so a word has one probability wherever it
-stands: counting, weighing and scoring run once per distinct word instead of
-once per byte of the corpus. What the bytes before a word would say, which
-language it is in, a mixture says instead: each frequent language has its own
-tree, and a text's probability is the average of those that the trees give
-the whole text, weighted by the languages' shares.
-
-Counts cover all training texts. The driver and the tasks hold only the most
-frequent contexts and words, up to fixed numbers; rarer contexts are
-predicted by their shorter ones, and rarer words are scored through a join.
+A step is a byte with its whole context. Tasks count the steps of their texts
+before they are summed up, and the tree is a table that joins and aggregates
+build depth by depth, so every context of the training texts counts. Tasks hold
+the probabilities of frequent steps and words, whose number is bounded by their
+share of the corpus; those of all others come through a join.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -33,286 +28,241 @@ from pyspark.sql import functions as F
 from lifespark.llm.support import saved, text_bytes
 
 DEPTH = 5
-TREES = 6  # one for each of the most frequent languages, the last for all others
-SPACE, END = 0x20, 0x0A
-CONTEXTS = 1 << 17  # most frequent (context, next byte) pairs kept of each depth and tree
+END = b"\n"
 FREQUENT = 1 << 20  # words with at least this share of all tokens are looked up in tasks
+FREQUENT_STEPS = 1 << 22  # the same for steps
 COUNTED_WORDS = 500_000
+COUNTED_STEPS = 2_000_000
+BLOCK = 4_000_000  # bytes of text handled at once
 SMOOTHING = 0.1
 SEED = 42
-AT_START = sum(SPACE << 8 * i for i in range(1, DEPTH + 1))
 
 
-def word_counts(docs: DataFrame, trees: int) -> DataFrame:
-    """``word`` and ``n``, its numbers in the training texts of each tree.
+def word_counts(docs: DataFrame) -> DataFrame:
+    """``word`` and ``n``, its number in the training texts.
 
-    ``docs`` has ``text``, ``learnt`` and ``tree``. A-Z are lower-cased. Words that only
-    other texts have are counted 0 times.
+    ``docs`` has ``text`` and ``learnt``. A-Z are lower-cased. Words that only other texts
+    have are counted 0 times.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: list[Counter[bytes]] = [Counter() for _ in range(trees)]
+        counts: Counter[bytes] = Counter()
 
-        def out() -> Iterator[pa.RecordBatch]:
-            for tree, own in enumerate(counts):
-                rows = [pa.array(list(own), pa.binary()), pa.array([tree] * len(own), pa.int32()), pa.array(list(own.values()), pa.int64())]
-                yield pa.RecordBatch.from_arrays(rows, ["word", "tree", "n"])
-                own.clear()
+        def out() -> pa.RecordBatch:
+            rows = [pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())]
+            counts.clear()
+            return pa.RecordBatch.from_arrays(rows, ["word", "n"])
 
         for batch in batches:
-            for value, learn, tree in zip(batch.column(0), batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            for value, learn in zip(batch.column(0), batch.column(1).to_pylist()):
                 words = value.as_py().lower().split()
-                counts[tree].update(words if learn else dict.fromkeys(words, 0))
-                if sum(map(len, counts)) > COUNTED_WORDS:
-                    yield from out()
-        yield from out()
+                counts.update(words if learn else dict.fromkeys(words, 0))
+                if len(counts) > COUNTED_WORDS:
+                    yield out()
+        yield out()
+
+    parts = docs.select(text_bytes("text"), "learnt").mapInArrow(run, "word binary, n long")
+    return parts.groupBy("word").agg(F.sum("n").alias("n"))
+
 
-    parts = docs.select(text_bytes("text"), "learnt", "tree").mapInArrow(run, "word binary, tree int, n long")
-    of_tree = [F.sum(F.when(F.col("tree") == i, F.col("n")).otherwise(0)) for i in range(trees)]
-    return parts.groupBy("word").agg(F.array(*of_tree).alias("n"))
+def blocks(batch: pa.RecordBatch, text: int) -> Iterator[tuple[pa.RecordBatch, list[list[bytes]]]]:
+    """Parts of a batch with about ``BLOCK`` bytes of text, and the words of each text."""
+    words, size, begin = [], 0, 0
+    for i, value in enumerate(batch.column(text), 1):
+        octets = value.as_py()
+        words.append(octets.lower().split())
+        size += len(octets)
+        if size >= BLOCK or i == batch.num_rows:
+            yield batch.slice(begin, i - begin), words
+            words, size, begin = [], 0, i
 
 
-def byte_steps(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Context and next byte of every byte of the words and the space after each.
+def text_steps(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """Steps of all bytes of the texts and their end signs, and the number of each text's.
 
-    A step is one integer: the next byte lowest, the byte before it above,
-    and so on, with spaces before the word. Also returns each word's first step.
+    A step is one integer: the byte itself lowest, the byte before it above,
+    and so on, with end signs before the text.
     """
-    line = np.frombuffer(b" ".join(words) + b" ", np.uint8).astype(np.int64)
-    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    starts = np.cumsum(lengths) - lengths
-    place = np.arange(len(line)) - np.repeat(starts, lengths)
-    steps = line.copy()
+    lines = [b" ".join(words) for words in texts]
+    line = np.frombuffer(END * DEPTH + (END * DEPTH).join(lines) + END, np.uint8)
+    steps = line[DEPTH:].astype(np.int64)
     for back in range(1, DEPTH + 1):
-        before = np.concatenate([np.full(back, SPACE), line[:-back]])[: len(line)]
-        steps |= np.where(place >= back, before, SPACE) << 8 * back
-    return steps, starts
+        steps |= line[DEPTH - back : -back].astype(np.int64) << 8 * back
+    lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+    ends = np.cumsum(lengths + DEPTH) - DEPTH
+    own = np.ones(len(steps), bool)
+    for more in range(1, DEPTH):
+        own[ends[:-1] + more] = False
+    return steps[own], lengths + 1
 
 
-def step_counts(words: DataFrame, trees: int) -> DataFrame:
-    """Number ``n`` of each ``step`` of each ``depth`` and ``tree`` in all training texts."""
+def step_counts(docs: DataFrame) -> DataFrame:
+    """Every ``step`` of the texts, its number ``n`` in training texts and ``seen`` in all."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for own, numbers in large_batches(batches):
-            steps, _ = byte_steps(own)
-            kinds, at = np.unique(steps, return_inverse=True)
-            each = np.repeat(numbers, [len(w) + 1 for w in own], axis=0)
-            for tree in range(trees):
-                n = np.bincount(at, each[:, tree], len(kinds)).astype(np.int64)
-                rows = [pa.array(np.full(np.count_nonzero(n), tree, np.int32)), pa.array(kinds[n > 0]), pa.array(n[n > 0])]
-                yield pa.RecordBatch.from_arrays(rows, ["tree", "step", "n"])
-
-    full = words.mapInArrow(run, "tree int, step long, n long").groupBy("tree", "step").agg(F.sum("n").alias("n"))
-    cut = [F.struct(F.lit(d).alias("depth"), F.col("step").bitwiseAND(F.lit((1 << 8 * (d + 1)) - 1)).alias("step")) for d in range(DEPTH + 1)]
-    return full.select("tree", "n", F.inline(F.array(*cut))).groupBy("tree", "depth", "step").agg(F.sum("n").alias("n"))
-
-
-def large_batches(batches: Iterator[pa.RecordBatch], rows: int = 200_000) -> Iterator[tuple[list[bytes], np.ndarray]]:
-    """Words and their numbers per tree, many at once, as shared steps are handled once."""
-    words: list[bytes] = []
-    numbers: list[np.ndarray] = []
-    for batch in batches:
-        if batch.num_rows:
-            words += batch.column(0).to_pylist()
-            numbers.append(batch.column(1).flatten().to_numpy().reshape(batch.num_rows, -1))
-        if len(words) >= rows:
-            yield words, np.concatenate(numbers)
-            words, numbers = [], []
-    if words:
-        yield words, np.concatenate(numbers)
-
-
-def log_gamma(x: np.ndarray) -> np.ndarray:
-    """Natural log of the gamma function for positive arrays."""
-    shift = sum(np.log(x + i) for i in range(6))
-    y = x + 6
-    return (y - 0.5) * np.log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y**3) - shift
-
-
-def evidence(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """Log-probability that the estimator gives to a sequence with these counts."""
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - np.log(np.pi)
-
-
-@dataclass
-class ContextTree:
-    """For each depth, sorted nodes (context and the decisions made so far in
-    the byte) and the probability that the next decision is 1."""
-
-    nodes: list[np.ndarray]
-    ones: list[np.ndarray]
-
-    @classmethod
-    def grown(cls, counts: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
-        """From the steps of each depth (context and next byte) and their numbers."""
-        nodes, zeros, ones = [], [], []
-        for steps, n in counts:
-            context, byte = steps >> 8 << 8, steps & 255
-            keys = np.concatenate([context | (byte | 256) >> 8 - bit for bit in range(8)])
-            taken = np.concatenate([byte >> 7 - bit & 1 for bit in range(8)])
-            own, at = np.unique(keys, return_inverse=True)
-            weight = np.tile(n.astype(np.float64), 8)
-            ones.append(np.bincount(at, weight * taken, len(own)))
-            zeros.append(np.bincount(at, weight * (1 - taken), len(own)))
-            nodes.append(own)
-        depths = range(len(counts))
-        parents = [None, *(np.searchsorted(nodes[d - 1], nodes[d] & (1 << 8 * d) - 1) for d in depths[1:])]
-        stops: list[np.ndarray] = [np.ones(len(nodes[-1]))]
-        total = evidence(zeros[-1], ones[-1])
-        for d in reversed(depths[:-1]):
-            size, up = len(nodes[d]), parents[d + 1]
-            rest = [np.maximum(x[d] - np.bincount(up, x[d + 1], size), 0) for x in (zeros, ones)]
-            here, below = evidence(zeros[d], ones[d]), np.bincount(up, total, size) + evidence(*rest)
-            total = np.logaddexp(here, below) - np.log(2)
-            stops.insert(0, np.exp(here - np.log(2) - total))
-        mixed, left, out = np.zeros(len(nodes[0])), np.ones(len(nodes[0])), []
-        for d in depths:
-            if d:
-                mixed, left = mixed[parents[d]], left[parents[d]]
-            own = (ones[d] + 0.5) / (zeros[d] + ones[d] + 1)
-            mixed, left = mixed + left * stops[d] * own, left * (1 - stops[d])
-            out.append(mixed + left * own)
-        return cls(nodes, out)
-
-    def log10(self, steps: np.ndarray) -> np.ndarray:
-        """Log10 probability of the next byte of each step in its context.
-
-        Each decision is predicted at the deepest context seen in training.
-        """
-        total, byte = np.zeros(len(steps)), steps & 255
-        for bit in range(8):
-            keys = steps >> 8 << 8 | (byte | 256) >> 8 - bit
-            one = np.full(len(steps), 0.5)
-            open_ = np.arange(len(steps))
-            for d in reversed(range(len(self.nodes))):
-                if not len(open_) or not len(self.nodes[d]):
-                    continue
-                wanted = keys[open_] & (1 << 8 * (d + 1)) - 1
-                at = np.minimum(np.searchsorted(self.nodes[d], wanted), len(self.nodes[d]) - 1)
-                found = self.nodes[d][at] == wanted
-                one[open_[found]] = self.ones[d][at[found]]
-                open_ = open_[~found]
-            total += np.log10(np.where(byte >> 7 - bit & 1, one, 1 - one))
-        return total
-
-
-def learnt_trees(steps: DataFrame, texts: list[int]) -> list[ContextTree]:
-    """One tree for each number of ``texts``, whose end signs are added."""
-    sizes = steps.groupBy("tree", "depth").agg(F.count("*").alias("rows"), F.percentile_approx("n", [1 - 0.5**i for i in range(24)], 10_000).alias("levels"))
-    least = {(r["tree"], r["depth"]): r["levels"][max(0, int(np.ceil(np.log2(r["rows"] / CONTEXTS))))] if r["rows"] > CONTEXTS else 0 for r in sizes.collect()}
-    frequent = [f"tree = {t} AND depth = {d} AND n > {n}" for (t, d), n in least.items()]
-    found = steps.where(" OR ".join(frequent) or "false").toArrow()  # at most CONTEXTS rows for each tree and depth
-    tree, depth, step, number = (found[c].to_numpy().astype(np.int64) for c in ("tree", "depth", "step", "n"))
-    end = AT_START | END
-    trees = []
-    for t, own_texts in enumerate(texts):
-        counts = []
-        for d in range(DEPTH + 1):
-            own = (tree == t) & (depth == d)
-            extra = own_texts > 0
-            counts.append((np.append(step[own], [end & (1 << 8 * (d + 1)) - 1] * extra).astype(np.int64), np.append(number[own], [own_texts] * extra).astype(np.int64)))
-        for d in range(DEPTH, 0, -1):  # a kept context keeps its shorter ones
-            short = np.setdiff1d(counts[d][0] & (1 << 8 * d) - 1, counts[d - 1][0])
-            counts[d - 1] = (np.append(counts[d - 1][0], short), np.append(counts[d - 1][1], np.ones(len(short), np.int64)))
-        trees.append(ContextTree.grown(counts))
-    return trees
-
-
-def with_tree(docs: DataFrame, language: str) -> tuple[DataFrame, list[int]]:
-    """``docs`` with the number of its language's ``tree``, and training texts by tree."""
-    sizes = docs.where("learnt").groupBy(F.coalesce(F.col(language), F.lit("")).alias("name")).count()
-    largest = [r["name"] for r in sizes.orderBy(F.desc("count"), "name").limit(TREES - 1).collect()]
-    tree = F.coalesce(F.array_position(F.array(*map(F.lit, largest)).cast("array<string>"), F.coalesce(F.col(language), F.lit(""))), F.lit(0))
-    placed = docs.withColumn("tree", F.when(tree > 0, tree - 1).otherwise(len(largest)).cast("int"))
-    texts = {r["tree"]: r["count"] for r in placed.where("learnt").groupBy("tree").count().collect()}
-    return placed, [texts.get(i, 0) for i in range(len(largest) + 1)]
-
-
-def score(docs: DataFrame, learns: Column, key: str = "doc_id", text: str = "text", language: str = "lang") -> DataFrame:
+        known, numbers = np.zeros(0, np.int64), np.zeros((2, 0), np.int64)
+        for batch in batches:
+            for part, texts in blocks(batch, 0):
+                steps, sizes = text_steps(texts)
+                learnt = np.repeat(part.column(1).to_numpy(zero_copy_only=False).astype(bool), sizes)
+                for own, factor in ((steps[learnt], 1), (steps[~learnt], 0)):
+                    kinds, n = np.unique(own, return_counts=True)
+                    known, numbers = np.append(known, kinds), np.hstack([numbers, [n * factor, n]])
+                known, at = np.unique(known, return_inverse=True)
+                numbers = np.array([np.bincount(at, n, len(known)) for n in numbers]).astype(np.int64)
+                if len(known) > COUNTED_STEPS:
+                    yield pa.RecordBatch.from_arrays([pa.array(known), *map(pa.array, numbers)], ["step", "n", "seen"])
+                    known, numbers = known[:0], numbers[:, :0]
+        yield pa.RecordBatch.from_arrays([pa.array(known), *map(pa.array, numbers)], ["step", "n", "seen"])
+
+    parts = docs.select(text_bytes("text"), "learnt").mapInArrow(run, "step long, n long, seen long")
+    return parts.groupBy("step").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"))
+
+
+def log_gamma(x: Column) -> Column:
+    """Natural log of the gamma function for positive numbers."""
+    shift, y = x, x + 6
+    for i in range(1, 6):
+        shift = shift * (x + i)
+    return (y - 0.5) * F.log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y * y * y) - F.log(shift)
+
+
+def evidence() -> Column:
+    """Log-probability that the estimator gives to a sequence with these ``zeros`` and ``ones``."""
+    zeros, ones = F.col("zeros").cast("double"), F.col("ones").cast("double")
+    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - math.log(math.pi)
+
+
+def decisions(steps: DataFrame) -> DataFrame:
+    """Eight rows for each step: ``node``, its context with the decisions made so far
+    in the byte, and whether the next decision, ``taken``, is 1."""
+    byte = F.col("step").bitwiseAND(F.lit(255))
+    context = F.col("step") - byte
+    each = [F.struct((context + F.shiftright(byte + 256, 8 - bit)).alias("node"), F.shiftright(byte, 7 - bit).bitwiseAND(F.lit(1)).alias("taken")) for bit in range(8)]
+    return steps.select("n", F.inline(F.array(*each)))
+
+
+def shortened(depth: int) -> Column:
+    """The node with its context cut to ``depth`` bytes."""
+    return F.col("node").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1))
+
+
+def tree(steps: DataFrame) -> DataFrame:
+    """Every ``node`` of whole contexts, and ``one``, the probability that its next decision is 1.
+
+    From the deepest contexts up, each node weighs its own estimate against
+    those of the longer contexts below; from the top down, the estimates are
+    mixed. A node that training never met is predicted like the one above it.
+    """
+    counts = [F.sum(F.when(F.col("taken") == i, F.col("n")).otherwise(0)).alias(c) for i, c in enumerate(("zeros", "ones"))]
+    level = saved(decisions(steps).groupBy("node").agg(*counts), f"depth-{DEPTH}")
+    levels = [level.withColumns({"total": evidence(), "stop": F.lit(1.0)})]
+    for depth in reversed(range(DEPTH)):
+        sums = [F.sum(c).alias(c) for c in ("zeros", "ones", "total")]
+        level = levels[0].groupBy(shortened(depth).alias("node")).agg(*sums).withColumn("here", evidence())
+        apart = F.col("total") - F.col("here")
+        mean = F.greatest("here", "total") + F.log1p(F.exp(-F.abs(apart))) - math.log(2)
+        levels.insert(0, saved(level.select("node", "zeros", "ones", mean.alias("total"), (1 / (1 + F.exp(apart))).alias("stop")), f"depth-{depth}"))
+    above = steps.sparkSession.range(1).select(F.lit(0).cast("long").alias("above"), F.lit(0.0).alias("mixed_above"), F.lit(1.0).alias("left_above"), F.lit(0.5).alias("one_above"))
+    for depth, level in enumerate(levels):
+        own = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)
+        mixed, left = F.col("mixed_above") + F.col("left_above") * F.col("stop") * own, F.col("left_above") * (1 - F.col("stop"))
+        one = F.when(F.col("zeros") + F.col("ones") > 0, mixed + left * own).otherwise(F.col("one_above"))
+        joined = level.withColumn("above", shortened(depth - 1) if depth else F.lit(0).cast("long")).join(above, "above")
+        above = joined.select(F.col("node").alias("above"), mixed.alias("mixed_above"), left.alias("left_above"), one.alias("one_above"))
+    return above.select(F.col("above").alias("node"), F.col("one_above").alias("one"))
+
+
+def step_scores(steps: DataFrame) -> DataFrame:
+    """``step``, ``seen`` and ``score``, the log10 probability of the step's byte in its context."""
+    made = F.struct(F.col("node").bitwiseAND(F.lit(255)).cast("int").alias("made"), "one")
+    chances = tree(steps).groupBy(F.col("node").bitwiseAND(F.lit(~255)).alias("context")).agg(F.map_from_entries(F.collect_list(made)).alias("chances"))
+    byte, total = F.col("step").bitwiseAND(F.lit(255)).cast("int"), F.lit(0.0)
+    for bit in range(8):
+        one = F.col("chances")[F.shiftright(byte + 256, 8 - bit)]
+        total = total + F.log10(F.when(F.shiftright(byte, 7 - bit).bitwiseAND(F.lit(1)) == 1, one).otherwise(1 - one))
+    return steps.withColumn("context", F.col("step").bitwiseAND(F.lit(~255))).join(chances, "context").select("step", "seen", total.alias("score"))
+
+
+def score(docs: DataFrame, learns: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Log10 probability of every whole text, next to that of a word model.
 
     The model learns from the rows where ``learns`` is true. Returns ``key``, ``learnt``,
     ``n_tokens`` (words and one end sign), ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` (words drawn independently with their
     smoothed training frequency), ``score``, and ``bits_per_byte``, the code length.
-    Null texts count as empty, and null is a language; a row's own language
-    plays no part in its score. With nothing to learn from, all bytes are
+    Null texts count as empty. With nothing to learn from, all bytes are
     equally likely.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col(key).alias("id"), F.coalesce(learns, F.lit(False)).alias("learnt"), F.col(text).alias("text"), F.col(language).cast("string").alias("language"))
-    rows, texts = with_tree(rows, "language")
-    trees, learnt_texts = len(texts), sum(texts)
-    counted = saved(word_counts(rows, trees), "words")
-    number = F.aggregate("n", F.lit(0).cast("long"), lambda a, b: a + b)
-    tokens, kinds = counted.select(number.alias("n")).where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    rows = docs.select(F.col(key).alias("id"), F.coalesce(learns, F.lit(False)).alias("learnt"), F.col(text).alias("text"))
+    learnt_texts = rows.where("learnt").count()
+    counted = saved(word_counts(rows), "words")
+    tokens, kinds = counted.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens, kinds = tokens + learnt_texts, kinds + (learnt_texts > 0)
-    grown = learnt_trees(saved(step_counts(counted, trees), "steps"), texts)
-    sent = spark.sparkContext.broadcast([(t.nodes, [x.astype(np.float32) for x in t.ones]) for t in grown])
     size = tokens + SMOOTHING * (kinds + 1)
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = [ContextTree(*t) for t in sent.value]
-        for words, numbers in large_batches(batches):
-            steps, starts = byte_steps(words)
-            unique, at = np.unique(steps, return_inverse=True)
-            sums = [pa.array(np.add.reduceat(t.log10(unique)[at], starts)) for t in own]
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(numbers.sum(axis=1)), *sums], ["word", "n", *names])
-
-    names = [f"score_{i}" for i in range(trees)]
-    of_trees = ", ".join(f"{c} double" for c in names)
-    weighed = saved(counted.mapInArrow(weigh, f"word binary, n long, {of_trees}"), "weights")
-    often = weighed.where(F.col("n") >= max(tokens / FREQUENT, 1)).toArrow()  # at most FREQUENT rows
-    base = np.log10((often["n"].to_numpy() + SMOOTHING) / size)
-    table = spark.sparkContext.broadcast((often["word"].to_pylist(), np.column_stack([base, *(often[c].to_numpy() for c in names)])))
-    ends = np.array([np.log10((learnt_texts + SMOOTHING) / size), *(t.log10(np.array([AT_START | END]))[0] for t in grown)])
+    often = counted.where(F.col("n") >= max(tokens / FREQUENT, 1)).toArrow()  # at most FREQUENT rows
+    scored = saved(step_scores(saved(step_counts(rows), "steps")), "step-scores")
+    octets = scored.agg(F.coalesce(F.sum("seen"), F.lit(0))).first()[0]
+    usual = scored.where(F.col("seen") >= octets / FREQUENT_STEPS).select("step", "score").toArrow()  # at most FREQUENT_STEPS rows
+    order = np.argsort(usual["step"].to_numpy())
+    table = spark.sparkContext.broadcast(
+        (often["word"].to_pylist(), np.log10((often["n"].to_numpy() + SMOOTHING) / size), usual["step"].to_numpy()[order], usual["score"].to_numpy()[order])
+    )
+    end = np.log10((learnt_texts + SMOOTHING) / size)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh64_intdigest
 
-        words, weights = table.value
+        words, weights, steps, scores = table.value
+        steps, scores = np.append(steps, -1), np.append(scores, 0.0)
         place = {w: i for i, w in enumerate(words)}
         for batch in batches:
-            counts, sums, rare, times, cuts = [], [], [], [], [0]
-            for value in batch.column(1):
-                own = value.as_py().lower().split()
-                found = list(map(place.get, own))
-                others = Counter(w for w, i in zip(own, found) if i is None) if None in found else {}
-                at = np.array([i for i in found if i is not None], np.int64)
-                counts.append((len(own) + 1, len(at) + (learnt_texts > 0), len(value.as_py())))
-                sums.append(weights[at].sum(axis=0) + ends)
-                rare += [xxh64_intdigest(w, SEED) for w in others]
-                times += others.values()
-                cuts.append(len(rare))
-            hashes = pa.array(np.array(rare, np.uint64).view(np.int64))
-            lists = [pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), x) for x in (hashes, pa.array(times, pa.int64()))]
-            columns = [pa.array(x) for x in (*np.array(counts, np.int64).reshape(-1, 3).T, *np.array(sums).reshape(-1, 1 + trees).T)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns, *lists], ["row", "n_tokens", "n_known", "octets", "base", *names, "rare", "times"])
-
-    numbered = rows.select(F.struct("id", "learnt", F.monotonically_increasing_id().alias("at")).alias("row"), text_bytes("text"))
-    schema = f"row {numbered.schema['row'].dataType.simpleString()}, n_tokens long, n_known long, octets long, base double, {of_trees}, rare array<bigint>, times array<bigint>"
+            for part, texts in blocks(batch, 1):
+                counts, rare, times, cuts = [], [], [], [0]
+                for own in texts:
+                    found = list(map(place.get, own))
+                    others = Counter(w for w, i in zip(own, found) if i is None) if None in found else {}
+                    at = np.array([i for i in found if i is not None], np.int64)
+                    counts.append((len(own) + 1, len(at) + (learnt_texts > 0), weights[at].sum() + end))
+                    rare += [xxh64_intdigest(w, SEED) for w in others]
+                    times += others.values()
+                    cuts.append(len(rare))
+                n_tokens, n_known, base = zip(*counts)
+                hashes = pa.array(np.array(rare, np.uint64).view(np.int64))
+                lists = [pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), x) for x in (hashes, pa.array(times, pa.int64()))]
+                own, sizes = text_steps(texts)
+                each, at = np.unique(own, return_inverse=True)
+                near = np.searchsorted(steps[:-1], each)
+                known = steps[near] == each
+                sums = np.add.reduceat(np.where(known, scores[near], 0)[at], np.cumsum(sizes) - sizes)
+                missing = np.flatnonzero(~known[at])
+                bounds = np.searchsorted(missing, np.append(0, np.cumsum(sizes)))
+                lists.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(own[missing])))
+                columns = [pa.array(n_tokens, pa.int64()), pa.array(n_known, pa.int64()), pa.array(base, pa.float64()), pa.array(sums)]
+                yield pa.RecordBatch.from_arrays([part.column(0), *columns, *lists], ["row", "n_tokens", "n_known", "base", "score", "rare", "times", "steps"])
+
+    row = F.struct("id", "learnt", F.octet_length(text_bytes("text")).alias("octets"), F.monotonically_increasing_id().alias("at"))
+    numbered = rows.select(row.alias("row"), text_bytes("text"))
+    schema = f"row {numbered.schema['row'].dataType.simpleString()}, n_tokens long, n_known long, base double, score double, rare array<bigint>, times array<bigint>, steps array<bigint>"
     heads = saved(numbered.mapInArrow(look_up, schema), "scores")
-    weights = weighed.select(
-        F.xxhash64("word").alias("hash"), (F.col("n") > 0).cast("long").alias("n_known"), F.log10((F.col("n") + SMOOTHING) / size).alias("base"), *names
-    )
-    summed = ["n_known", "base", *names]
-    tails = (
-        heads.select(F.col("row.at").alias("at"), F.inline(F.arrays_zip(F.col("rare").alias("hash"), F.col("times").alias("times"))))
-        .join(weights, "hash")
-        .groupBy("at")
-        .agg(*[F.sum(F.col("times") * F.col(c)).alias(f"rare_{c}") for c in summed])
+    summed = ["n_known", "base", "score"]
+    at = F.col("row.at").alias("at")
+    rare_words = (
+        heads.select(at, F.inline(F.arrays_zip(F.col("rare").alias("hash"), F.col("times").alias("times"))))
+        .join(counted.select(F.xxhash64("word").alias("hash"), "n"), "hash")
+        .select("at", (F.col("times") * (F.col("n") > 0).cast("long")).alias("n_known"), (F.col("times") * F.log10((F.col("n") + SMOOTHING) / size)).alias("base"), F.lit(0.0).alias("score"))
     )
+    rare_steps = heads.select(at, F.explode("steps").alias("step")).join(scored, "step").select("at", F.lit(0).cast("long").alias("n_known"), F.lit(0.0).alias("base"), "score")
+    tails = rare_words.unionByName(rare_steps).groupBy("at").agg(*[F.sum(c).alias(f"rare_{c}") for c in summed])
     whole = heads.join(tails, F.col("row.at") == F.col("at"), "left").withColumns({c: F.col(c) + F.coalesce(f"rare_{c}", F.lit(0)) for c in summed})
-    shares = [float(np.log10((n + 1) / (learnt_texts + trees))) for n in texts]
-    likely = whole.withColumn("each", F.array(*[F.col(c) + x for c, x in zip(names, shares)])).withColumn("most", F.array_max("each"))
-    mixed = F.col("most") + F.log10(F.aggregate("each", F.lit(0.0), lambda a, x: a + F.pow(F.lit(10.0), x - F.col("most"))))
-    return likely.select(
+    return whole.select(
         F.col("row.id").alias(key),
         F.col("row.learnt").alias("learnt"),
         "n_tokens",
         "n_known",
         F.lit(tokens).cast("long").alias("train_tokens"),
         F.col("base").alias("base_score"),
-        mixed.alias("score"),
-        (-mixed * float(np.log2(10)) / (F.col("octets") + 1)).alias("bits_per_byte"),
+        "score",
+        (-F.col("score") * math.log2(10) / (F.col("row.octets") + 1)).alias("bits_per_byte"),
     )

@@ -55,14 +55,23 @@ def test_byte_model_is_a_distribution_that_knows_its_words(spark):
         assert abs(r.base_score - base) < 1e-6 and r.score < 0
     assert found[62].bits_per_byte > 3 * found[55].bits_per_byte  # unseen words against a held-out text of known ones
     assert language_model.score(df.limit(0), F.lit(True)).count() == 0
-    import numpy as np
-
-    words = [w.encode() for w in WORDS]
-    steps, _ = language_model.byte_steps(words)
-    depths = [np.unique(steps & (1 << 8 * (d + 1)) - 1, return_counts=True) for d in range(language_model.DEPTH + 1)]
-    tree = language_model.ContextTree.grown(depths)
-    for context in (steps[3] >> 8 << 8, language_model.AT_START, 0x7A7A00):
-        assert abs((10 ** tree.log10(context | np.arange(256))).sum() - 1) < 1e-9
+    steps, _ = language_model.text_steps([[w.encode() for w in WORDS]])
+    contexts = (int(steps[3]) >> 8 << 8, int(steps[0]) >> 8 << 8, 0x7A7A00)
+    counts = Counter(steps.tolist())
+    rows = [(s, counts[s], 1) for s in {*counts, *(c | b for c in contexts for b in range(256))}]
+    chances = {r.step: 10**r.score for r in language_model.step_scores(spark.createDataFrame(rows, "step long, n long, seen long")).collect()}
+    for context in contexts:
+        assert abs(sum(chances[context | b] for b in range(256)) - 1) < 1e-9
+
+
+def test_byte_model_reads_across_words_and_keeps_rare_contexts(spark, monkeypatch):
+    docs = [(i, " ".join(WORDS)) for i in range(40)] + [(40, " ".join(WORDS)), (41, " ".join(reversed(WORDS))), (42, "zebra quilt"), (43, "zebra quilt")]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    found = {r.doc_id: r.score for r in language_model.score(df, ~F.col("doc_id").isin(40, 41, 43)).collect()}
+    assert found[40] > found[41] + 5
+    monkeypatch.setattr(language_model, "FREQUENT_STEPS", 1)  # no step is frequent enough to be looked up in tasks
+    joined = {r.doc_id: r.score for r in language_model.score(df, ~F.col("doc_id").isin(40, 41, 43)).collect()}
+    assert all(abs(joined[i] - found[i]) < 1e-6 for i in found)
 
 
 def test_quality_rules_keep_prose_and_drop_junk(spark):
