@@ -1,7 +1,8 @@
 """Licences of source files: from notices in their text, or from their folder.
 
-Lines of a file are compared with licence templates by the cosine of their
-TF-IDF vectors. A licence file (``LICENSE``, ``COPYING``, ...) covers its folder, and
+The comment that opens a file is compared as a whole with the standard headers
+of licences, a licence file with their full texts, and single lines with short
+notices, all by the cosine of their TF-IDF vectors. A licence file (``LICENSE``, ``COPYING``, ...) covers its folder, and
 a file without a notice of its own inherits from the nearest folder above it
 that has one. Everything is built-in functions, joins and aggregates.
 """
@@ -9,14 +10,15 @@ that has one. Everything is built-in functions, joins and aggregates.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lifespark.llm.support import saved
 
-# Name and characteristic wording of common licences.
-TEMPLATES = (
+# Names of common licences and how single lines refer to them.
+NOTICES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -27,7 +29,14 @@ TEMPLATES = (
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International"),
 )
+# CC-BY-4.0 and CC-BY-NC-4.0 are there as CC-BY-SA-4.0 with its differing clauses changed: to compare with, not to quote.
+TEXTS = Path(__file__).parent / "license_texts"  # standard headers and whole texts, named by licence
+BLOCK_COMMENT = r"""(?s)\A(?:#![^\n]*\n)?\s*(/\*.*?\*/|<!--.*?-->|\(\*.*?\*\)|\"{3}.*?\"{3}|'{3}.*?'{3})"""
+COMMENT_LINE = r"^\s*(//|#|--|;|%|\*|$)"
 # Words too common to tell licences apart.
 COMMON = ("a an and any are as at be by for from has in is it not of on or our that the this to under use was with without").split()
 LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|copyright)([.-][^/]*)?$"
@@ -44,9 +53,17 @@ def weighed_terms(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
     return rows.select(*keys, F.explode(terms(F.col(text))).alias("term")).groupBy(*keys, "term").agg(F.count("*").alias("tf"))
 
 
-def notices(files: DataFrame, templates: DataFrame, key: str, text: str, similarity: float) -> DataFrame:
-    """Best template of each ``key`` whose text has a line close to one:
-    ``license`` and ``similarity``.
+def opening(text: Column) -> Column:
+    """The comment at the start of a source text; empty without one."""
+    lines = F.split(text, "\n")
+    code = F.array_position(F.transform(lines, lambda x: F.regexp_like(x, F.lit(COMMENT_LINE))), False)
+    block = F.regexp_extract(text, BLOCK_COMMENT, 1)
+    return F.when(block != "", block).otherwise(F.array_join(F.when(code > 0, F.slice(lines, 1, (code - 1).cast("int"))).otherwise(lines), "\n"))
+
+
+def notices(files: DataFrame, templates: DataFrame, key: str, text: str, similarity: float, whole: bool = False) -> DataFrame:
+    """Best template of each ``key`` whose text has a line close to one, or is
+    close to one as a ``whole``: ``license`` and ``similarity``.
 
     Inverse document frequency is that of the templates, and a word that none
     has weighs as much as the rarest. Only lines with a template's telling
@@ -66,7 +83,10 @@ def notices(files: DataFrame, templates: DataFrame, key: str, text: str, similar
     telling = model.withColumn("covered", F.sum(F.col("part") ** 2).over(upwards)).where(F.col("covered") >= similarity**2)
     signs = telling.agg(F.concat_ws("|", F.array_sort(F.collect_set("term"))).alias("signs"))  # words of the templates
     lines = F.filter(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), lambda x: F.regexp_like(F.lower(x), F.concat(F.lit(r"(?<![\p{L}\p{N}])("), F.col("signs"), F.lit(r")(?![\p{L}\p{N}])"))))
-    found = files.join(F.broadcast(signs)).select(key, F.posexplode(lines).alias("line", "notice"))
+    if whole:
+        found = files.select(key, F.lit(0).alias("line"), F.col(text).alias("notice"))
+    else:
+        found = files.join(F.broadcast(signs)).select(key, F.posexplode(lines).alias("line", "notice"))
     own = weighed_terms(found, [key, "line"], "notice").join(F.broadcast(idf), "term", "left").join(F.broadcast(unseen))
     own = own.withColumn("weight", F.col("tf") * F.coalesce("idf", "unseen"))
     lengths = own.groupBy(key, "line").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"), F.collect_list(F.struct("term", "weight")).alias("own"))
@@ -102,14 +122,22 @@ def scan(
     """One row per file: ``key``, ``license``, ``similarity`` of its own notice, and
     ``source``, the folder that it inherits from (null with an own notice).
 
-    ``templates`` has ``license`` and ``text``; :data:`TEMPLATES` by default. ``key`` identifies
-    a file. Files without a notice, null texts included, inherit; those
+    ``templates`` has ``license`` and ``text``, for lines and wholes alike; by default lines
+    are compared with :data:`NOTICES` and wholes with :data:`TEXTS`. A whole that
+    matches outweighs any line. ``key`` identifies a file. Files without a notice, null texts included, inherit; those
     with a null path can't. Where a folder has several licence files, the
     closest match covers it. Without any licence the columns are null.
     """
-    templates = templates or files.sparkSession.createDataFrame(list(TEMPLATES), "license string, text string")
+    schema = "license string, text string"
+    short = templates or files.sparkSession.createDataFrame(list(NOTICES), schema)
+    full = templates or files.sparkSession.createDataFrame([(p.stem, p.read_text()) for p in sorted(TEXTS.glob("*/*.txt"))], schema)
     rows = files.select(F.col(key).alias("_key"), F.col(path).alias("_path"), F.col(text).alias("_text"))
-    found = saved(notices(rows, templates, "_key", "_text", similarity), "notices")
+    is_license = F.coalesce(F.col("_path").rlike(LICENSE_FILE), F.lit(False))
+    wholes = rows.select("_key", F.when(is_license, F.col("_text")).otherwise(opening(F.col("_text"))).alias("_whole")).where("_whole <> ''")
+    matches = notices(rows, short, "_key", "_text", similarity).withColumn("whole", F.lit(False))
+    matches = matches.unionByName(notices(wholes, full, "_key", "_whole", similarity, whole=True).withColumn("whole", F.lit(True)))
+    best = F.max_by(F.struct("license", "similarity"), F.struct("whole", "similarity")).alias("best")
+    found = saved(matches.groupBy("_key").agg(best).select("_key", "best.license", "best.similarity"), "notices")
     own = rows.select("_key", "_path", folder(F.col("_path")).alias("folder")).join(found, "_key", "left")
     licensed = (
         own.where(F.col("license").isNotNull() & F.col("_path").rlike(LICENSE_FILE))

@@ -95,3 +95,15 @@ def test_licences_come_from_notices_or_the_nearest_folder(spark):
     found = {r.id: (r.license, r.source) for r in licenses.scan(rows, key="id").collect()}
     assert found == {0: ("MIT", None), 1: ("MIT", ""), 2: ("GPL-3.0", None), 3: ("GPL-3.0", "a/b"), 4: ("MIT", None), 5: ("MIT", ""), 6: (None, None), 7: ("MIT", "")}
     assert licenses.scan(rows.limit(0), key="id").count() == 0
+
+
+def test_licences_come_from_whole_headers_and_licence_files(spark):
+    """The standard wording, wrapped and commented as usual, with a made-up owner."""
+    whole = {p.stem: p.read_text() for p in (licenses.TEXTS / "whole").glob("*.txt")}
+    header = {p.stem: "Copyright (C) 2020 Some Owner\n\n" + p.read_text() for p in (licenses.TEXTS / "headers").glob("*.txt")}
+    files = [(f"{name}/LICENSE", text, name) for name, text in whole.items()] + [(f"{name}/a/x.py", "import os", name) for name in whole]
+    files += [(f"h/{name}.c", "/*\n" + text + "*/\nint x;", name) for name, text in header.items()]
+    files += [(f"h/{name}.py", "".join(f"# {line}\n" for line in text.splitlines()) + "import os\n", name) for name, text in header.items()]
+    files += [("h/cc.md", "text\nCreative Commons Attribution 4.0 International\n", "CC-BY-4.0"), ("h/none.py", "# Reads the rows of a table\nimport os\n", None)]
+    found = {r.path: r.license for r in licenses.scan(spark.createDataFrame(files, "path string, text string, want string")).collect()}
+    assert found == {path: want for path, _, want in files}
