@@ -18,7 +18,8 @@ import base64
 import hashlib
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,78 +31,96 @@ from lifespark.llm.subwords import SPACE_SIGN, model_bytes
 from lifespark.llm.support import saved
 
 FREQUENT = 1 << 20  # pairs with at least this share of all counts are looked up in tasks
-BLOCK = 2_000_000  # characters of text aligned at once
-KNOWN_WORDS = 300_000
-KNOWN_LENGTH = 64
-
-
-class Known(dict):
-    """Token ids of words met before; asks ``encode`` for others."""
-
-    def __init__(self, encode: Callable[[str], list[int]]):
-        self.encode = encode
-
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.encode(word), np.int32).tobytes()
-        if len(word) <= KNOWN_LENGTH:
-            if len(self) >= KNOWN_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
+BLOCK = 4_000_000  # characters of text aligned at once
+KNOWN_WORDS = 1_000_000
+KNOWN_IDS = 8_000_000
 
 
 class Tokenizers:
-    """Both vocabularies: token ids of a text, and the bytes of every id."""
+    """Both vocabularies: token ids of texts, and the number of bytes of every id."""
 
     def __init__(self, ranks: bytes, model: bytes):
         import sentencepiece
         import tiktoken
 
         table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines()) if a}
-        merges = tiktoken.Encoding("aligned", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
-        pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        octets = [bytes([int(p[3:5], 16)]) if pieces.is_byte(i) else p.replace(SPACE_SIGN, " ").encode() for i, p in enumerate(map(pieces.id_to_piece, range(len(pieces))))]
+        self.merges = tiktoken.Encoding("aligned", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+        self.pieces = pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.octets = [bytes([int(p[3:5], 16)]) if pieces.is_byte(i) else p.replace(SPACE_SIGN, " ").encode() for i, p in enumerate(map(pieces.id_to_piece, range(len(pieces))))]
         self.a_sizes = np.zeros(max(table.values()) + 1, np.int64)
         self.a_sizes[list(table.values())] = list(map(len, table))
-        self.b_sizes = np.array(list(map(len, octets)), np.int64)
-
-        def b_ids(word: str) -> list[int]:
-            """No ids where the pieces don't give the word's bytes back."""
-            ids = pieces.encode(word)
-            return ids if b"".join(map(octets.__getitem__, ids)) == b" " + word.encode() else []
-
-        self.a, self.b = Known(lambda word: merges.encode_ordinary(" " + word)), Known(b_ids)
-        self.whole = any(" " in o.decode(errors="replace").lstrip(" ") for o in octets)
-
-    def __call__(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of a space and the text on both sides, or none if the bytes of one side differ.
-
-        Neither vocabulary has a token that holds a word's end and the space
-        after it, so texts are cut there and each distinct word is encoded once.
+        self.b_sizes = np.array(list(map(len, self.octets)), np.int64)
+        self.whole = any(" " in o.decode(errors="replace").lstrip(" ") for o in self.octets)
+        self.forget()
+
+    def forget(self) -> None:
+        self.place: dict[str, int] = {}
+        self.ids = [np.zeros(0, np.int32), np.zeros(0, np.int32)]
+        self.ends = [np.zeros(1, np.int64), np.zeros(1, np.int64)]
+
+    def learn(self, words: list[str]) -> None:
+        """Encode words not met before. A word whose bytes the pieces don't give back gets none of them."""
+        inner = [w for w in words if w.strip() == w]
+        edged = [w for w in words if w.strip() != w]
+        words = inner + edged
+        octets = [b" " + w.encode() for w in words]
+        # Words without white space at their ends are encoded as one line and cut apart by their bytes.
+        a = [self.merges.encode_ordinary(w) for w in [" " + " ".join(inner), *[" " + w for w in edged]]] if words else []
+        a = np.fromiter(chain.from_iterable(a), np.int32)
+        a_cuts = np.searchsorted(np.cumsum(self.a_sizes[a]), np.cumsum(list(map(len, octets))), "left") + 1
+        b = self.pieces.encode(words, num_threads=1)
+        if b"".join(map(self.octets.__getitem__, chain.from_iterable(b))) != b"".join(octets):
+            b = [ids if b"".join(map(self.octets.__getitem__, ids)) == o else [] for ids, o in zip(b, octets)]
+        self.place.update(zip(words, range(len(self.place), len(self.place) + len(words))))
+        for side, (ids, cuts) in enumerate(((a, a_cuts), (np.fromiter(chain.from_iterable(b), np.int32), np.cumsum(list(map(len, b)), dtype=np.int64)))):
+            self.ends[side] = np.append(self.ends[side], cuts + len(self.ids[side]))
+            self.ids[side] = np.append(self.ids[side], ids)
+
+    def __call__(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For both sides, the ids of all texts, each with a space before it, and their number in each text.
+
+        A text has none if its bytes on one side differ from it. Neither
+        vocabulary has a token that holds a word's end and the space after it, so
+        texts are cut there and each distinct word is encoded once.
         """
-        if not text:
-            words = []
-        elif self.whole:
-            words = [text]
-        else:
-            words = CUT.split(text) if IRREGULAR.search(text) else text.split(" ")
-        a, b = (np.frombuffer(b"".join(map(side.__getitem__, words)), np.int32) for side in (self.a, self.b))
-        return (a, b) if self.a_sizes[a].sum() == self.b_sizes[b].sum() else (a[:0], b[:0])
+        words = [([text] if self.whole else CUT.split(text) if IRREGULAR.search(text) else text.split(" ")) if text else [] for text in texts]
+        if len(self.place) > KNOWN_WORDS or len(self.ids[0]) > KNOWN_IDS:
+            self.forget()
+        counts = np.fromiter(map(len, words), np.int64, len(words))
+        flat = list(chain.from_iterable(words))
+        at = np.fromiter(map(self.place.get, flat, repeat(-1)), np.int64, len(flat))
+        new = np.flatnonzero(at < 0).tolist()
+        if new:
+            self.learn(list({flat[i] for i in new}))
+            at[new] = [self.place[flat[i]] for i in new]
+        text = np.repeat(np.arange(len(texts)), counts)
+        sides = []
+        for ids, ends, sizes in zip(self.ids, self.ends, (self.a_sizes, self.b_sizes)):
+            first, n = ends[at], ends[at + 1] - ends[at]
+            found = ids[np.repeat(first - (np.cumsum(n) - n), n) + np.arange(n.sum())]
+            tokens = np.bincount(text, n, len(texts)).astype(np.int64)
+            sides.append((found, tokens, between(sizes[found], np.append(0, np.cumsum(tokens)))))
+        same = sides[0][2] == sides[1][2]
+        return [(found[np.repeat(same, tokens)].astype(np.int64), tokens * same) for found, tokens, _ in sides]
 
 
 IRREGULAR, CUT = re.compile(r"\s\s|\A\s|\s\Z"), re.compile(r"(?<=\S) (?=\S)")
 
 
-def links(a_sizes: np.ndarray, b_sizes: np.ndarray, a_doc: np.ndarray, b_doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of every two tokens that share bytes, from the tokens' sizes and documents."""
+def links(a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of every two tokens that share bytes, from the tokens' sizes.
+
+    Starts are counted on from document to document, and both sides of a document
+    have equally many bytes, so each document's starts are keys of its own.
+    """
     import pandas as pd
 
-    def side(sizes: np.ndarray, doc: np.ndarray, name: str) -> pd.DataFrame:
+    def side(sizes: np.ndarray, name: str) -> pd.DataFrame:
         start = np.cumsum(sizes) - sizes
-        return pd.DataFrame({"doc": doc, "start": start, name: np.arange(len(sizes)), f"{name}_start": start})
+        return pd.DataFrame({"start": start, name: np.arange(len(sizes)), f"{name}_start": start})
 
-    a, b = side(a_sizes, a_doc, "a"), side(b_sizes, b_doc, "b")
-    of_a, of_b = pd.merge_asof(a, b, on="start", by="doc"), pd.merge_asof(b, a, on="start", by="doc")
+    a, b = side(a_sizes, "a"), side(b_sizes, "b")
+    of_a, of_b = pd.merge_asof(a, b, on="start"), pd.merge_asof(b, a, on="start")
     of_b = of_b[of_b["a_start"] != of_b["b_start"]]  # tokens that start together are in both
     return np.concatenate([of_a["a"], of_b["a"]]), np.concatenate([of_a["b"], of_b["b"]])
 
@@ -117,24 +136,22 @@ def aligned(docs: DataFrame, key: str, text: str, ranks: bytes, model: bytes) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = Tokenizers(*sent.value)
-        width = len(both.b_sizes)
-        marked = [f"{i}{mark}".encode() for n, ends in ((len(both.a_sizes), ",|"), (width, ",;")) for i in range(n) for mark in ends]
+        marked = [f"{i}{mark}".encode() for n, ends in ((len(both.a_sizes), ",|"), (len(both.b_sizes), ",;")) for i in range(n) for mark in ends]
         for batch in batches:
-            ids, begin, size = [], 0, 0
+            texts, begin, size = [], 0, 0
             for i, value in enumerate(batch.column(1), 1):
-                own = value.as_py() or ""
-                ids.append(both(own))
-                size += len(own)
+                texts.append(value.as_py() or "")
+                size += len(texts[-1])
                 if size >= BLOCK or i == batch.num_rows:
-                    yield pa.RecordBatch.from_arrays([*batch.slice(begin, i - begin).select(["id", "at"]).columns, *block(both, marked, ids)], names)
-                    ids, begin, size = [], i, 0
+                    part = batch.slice(begin, i - begin).select(["id", "at"])
+                    yield pa.RecordBatch.from_arrays([*part.columns, *block(both, marked, both(texts))], names)
+                    texts, begin, size = [], i, 0
 
-    def block(both: Tokenizers, marked: list[bytes], ids: list[tuple[np.ndarray, np.ndarray]]) -> list[pa.Array]:
-        (a, a_n), (b, b_n) = ((np.concatenate(x).astype(np.int64), np.array(list(map(len, x)))) for x in zip(*ids))
+    def block(both: Tokenizers, marked: list[bytes], sides: list[tuple[np.ndarray, np.ndarray]]) -> list[pa.Array]:
+        (a, a_n), (b, b_n) = sides
         a_cuts, b_cuts = np.append(0, np.cumsum(a_n)), np.append(0, np.cumsum(b_n))
-        a_doc, b_doc = np.repeat(np.arange(len(ids)), a_n), np.repeat(np.arange(len(ids)), b_n)
         a_sizes, b_sizes = both.a_sizes[a], both.b_sizes[b]
-        left, right = links(a_sizes, b_sizes, a_doc, b_doc)
+        left, right = links(a_sizes, b_sizes)
         a_ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
         a_last, b_last = np.isin(a_ends, b_ends), np.isin(b_ends, a_ends)
         # A group's A ids come first, then its B ids, each with the mark that follows it.
@@ -145,10 +162,11 @@ def aligned(docs: DataFrame, key: str, text: str, ranks: bytes, model: bytes) ->
         cuts = (a_cuts + b_cuts).tolist()
         texts = [b"".join(map(marked.__getitem__, line[i:j].tolist()))[:-1] for i, j in zip(cuts, cuts[1:])]
         number = a[left] * len(both.b_sizes) + b[right]
-        at, (kinds, times) = a_doc[left], np.unique(a_doc[left] << 40 | number, return_counts=True)
-        offsets = pa.array(np.searchsorted(kinds >> 40, np.arange(len(ids) + 1)), pa.int32())
+        at = np.repeat(np.arange(len(a_n)), a_n)[left]
+        kinds, times = np.unique(at << 40 | number, return_counts=True)
+        offsets = pa.array(np.searchsorted(kinds >> 40, np.arange(len(a_n) + 1)), pa.int32())
         lists = [pa.ListArray.from_arrays(offsets, pa.array(x.astype(t))) for x, t in ((kinds & (1 << 40) - 1, np.int64), (times, np.int32))]
-        numbers = [a_n, b_n, between(a_last, a_cuts), np.bincount(at, minlength=len(ids))]
+        numbers = [a_n, b_n, between(a_last, a_cuts), np.bincount(at, minlength=len(a_n))]
         return [*[pa.array(n, pa.int64()) for n in numbers], pa.array([hashlib.sha256(t).hexdigest() if t else "" for t in texts]), *lists]
 
     names = ["id", "at", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"]
