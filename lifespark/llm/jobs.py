@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifespark.llm import language_model, packing, quality, simhash, subwords, toxicity, vectors
+from lifespark.llm import alignment, language_model, packing, personal_data, quality, simhash, subwords, toxicity, vectors
 from lifespark.llm.support import fold
 
 
@@ -68,3 +68,14 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_subwords(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible sampled segmentation of every document."""
     return subwords.encode(table(spark, data_dir, "documents"))
+
+
+def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document, by patterns and by a field trained on them."""
+    documents = table(spark, data_dir, "documents")
+    return personal_data.digests(personal_data.find(documents, personal_data.train(documents)))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of the byte-level and the piece vocabulary match in every document."""
+    return alignment.align(table(spark, data_dir, "documents"))
