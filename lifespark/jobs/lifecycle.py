@@ -20,6 +20,8 @@ from lifespark.plans.lifecycle import (
     SNAPSHOT,
     TRANSITIONS,
     Run,
+    registry_as_of,
+    registry_history,
     registry_text_run,
     run_by_playtime,
     run_with_arrivals,
@@ -297,8 +299,12 @@ def run_history_as_arrived(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_history_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry left by the last scheduled run of the chain."""
     store = _history(spark, data_dir)
-    last = max(store.commits())
-    return store.read(REGISTRY, [last], SCHEMAS[REGISTRY]).select("user_id", "birthdate")
+    return registry_as_of(store, max(store.commits()))
+
+
+def registry_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry rows of all scheduled runs, each with the runs that wrote and replaced it."""
+    return registry_history(_history(spark, data_dir))
 
 
 def run_history_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,15 +26,19 @@ from lifespark.operators.activity import filter_trailing_window, window_days_per
 def registry_copies(registry: DataFrame) -> DataFrame:
     """``(user_id, birthdate, copies)``: the registry with identical rows
     collapsed into a count. One user's rows then number at most its distinct
-    birthdates, which the calendar bounds, so no key can flood a join."""
-    return registry.groupBy("user_id", "birthdate").agg(F.count(F.lit(1)).alias("copies"))
+    birthdates, which the calendar bounds, so no key can flood a join. A registry
+    that already counts its copies may still hold a row several times."""
+    n = F.sum("copies") if "copies" in registry.columns else F.count(F.lit(1))
+    return registry.groupBy("user_id", "birthdate").agg(n.alias("copies"))
 
 
 def repeat_copies(df: DataFrame) -> DataFrame:
-    """Restore the multiplicity kept in ``copies`` (null counts as one)."""
-    return df.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.coalesce(F.col("copies"), F.lit(1))))).drop(
-        "_copy", "copies"
-    )
+    """Restore the multiplicity kept in ``copies`` (null counts as one), in
+    portions of 10,000, so that no array grows with it."""
+    left = F.col("copies") - F.col("_from")
+    portions = df.withColumn("_from", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("copies"), F.lit(1)) - 1, F.lit(10_000))))
+    times = F.least(F.coalesce(left, F.lit(1)), F.lit(10_000)).cast("int")
+    return portions.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), times))).drop("_from", "_copy", "copies")
 
 
 def with_birthdate(window_users: DataFrame, registry: DataFrame, as_of, new_days: int) -> DataFrame:

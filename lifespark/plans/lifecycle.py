@@ -7,7 +7,8 @@ previous run, and writes three tables under its date:
   user seen in the window (``paired`` records whether a registry row was
   matched, which the registry update needs);
 * ``registry``: ``(user_id, birthdate)`` after adding new users and filling
-  missing birthdates with ``as_of``;
+  missing birthdates with ``as_of``. Runs that carry on from each other add only
+  what they change to one table (:mod:`lifespark.sinks.registry`);
 * ``counts``: ``(state, n_users)``, users per state, none for an empty
   state.
 
@@ -43,6 +44,7 @@ from lifespark.operators.playtime import minutes_per_user
 from lifespark.operators.runs import run_days, valid_days
 from lifespark.operators.snapshots import latest_prior
 from lifespark.operators.transitions import transition_counts
+from lifespark.sinks.registry import RegistryTable, added_rows, first_rows
 from lifespark.sinks.store import Commit, RunStore, new_attempt
 from lifespark.sinks.text import export_text
 
@@ -105,7 +107,7 @@ def window_activity_by_run(
 
 
 def write_run(
-    store: RunStore, window_users: DataFrame, registry: DataFrame, run: Run, attempt: str, per_pair: bool = True
+    store: RunStore, window_users: DataFrame, registry: DataFrame, run: Run, attempt: str
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Label ``run`` and write its snapshot, registry and counts as one
     attempt; returns the three as stored. They stay invisible to readers
@@ -121,7 +123,7 @@ def write_run(
         return store.spark.read.parquet(store.write(df, table, run.key, attempt))
 
     snap = stored(label_users(window_users, registry, run.as_of, run.min_days, run.new_days), SNAPSHOT)
-    updated = stored(update_registry(registry, snap, run.as_of, per_pair), REGISTRY)
+    updated = stored(update_registry(registry, snap, run.as_of), REGISTRY)
     return snap, updated, stored(state_counts(snap), COUNTS)
 
 
@@ -162,20 +164,30 @@ def dated_run(store: RunStore, log: DataFrame, registry: DataFrame, snapshots: D
     the store's own runs and the archived ``(as_of, user_id, state)`` rows of
     ``snapshots``; where both hold a date, the store's counts. The registry is
     that of the store's latest earlier run, or ``registry`` when it has none.
-    Every registry row is kept once, so daily runs never multiply it. All
-    outputs become current together.
+    The run adds what it changes to the store's registry table. All outputs
+    become current together. Running an earlier date again puts later ones out of
+    date; they stay so until they run again.
     """
     attempt = new_attempt()
-    last = max((c for c in store.commits().values() if c.key < run.key), key=lambda c: c.key, default=None)
-    if last is not None:
-        registry = store.rows(REGISTRY, [(last.key, last.attempt)], SCHEMAS[REGISTRY]).drop("key")
+    earlier = [c for c in store.chain() if c.key < run.key]
+    last = earlier[-1] if earlier else None
+    table = RegistryTable(store)
+    if last is None:
+        table.append(first_rows(registry, run.as_of), attempt)
+        start = table.written(attempt).where("valid_from IS NULL")
+    else:
+        start = table.as_of(last.key, earlier)
         own = store.rows(SNAPSHOT, [(last.key, last.attempt)], SCHEMAS[SNAPSHOT])
         own = own.select(F.to_date("key").alias("as_of"), "user_id", "state")
         snapshots = snapshots.where(F.col("as_of") > F.lit(as_date(last.key))).unionByName(own)
     previous = latest_prior(snapshots, run.as_of)
     users = window_days_per_user(log, run.as_of, run.window_days)
-    snap, updated, _ = write_run(store, users, registry, run, attempt, per_pair=False)
-    write_registry_text(store, updated, run, attempt)
+    labelled = label_users(users, start, run.as_of, run.min_days, run.new_days)
+    snap = store.spark.read.parquet(store.write(labelled, SNAPSHOT, run.key, attempt))
+    store.write(state_counts(snap), COUNTS, run.key, attempt)
+    table.append(added_rows(snap.withColumn("as_of", F.lit(run.as_of))), attempt)
+    updated = table.as_of(run.key, [*earlier, Commit(run.key, attempt, None, 0)])
+    write_registry_text(store, repeat_copies(updated), run, attempt)
     moves = transition_counts(previous.select("user_id", "state"), snap.select("user_id", "state"))
     stored = store.spark.read.parquet(store.write(moves, TRANSITIONS, run.key, attempt))
     export_text(stored, store.path(TRANSITION_TEXT, run.key, attempt), "\\t", ["n_users", "transition"])
@@ -256,19 +268,26 @@ def label_batch(activity: DataFrame, registry: DataFrame, runs: list[Run]) -> Da
 
 
 def run_batch(
-    store: RunStore, activity: DataFrame, registry: DataFrame, runs: list[Run], based_on: str | None
+    store: RunStore, activity: DataFrame, registry: DataFrame, runs: list[Run], earlier: list[Commit]
 ) -> list[Commit]:
     """Run consecutive dates in one pass and commit each of them.
 
-    Snapshot, counts and per-date registries of all ``runs`` are each
-    written in one job, partitioned by date; the dates are committed together
-    once everything is written. Each date's attempt id ends with the date, so
-    that a date computed from another than its predecessor is never current. The registry of a
-    date is the starting registry (filled with the first run's date) plus
-    the users added by that run and the runs before it.
+    Snapshots and counts of all ``runs`` are each written in one job,
+    partitioned by date, and the registry table gets what the runs change; the
+    dates are committed together once everything is written. Each date's attempt
+    id ends with the date, so that a date computed from another than its
+    predecessor is never current.
+
+    ``registry`` is where the first of all runs starts from; without it the runs
+    carry on from the ``earlier`` ones.
     """
     attempt = new_attempt()
-    first = runs[0].as_of
+    table = RegistryTable(store)
+    if earlier:
+        start = table.as_of(earlier[-1].key, earlier)
+    else:
+        table.append(first_rows(registry, runs[0].as_of), attempt)
+        start = table.written(attempt).where("valid_from IS NULL")
 
     def write(df: DataFrame, table: str) -> DataFrame:
         # Rebalancing on the date spreads the dates over all tasks and gives
@@ -280,20 +299,11 @@ def run_batch(
         back = store.rows(table, [(r.key, f"{attempt}-{r.key}") for r in runs], SCHEMAS[table])
         return back.withColumn("as_of", F.to_date("key")).drop("key")
 
-    snap = write(label_batch(activity, registry, runs), SNAPSHOT)
+    snap = write(label_batch(activity, start, runs), SNAPSHOT)
     write(snap.groupBy("as_of", "state").agg(F.count("user_id").alias("n_users")), COUNTS)
-    dates = F.array(*[F.lit(r.as_of) for r in runs])
-    base = registry.select(
-        "user_id", F.coalesce("birthdate", F.lit(first)).alias("birthdate"), F.explode(dates).alias("as_of")
-    )
-    added = snap.where((F.col("state") == "N") & ~F.col("paired")).select(
-        "user_id",
-        F.col("as_of").alias("birthdate"),
-        F.explode(F.filter(dates, lambda d: d >= F.col("as_of"))).alias("as_of"),
-    )
-    write(base.unionByName(added), REGISTRY)
+    table.append(added_rows(snap), attempt)
     records = []
-    previous = based_on
+    previous = earlier[-1].attempt if earlier else None
     for r in runs:
         records.append((r.key, f"{attempt}-{r.key}", previous))
         previous = records[-1][1]
@@ -332,12 +342,23 @@ def run_history(
         previous = existing.attempt
     pending = runs[len(done):]
     if pending:
-        start = registry if not done else store.rows(REGISTRY, [(done[-1].key, previous)], SCHEMAS[REGISTRY])
         activity = _materialise_activity(store, log, calendar, arrived_by_run, pending)
-        done.extend(run_batch(store, activity, start.select("user_id", "birthdate"), pending, previous))
+        done.extend(run_batch(store, activity, registry.select("user_id", "birthdate"), pending, list(done)))
     return done
 
 
+def registry_as_of(store: RunStore, date) -> DataFrame:
+    """``(user_id, birthdate)`` after the run on ``date``, repeated rows included."""
+    return repeat_copies(RegistryTable(store).as_of(date))
+
+
+def registry_history(store: RunStore) -> DataFrame:
+    """``(user_id, birthdate, valid_from, valid_to)``: every registry row with the runs
+    that wrote and replaced it. Those with ``valid_from`` null or at most a run's date,
+    and ``valid_to`` null or above it, are the registry after that run."""
+    return repeat_copies(RegistryTable(store).history())
+
+
 def _materialise_activity(
     store: RunStore, log: DataFrame, calendar: DataFrame, arrived_by_run: bool, runs: list[Run]
 ) -> DataFrame:

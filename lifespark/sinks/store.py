@@ -15,7 +15,9 @@ the latest committed attempt of each key. So
   chain can tell which later keys went stale after an earlier rerun.
 
 The log and the tables are ordinary Spark writes (JSON and Parquet) to the
-store's root, which should be on shared storage on a cluster.
+store's root, which should be on shared storage on a cluster. When the log has
+grown to many files, the next commit writes the latest record of every key to a
+new folder, which readers use from then on.
 """
 
 from __future__ import annotations
@@ -24,7 +26,6 @@ import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,6 +38,10 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("committed_ns", T.LongType()),
     ]
 )
+# Log files from which the next commit starts a new log folder.
+LOG_FILES = 50
+# Attempts begun by this process: the only ones whose outputs it may remove.
+_BEGUN: set[str] = set()
 
 
 @dataclass(frozen=True)
@@ -49,7 +54,21 @@ class Commit:
 
 def new_attempt() -> str:
     """A fresh attempt id that sorts by creation time."""
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    _BEGUN.add(attempt)
+    return attempt
+
+
+def begun_here(attempt: str) -> bool:
+    """Whether this process began the attempt, or the one whose id it extends."""
+    return attempt[:29] in _BEGUN
+
+
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """Names in a folder of any file system that Spark can reach; none if it doesn't exist."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return sorted(f.getPath().getName() for f in files.listStatus(path)) if files.exists(path) else []
 
 
 class RunStore:
@@ -81,38 +100,61 @@ class RunStore:
 
     def commit(self, key: str, attempt: str, based_on: str | None = None) -> Commit:
         """Mark ``attempt`` as the current outputs of ``key``."""
-        record = Commit(key, attempt, based_on, time.time_ns())
-        rows = [(record.key, record.attempt, record.based_on, record.committed_ns)]
-        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
-            f"{self.root}/_commits"
-        )
-        return record
+        return self.commit_many([(key, attempt, based_on)])[0]
 
     def commit_many(self, records: list[tuple[str, str, str | None]]) -> list[Commit]:
         """Commit several ``(key, attempt, based_on)`` at once, in one log
         file, so they become current together."""
         now = time.time_ns()
         out = [Commit(k, a, b, now) for k, a, b in records]
-        rows = [(c.key, c.attempt, c.based_on, c.committed_ns) for c in out]
-        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(f"{self.root}/_commits")
+        log = self._log()
+        if log and len(children(self.spark, log)) < LOG_FILES:
+            self._write_log(out, log)
+        else:
+            self.rewrite_log([*(c for c in self.commits().values() if c.key not in {o.key for o in out}), *out])
         return out
 
+    def _log(self) -> str | None:
+        """Newest log folder that was written whole."""
+        for name in reversed(children(self.spark, f"{self.root}/_commits")):
+            if "_SUCCESS" in children(self.spark, f"{self.root}/_commits/{name}"):
+                return f"{self.root}/_commits/{name}"
+        return None
+
+    def _write_log(self, commits: list[Commit], folder: str) -> None:
+        rows = [(c.key, c.attempt, c.based_on, c.committed_ns) for c in commits]
+        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(folder)
+
+    def rewrite_log(self, commits: list[Commit]) -> None:
+        """Start a new log folder that holds just these records."""
+        self._write_log(commits, f"{self.root}/_commits/since={new_attempt()}")
+
     def commits(self) -> dict[str, Commit]:
         """Latest commit of every key. The log holds one short record per
         committed run, so it is read to the driver."""
-        try:
-            rows = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits").collect()
-        except AnalysisException as err:
-            if err.getCondition() == "PATH_NOT_FOUND":  # nothing committed yet
-                return {}
-            raise
+        log = self._log()
         latest: dict[str, Commit] = {}
-        for r in rows:
+        for r in self.spark.read.schema(COMMIT_SCHEMA).json(log).collect() if log else []:
             c = Commit(r["key"], r["attempt"], r["based_on"], r["committed_ns"])
             if c.key not in latest or c.committed_ns > latest[c.key].committed_ns:
                 latest[c.key] = c
         return latest
 
+    def chain(self) -> list[Commit]:
+        """The commits that the latest one rests on, itself included, in order.
+
+        Keys that were computed from outputs replaced since then are not among
+        them: after an earlier date has run again, later ones are out of date.
+        """
+        commits = self.commits()
+        by_attempt = {c.attempt: c for c in commits.values()}
+        found = []
+        at = max(commits.values(), key=lambda c: (c.committed_ns, c.key), default=None)
+        while at is not None:
+            found.append(at)
+            at = by_attempt.get(at.based_on)
+        return found[::-1]
+
     def current_path(self, table: str, key: str | None = None) -> str:
         """Folder of ``table`` in the current attempt of ``key``, by default
         the greatest committed key: where to find outputs kept as text."""

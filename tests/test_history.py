@@ -101,7 +101,7 @@ def test_chain_matches_brute_force(spark, scratch, inputs, arrived_by_run):
     for r in RUN_DATES:
         snap = store.read(plan.SNAPSHOT, [r.isoformat()]).collect()
         assert Counter((x.user_id, x.state) for x in snap) == want_snaps[r]
-        regs = store.read(plan.REGISTRY, [r.isoformat()]).collect()
+        regs = plan.registry_as_of(store, r).collect()
         assert Counter((x.user_id, x.birthdate) for x in regs) == want_regs[r]
 
 
@@ -136,7 +136,7 @@ def test_failed_run_keeps_the_previous_registry(spark, scratch, inputs):
     with pytest.raises(Exception):
         plan.run_history(spark, broken, reg, cal, store)
     assert max(store.commits()) == RUN_DATES[1].isoformat()
-    kept = Counter((r.user_id, r.birthdate) for r in store.read(plan.REGISTRY, [RUN_DATES[1].isoformat()]).collect())
+    kept = Counter((r.user_id, r.birthdate) for r in plan.registry_as_of(store, RUN_DATES[1]).collect())
     assert kept == brute_chain(LOG, REGISTRY, RUN_DATES[:2])[2][RUN_DATES[1]]
     assert store.commits()[RUN_DATES[1].isoformat()].attempt == done[1].attempt
     resumed = plan.run_history(spark, log, reg, cal, store)
@@ -159,7 +159,7 @@ def test_chain_matches_brute_force_on_the_sample_tables(spark, scratch, data_roo
     )
     assert {d: c for d, c in _spark_counts(store).items() if c} == {d: +c for d, c in want_counts.items() if +c}
     last = dates[-1]
-    regs = store.read(plan.REGISTRY, [last.isoformat()]).collect()
+    regs = plan.registry_as_of(store, last).collect()
     assert Counter((x.user_id, x.birthdate) for x in regs) == want_regs[last]
 
 
@@ -170,7 +170,7 @@ def test_resume_with_one_pending_date(spark, scratch, inputs):
     plan.run_history(spark, log, reg, cal, store)
     want_counts, _, want_regs = brute_chain(LOG, REGISTRY, RUN_DATES)
     assert {d: c for d, c in _spark_counts(store).items() if c} == {d: +c for d, c in want_counts.items() if +c}
-    last = store.read(plan.REGISTRY, [RUN_DATES[-1].isoformat()]).collect()
+    last = plan.registry_as_of(store, RUN_DATES[-1]).collect()
     assert Counter((x.user_id, x.birthdate) for x in last) == want_regs[RUN_DATES[-1]]
 
 
@@ -226,7 +226,7 @@ def test_chain_matches_brute_force_on_the_odd_tables(spark, scratch, data_root):
     )
     assert {d: c for d, c in _spark_counts(store).items() if c} == {d: +c for d, c in want_counts.items() if +c}
     last = dates[-1]
-    regs = store.read(plan.REGISTRY, [last.isoformat()]).collect()
+    regs = plan.registry_as_of(store, last).collect()
     assert Counter((x.user_id, x.birthdate) for x in regs) == want_regs[last]
 
 
@@ -244,7 +244,7 @@ def test_chain_passes_over_quiet_windows(spark, scratch, days):
     want, _, want_regs = brute_chain(rows, [], RUN_DATES, window=3, min_days=1)
     found = store.read(plan.COUNTS, schema=plan.SCHEMAS[plan.COUNTS]).collect()
     assert {(r.key, r.state): r.n_users for r in found} == {(d.isoformat(), s): n for d, c in want.items() for s, n in c.items()}
-    left = store.read(plan.REGISTRY, [RUN_DATES[-1].isoformat()], plan.SCHEMAS[plan.REGISTRY]).collect()
+    left = plan.registry_as_of(store, RUN_DATES[-1]).collect()
     assert Counter((r.user_id, r.birthdate) for r in left) == want_regs[RUN_DATES[-1]]
 
 
