@@ -54,6 +54,25 @@ def _interleave(parts: list[Column], sep: Column) -> list[Column]:
     return out
 
 
+def shortest(col: Column, data_type: T.DataType) -> Column:
+    """The shortest decimal that reads back as the same floating-point value.
+
+    Some Java versions print a digit too many, such as 1.9999999999999998E23 for
+    2.0E23. Long texts are therefore tried with fewer digits first.
+    """
+    text, kind = col.cast("string"), data_type.simpleString()
+    most = 17 if isinstance(data_type, T.DoubleType) else 9
+    long = F.length(F.regexp_replace(text, "E.*|[^0-9]", "")) >= most - 1
+    found = text
+    for places in (most - 2, most - 3):
+        shown = F.format_string(f"%.{places}e", col)
+        plain = F.regexp_replace(F.regexp_replace(shown.cast("decimal(38,25)").cast("string"), "0+$", ""), r"\.$", ".0")
+        raised = F.regexp_replace(F.regexp_replace(shown, r"0*e\+?(-?)0*([0-9]+)$", "E$1$2"), r"\.E", ".0E")
+        fits = F.when((F.abs(col) >= 1e-3) & (F.abs(col) < 1e7), plain).otherwise(raised)
+        found = F.when(long & (shown.cast(kind) == col), fits).otherwise(found)
+    return found
+
+
 def _text(col: Column, data_type: T.DataType) -> Column:
     """Text of a value holding no binary data, as a non-null STRING."""
     if isinstance(data_type, T.StructType):
@@ -71,6 +90,8 @@ def _text(col: Column, data_type: T.DataType) -> Column:
             ),
         )
         body = F.concat(F.lit("["), F.array_join(items, ","), F.lit("]"))
+    elif isinstance(data_type, (T.DoubleType, T.FloatType)):
+        body = shortest(col, data_type)
     elif isinstance(data_type, SCALARS):
         body = col.cast("string")
     else:

@@ -18,6 +18,7 @@ from lifespark.plans.lifecycle import (
     REGISTRY,
     SCHEMAS,
     SNAPSHOT,
+    TRANSITION_TEXT,
     TRANSITIONS,
     Run,
     registry_as_of,
@@ -30,7 +31,7 @@ from lifespark.plans.lifecycle import dated_run as run_date
 from lifespark.plans.lifecycle import lifecycle_run as run_lifecycle
 from lifespark.plans.lifecycle import run_history as chain
 from lifespark.session import work_path
-from lifespark.sinks.store import RunStore
+from lifespark.sinks.store import RunStore, new_attempt
 from lifespark.sources import tables as tb
 
 STANDARD_RUN = Run(AS_OF, WINDOW_DAYS, MIN_DAYS, NEW_DAYS)
@@ -314,9 +315,12 @@ def run_history_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     store = _history(spark, data_dir)
     snaps = store.read(SNAPSHOT, schema=SCHEMAS[SNAPSHOT]).select(F.to_date("key").alias("as_of"), "user_id", "state")
-    counts = transitions_by_date(snaps, tb.run_calendar(spark, data_dir))
+    attempt = new_attempt()
+    path = f"{store.root}/{TRANSITIONS}/attempt={attempt}"
+    transitions_by_date(snaps, tb.run_calendar(spark, data_dir)).write.parquet(path)
+    counts = spark.read.parquet(path)
     rendered = counts.select("as_of", render_line(counts, TAB, ["n_users", "transition"]).cast("string").alias("value"))
-    rendered.write.partitionBy("as_of").text(f"{store.root}/transition_text")
+    rendered.write.partitionBy("as_of").text(f"{store.root}/{TRANSITION_TEXT}/attempt={attempt}")
     return counts
 
 

@@ -12,7 +12,7 @@ FORECAST_HORIZON_DAYS = 14
 
 def dormancy_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn risk of every user whom the log shows active at the latest
-    archived date: ``(user_id, as_of, risk)``, learned from earlier dates."""
+    archived date: ``(user_id, risk)``, learned from earlier dates."""
     return models.dormancy_risk(
         tb.snapshots(spark, data_dir), tb.play_log(spark, data_dir), work_path(spark, "dormancy_examples")
     )

@@ -107,13 +107,13 @@ def score_risk(model, examples: DataFrame) -> DataFrame:
 
 def dormancy_risk(snaps: DataFrame, log: DataFrame, examples_path: str) -> DataFrame:
     """Train on every labelled snapshot date and score the users active at
-    the latest date: ``(user_id, as_of, risk)``. The examples, which training
+    the latest date: ``(user_id, risk)``. The examples, which training
     reads many times, are written to ``examples_path``."""
     risk_examples(snaps, log).write.parquet(examples_path)
     examples = snaps.sparkSession.read.parquet(examples_path)
     model = fit_risk_model(examples)
     latest = examples.where(F.col("churned").isNull())
-    return score_risk(model, latest).select("user_id", "as_of", "risk")
+    return score_risk(model, latest).select("user_id", "risk")
 
 
 def daily_series(log: DataFrame) -> DataFrame:

@@ -64,3 +64,40 @@ def minutes_per_user(sessions: DataFrame, as_of, window_days: int, min_minutes:
     return days.groupBy("user_id").agg(
         F.count(F.when(active, 1)).alias("active_days"), (F.sum("micros") / MINUTE_MICROS).alias("minutes")
     )
+
+
+def busiest_moments(sessions: DataFrame) -> DataFrame:
+    """Most players at once on each UTC day: ``(day, peak_players, peak_at)``, the
+    earliest instant with that many.
+
+    A user counts once however many sessions are open, and a session lasts up to,
+    but not including, its end. Each day's changes are first summed by instant and
+    by stretches of ten minutes. Running sums over the stretches are carried into
+    each of them, so no task sorts more than ten minutes' changes.
+    """
+    counted = sessions.where(F.col("user_id").isNotNull() & (F.col("ended") > F.col("started")))
+    lo, hi = F.unix_micros("started"), F.unix_micros("ended")
+    days = F.sequence(*[F.floor(c / DAY_MICROS).cast("int") for c in (lo, hi - 1)])
+    midnight = F.col("day_no").cast("long") * DAY_MICROS
+    parts = counted.select("user_id", lo.alias("lo"), hi.alias("hi"), F.explode(days).alias("day_no")).select(
+        "user_id", "day_no", F.greatest("lo", midnight).alias("lo"), F.least("hi", midnight + DAY_MICROS).alias("hi")
+    )
+    # One row per user and distinct start; those that open after all earlier ones ended begin a presence.
+    starts = parts.groupBy("user_id", "day_no", "lo").agg(F.max("hi").alias("hi"))
+    order = Window.partitionBy("user_id", "day_no").orderBy("lo")
+    until = F.max("hi").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    present = starts.withColumn("opens", (until.isNull() | (F.col("lo") > until)).cast("int")).withColumn("presence", F.sum("opens").over(order))
+    present = present.groupBy("user_id", "day_no", "presence").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    change = F.array(F.struct(F.col("lo").alias("at"), F.lit(1).alias("n")), F.struct(F.col("hi").alias("at"), F.lit(-1).alias("n")))
+    changes = present.select("day_no", F.inline(change)).where(F.col("at") < midnight + DAY_MICROS).groupBy("day_no", "at").agg(F.sum("n").alias("n"))
+    changes = changes.withColumn("stretch", F.floor((F.col("at") - midnight) / (10 * MINUTE_MICROS)))
+    sums = changes.groupBy("day_no", "stretch").agg(F.sum("n").alias("n"))
+    earlier = Window.partitionBy("day_no").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    carried = sums.select("day_no", "stretch", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("carried"))
+    within = Window.partitionBy("day_no", "stretch").orderBy("at")
+    players = changes.join(carried, ["day_no", "stretch"]).select("day_no", "at", (F.col("carried") + F.sum("n").over(within)).alias("players"))
+    peak = F.max(F.struct("players", (-F.col("at")).alias("before")))
+    peaks = players.groupBy("day_no").agg(peak.alias("peak")).where("peak.players > 0")
+    return peaks.select(
+        F.date_from_unix_date("day_no").alias("day"), F.col("peak.players").alias("peak_players"), F.timestamp_micros(-F.col("peak.before")).alias("peak_at")
+    )

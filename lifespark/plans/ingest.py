@@ -12,8 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lifespark.functions.dates import parse_yyyymmdd
+from lifespark.functions.dates import format_yyyymmdd, midnight_utc, parse_yyyymmdd
 from lifespark.functions.validation import activity_reject_reason
+from lifespark.operators.marks import combined, month_marks
+from lifespark.operators.transitions import transitions_by_date
+from lifespark.plans.lifecycle import SCHEMAS, SNAPSHOT, TRANSITIONS, run_history
 from lifespark.sinks.store import Commit, RunStore, new_attempt
 from lifespark.sources import feed
 
@@ -59,3 +62,68 @@ def clean_log(store: RunStore, log: DataFrame, batch: str = "all") -> Commit:
     store.write(good.distinct(), ACTIVITY, batch, attempt, partition_by=["dt"])
     store.write(tagged.where(F.col("reason").isNotNull()), QUARANTINE, batch, attempt)
     return store.commit(batch, attempt)
+
+
+MARKS = "marks"
+
+
+def mark_days(store: RunStore, log: DataFrame, load: str) -> Commit:
+    """Add the active days of newly arrived log rows to the store's calendar.
+    Earlier rows aren't read again; a load of the same name replaces itself."""
+    attempt = new_attempt()
+    store.write(month_marks(log), MARKS, load, attempt)
+    return store.commit(load, attempt)
+
+
+def marked_days(store: RunStore) -> DataFrame:
+    """The calendar of all loads: ``(user_id, month, days)``."""
+    return combined(store.read(MARKS, schema="user_id string, month date, days int"))
+
+
+def scheduled_files(lines: DataFrame, calendar: DataFrame) -> DataFrame:
+    """``lines`` with ``run``, the first run date after the day in the file's path.
+    Files without a valid day or a later run are left out."""
+    dates = calendar.where(F.col("as_of").isNotNull()).agg(F.array_sort(F.collect_set("as_of"))).scalar()
+    day = parse_yyyymmdd(F.regexp_extract("feed_file", r"^incoming/([0-9]{8})/", 1).try_cast("int"))
+    dated = lines.withColumn("_day", day).withColumn("_dates", dates)
+    first = F.get(F.filter("_dates", lambda d: d > F.col("_day")), F.lit(0))
+    return dated.withColumn("run", first).where(F.col("run").isNotNull()).drop("_day", "_dates")
+
+
+def feed_history(feeds: RunStore, runs: RunStore, lines: DataFrame, registry: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Load the feed files of every scheduled run, then run it on the lines so far.
+
+    Files in ``feeds`` already aren't loaded again, and dates done in ``runs`` stay unless
+    an earlier one runs again, so after a stop the same call goes on. A line reaches the runs
+    from its file's date on. Moves since the previous run are stored with the runs.
+    Returns ``(as_of, n_files, n_accepted, n_rejected, n_new, n_active, n_dormant)``.
+    """
+    spark = lines.sparkSession
+    due = scheduled_files(lines, calendar)
+    if feeds.commits():
+        due = due.join(feeds.read(FILES, schema="feed_file string").select("feed_file").distinct(), "feed_file", "left_anti")
+    if not due.isEmpty():
+        ingest_feed(feeds, due)
+    accepted = scheduled_files(feed_rows(feeds), calendar)
+    arrived = midnight_utc("run") - F.expr("INTERVAL 1 SECOND")
+    log = accepted.select(format_yyyymmdd("dt").cast("int").alias("dt"), "user_id", "code", F.lit(None).cast("string").alias("device"), arrived.alias("arrived"))
+    done = run_history(spark, log, registry, calendar, runs, arrived_by_run=True)
+    snaps = runs.rows(SNAPSHOT, [(c.key, c.attempt) for c in done], SCHEMAS[SNAPSHOT]).select(F.to_date("key").alias("as_of"), "user_id", "state")
+    transitions_by_date(snaps, calendar).write.parquet(f"{runs.root}/{TRANSITIONS}/attempt={new_attempt()}")
+
+    def counted(rows: DataFrame, date: str, **sums: F.Column) -> DataFrame:
+        names = ("n_files", "n_accepted", "n_rejected", "n_new", "n_active", "n_dormant")
+        return rows.groupBy(F.col(date).alias("as_of")).agg(*[sums.get(n, F.lit(0)).cast("long").alias(n) for n in names])
+
+    files = scheduled_files(feeds.read(FILES, schema="feed_file string").select("feed_file").distinct(), calendar)
+    parts = [
+        counted(calendar, "as_of"),
+        counted(files, "run", n_files=F.count(F.lit(1))),
+        counted(accepted, "run", n_accepted=F.count(F.lit(1))),
+        counted(scheduled_files(feed_rows(feeds, QUARANTINE), calendar), "run", n_rejected=F.count(F.lit(1))),
+        counted(snaps, "as_of", **{n: F.count_if(F.col("state") == s) for n, s in (("n_new", "N"), ("n_active", "A"), ("n_dormant", "D"))}),
+    ]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return rows.groupBy("as_of").agg(*[F.sum(c).alias(c) for c in rows.columns[1:]])

@@ -107,14 +107,14 @@ class RunStore:
         file, so they become current together."""
         now = time.time_ns()
         out = [Commit(k, a, b, now) for k, a, b in records]
-        log = self._log()
+        log = self.log_folder()
         if log and len(children(self.spark, log)) < LOG_FILES:
             self._write_log(out, log)
         else:
             self.rewrite_log([*(c for c in self.commits().values() if c.key not in {o.key for o in out}), *out])
         return out
 
-    def _log(self) -> str | None:
+    def log_folder(self) -> str | None:
         """Newest log folder that was written whole."""
         for name in reversed(children(self.spark, f"{self.root}/_commits")):
             if "_SUCCESS" in children(self.spark, f"{self.root}/_commits/{name}"):
@@ -132,7 +132,7 @@ class RunStore:
     def commits(self) -> dict[str, Commit]:
         """Latest commit of every key. The log holds one short record per
         committed run, so it is read to the driver."""
-        log = self._log()
+        log = self.log_folder()
         latest: dict[str, Commit] = {}
         for r in self.spark.read.schema(COMMIT_SCHEMA).json(log).collect() if log else []:
             c = Commit(r["key"], r["attempt"], r["based_on"], r["committed_ns"])

@@ -25,7 +25,7 @@ def test_risk_scores_cover_the_latest_active_users(spark, data_root, scratch):
     scores = models.dormancy_risk(tb.snapshots(spark, data_dir), tb.play_log(spark, data_dir), f"{scratch}/examples")
     rows = scores.collect()
     assert rows and all(0.0 <= r.risk <= 1.0 for r in rows)
-    assert len({r.as_of for r in rows}) == 1
+    assert scores.columns == ["user_id", "risk"]
     assert len({r.user_id for r in rows}) == len(rows)
 
 

@@ -147,3 +147,23 @@ def test_maps_inside_maps(spark):
     kind = T.MapType(T.StringType(), T.MapType(T.StringType(), T.IntegerType()))
     row = spark.createDataFrame([({"b": {"y": 2, "x": 1}, "a": None},)], T.StructType([T.StructField("m", kind)]))
     assert bytes(row.select(render_value(F.col("m"), kind)).first()[0]) == b"[a#,b#[x#1,y#2]]"
+
+
+def test_doubles_print_as_the_shortest_decimal(spark):
+    """Python's repr is the shortest decimal that reads back."""
+    import random
+    import struct
+
+    from pyspark.sql import types as T
+
+    from lifespark.functions.render import shortest
+
+    rng = random.Random(2)
+    values = [2.0e23, 1.0e23, 0.1 + 0.2, 1 / 3, 1e7, 0.001, -0.0, 5e-324, 1.7976931348623157e308, 2.2250738585072014e-308, 123456.7]
+    values += [struct.unpack("d", struct.pack("Q", rng.getrandbits(64)))[0] for _ in range(3000)] + [rng.uniform(-1e7, 1e7) for _ in range(2000)]
+    values = [v for v in values if v == v]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", shortest(F.col("v"), T.DoubleType()).alias("t")).collect()
+    for v, text in rows:
+        digits = "".join(c for c in text.split("E")[0] if c.isdigit()).strip("0")
+        assert float(text) == v and digits == "".join(c for c in repr(v).split("e")[0] if c.isdigit()).strip("0"), (v, text)
+    assert rows[0].t == "2.0E23"
