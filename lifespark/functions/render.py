@@ -66,10 +66,10 @@ def shortest(col: Column, data_type: T.DataType) -> Column:
     found = text
     for places in (most - 2, most - 3):
         shown = F.format_string(f"%.{places}e", col)
-        plain = F.regexp_replace(F.regexp_replace(shown.cast("decimal(38,25)").cast("string"), "0+$", ""), r"\.$", ".0")
+        plain = F.regexp_replace(F.regexp_replace(shown.try_cast("decimal(38,25)").cast("string"), "0+$", ""), r"\.$", ".0")
         raised = F.regexp_replace(F.regexp_replace(shown, r"0*e\+?(-?)0*([0-9]+)$", "E$1$2"), r"\.E", ".0E")
         fits = F.when((F.abs(col) >= 1e-3) & (F.abs(col) < 1e7), plain).otherwise(raised)
-        found = F.when(long & (shown.cast(kind) == col), fits).otherwise(found)
+        found = F.when(long & (shown.try_cast(kind) == col), fits).otherwise(found)
     return found
 
 
