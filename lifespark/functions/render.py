@@ -64,7 +64,7 @@ def shortest(col: Column, data_type: T.DataType) -> Column:
     most = 17 if isinstance(data_type, T.DoubleType) else 9
     long = F.length(F.regexp_replace(text, "E.*|[^0-9]", "")) >= most - 1
     found = text
-    for places in (most - 2, most - 3):
+    for places in (most - 1, most - 2, most - 3):
         shown = F.format_string(f"%.{places}e", col)
         plain = F.regexp_replace(F.regexp_replace(shown.try_cast("decimal(38,25)").cast("string"), "0+$", ""), r"\.$", ".0")
         raised = F.regexp_replace(F.regexp_replace(shown, r"0*e\+?(-?)0*([0-9]+)$", "E$1$2"), r"\.E", ".0E")
