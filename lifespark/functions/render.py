@@ -55,7 +55,8 @@ def _interleave(parts: list[Column], sep: Column) -> list[Column]:
 
 
 def shortest(col: Column, data_type: T.DataType) -> Column:
-    """The shortest decimal that reads back as the same floating-point value.
+    """The shortest decimal that reads back as the same floating-point value
+    (one of them, if several are equally short).
 
     Some Java versions print a digit too many, such as 1.9999999999999998E23 for
     2.0E23. Long texts are therefore tried with fewer digits first.

@@ -150,7 +150,7 @@ def test_maps_inside_maps(spark):
 
 
 def test_doubles_print_as_the_shortest_decimal(spark):
-    """Python's repr is the shortest decimal that reads back."""
+    """Python's repr is a shortest decimal that reads back; ours must read back and be no longer."""
     import random
     import struct
 
@@ -165,5 +165,6 @@ def test_doubles_print_as_the_shortest_decimal(spark):
     rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", shortest(F.col("v"), T.DoubleType()).alias("t")).collect()
     for v, text in rows:
         digits = "".join(c for c in text.split("E")[0] if c.isdigit()).strip("0")
-        assert float(text) == v and digits == "".join(c for c in repr(v).split("e")[0] if c.isdigit()).strip("0"), (v, text)
+        least = "".join(c for c in repr(v).split("e")[0] if c.isdigit()).strip("0")
+        assert float(text) == v and len(digits) == len(least), (v, text)
     assert rows[0].t == "2.0E23"
