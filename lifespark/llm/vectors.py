@@ -9,21 +9,25 @@ reaches the threshold are computed exactly, in double precision.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lifespark.llm.components import connected_components
 from lifespark.llm.support import bounded_groups, saved
 
-# Signs per group key and number of keys: two vectors at cosine 0.98 share at
-# least one key with a chance of 0.9999, closer ones with more.
+# Fewest signs in a group key. Labels with more vectors get longer keys, so that a
+# group of unrelated vectors stays small, and more keys to make up for it.
 KEY_BITS = 12
-KEYS = 16
+# Chance that two vectors just at the threshold share no key; closer ones miss less often.
+MISSED = 1e-4
 GROUP_ROWS = 1024
+PAIRS = 1 << 19  # compared at once
 # Standard errors that an estimate may be off before a pair is left out.
 CONFIDENCE = 5.0
 
@@ -35,24 +39,53 @@ def rotations(size: int, columns: int, seed: int = 0) -> np.ndarray:
     return np.concatenate(turns, axis=1)
 
 
-def group_keys(vectors: np.ndarray) -> np.ndarray:
-    """``KEYS`` keys of ``KEY_BITS`` signs for each unit vector."""
-    signs = vectors @ rotations(vectors.shape[1], KEYS * KEY_BITS)[:, : KEYS * KEY_BITS] > 0
-    return signs.reshape(len(vectors), KEYS, KEY_BITS) @ (1 << np.arange(KEY_BITS))
+def key_sizes(largest: int, threshold: float) -> tuple[int, int]:
+    """Signs per key and number of keys for labels of up to ``largest`` vectors.
 
+    A random direction gives two vectors different signs with a chance of
+    their angle by pi.
+    """
+    bits = min(max(KEY_BITS, math.ceil(math.log2(max(largest, 1)))), 30)
+    same = (1 - math.acos(min(threshold, 1.0)) / math.pi) ** bits
+    return bits, max(1, math.ceil(math.log(MISSED) / math.log1p(-same))) if same < 1 else 1
+
+
+def group_keys(vectors: np.ndarray, turns: np.ndarray, bits: int) -> np.ndarray:
+    """Keys of ``bits`` signs for each unit vector, one for every ``bits`` columns of ``turns``."""
+    signs = (vectors @ turns > 0).reshape(len(vectors), -1, bits)
+    return (signs @ (1 << np.arange(bits))).astype(np.int32)
 
-def possible_pairs(vectors: np.ndarray, threshold: float) -> np.ndarray:
-    """Which pairs of unit vectors may reach ``threshold``, judged by sign codes.
 
-    Row i holds the exact vector, column j only its signs and correction factor.
+def possible(vectors: np.ndarray, turn: np.ndarray, threshold: float, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which pairs ``a``, ``b`` of unit vectors may reach ``threshold``, judged by sign codes.
+
+    One side is the exact vector, the other only its signs and correction
+    factor; a pair stays if either way its bound reaches the threshold.
     """
     size = vectors.shape[1]
-    turned = vectors @ rotations(size, size)
+    turned = vectors @ turn
     codes = np.where(turned > 0, 1.0, -1.0) / np.sqrt(size)
     factor = np.maximum((turned * codes).sum(axis=1), 1e-9)
-    estimate = turned @ codes.T / factor
     error = CONFIDENCE * np.sqrt(np.maximum(1 - factor**2, 0) / max(size - 1, 1)) / factor
-    return estimate + error + 1e-9 >= threshold
+    found = np.zeros(len(a), bool)
+    for one, other in ((a, b), (b, a)):
+        left = np.flatnonzero(~found)
+        estimate = np.einsum("ij,ij->i", turned[one[left]], codes[other[left]]) / factor[other[left]]
+        found[left] = estimate + error[other[left]] + 1e-9 >= threshold
+    return found
+
+
+def pairs_within(sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of every two members of the same group, for groups laid end to end,
+    about ``PAIRS`` at a time."""
+    ends = np.repeat(np.cumsum(sizes), sizes)
+    following = ends - np.arange(len(ends)) - 1
+    total = np.cumsum(following)
+    cuts = np.unique(np.searchsorted(total, np.arange(0, total[-1] + PAIRS, PAIRS), "left")) if len(total) else []
+    for low, high in zip([0, *cuts], [*cuts, len(ends)]):
+        n = following[low:high]
+        a = np.repeat(np.arange(low, high), n)
+        yield a, a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(n) - n, n)
 
 
 def near_duplicates(
@@ -76,50 +109,63 @@ def near_duplicates(
     )
     distinct = saved(alike, "vectors")
 
+    largest = distinct.groupBy("label").count().agg(F.coalesce(F.max("count"), F.lit(0))).first()[0]
+    bits, keys = key_sizes(largest, threshold)
+
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turns: dict[int, np.ndarray] = {}
         for batch in batches:
             sizes = batch.column("vector").value_lengths().to_numpy()
-            keys = np.zeros((batch.num_rows, KEYS), np.int64)
-            for size in np.unique(sizes):
+            own = np.zeros((batch.num_rows, keys), np.int32)
+            for size in np.unique(sizes).tolist():
+                if size not in turns:
+                    turns[size] = rotations(size, keys * bits)[:, : keys * bits]
                 at = np.flatnonzero(sizes == size)
-                keys[at] = group_keys(units(batch.column("vector").take(pa.array(at)), size))
-            lists = pa.ListArray.from_arrays(np.arange(batch.num_rows + 1, dtype=np.int32) * KEYS, pa.array(keys.astype(np.int16).ravel()))
+                own[at] = group_keys(units(batch.column("vector").take(pa.array(at)), size), turns[size], bits)
+            lists = pa.ListArray.from_arrays(np.arange(batch.num_rows + 1, dtype=np.int32) * keys, pa.array(own.ravel()))
             yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "keys"])
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turns: dict[int, np.ndarray] = {}
         for batch in batches:
-            links: list[np.ndarray] = []
-            for i in range(batch.num_rows):
-                members = batch.column("members")[i].values
-                size, number = (batch.column(c)[i].as_py() for c in ("size", "number"))
-                first, copies, chunk = (members.field(c).to_numpy() for c in ("first", "copies", "chunk"))
-                vectors = units(members.field("vector"), size)
-                pairs = np.triu(possible_pairs(vectors, threshold) | possible_pairs(vectors, threshold).T, 1)
-                if batch.column("first")[i].as_py() != batch.column("second")[i].as_py():
-                    pairs &= chunk[:, None] != chunk
-                a, b = np.nonzero(pairs)
-                near = np.concatenate([np.einsum("ij,ij->i", vectors[a[j : j + 65536]], vectors[b[j : j + 65536]]) for j in range(0, len(a), 65536)] or [np.zeros(0)]) >= threshold
-                a, b = a[near], b[near]
-                keys = members.field("keys").flatten().to_numpy().reshape(-1, KEYS)
-                earlier = np.zeros(len(a), bool)
-                for k in range(number):
-                    earlier |= keys[a, k] == keys[b, k]
-                a, b = a[~earlier], b[~earlier]
-                if not len(a):
-                    continue
-                others = np.bincount(a, copies[b], len(first)) + np.bincount(b, copies[a], len(first))
-                lowest = first.copy()
-                np.minimum.at(lowest, a, first[b])
-                np.minimum.at(lowest, b, first[a])
-                at = np.flatnonzero(others)
-                links.append(np.stack([first[at], lowest[at], others[at].astype(np.int64)]))
-                joined = forest(a, b, len(first))
-                links.append(np.stack([first[joined[:, 0]], first[joined[:, 1]], np.zeros(len(joined), np.int64)]))
-            out = np.concatenate(links, axis=1) if links else np.zeros((3, 0), np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in out], ["a", "b", "n"])
+            table = pa.Table.from_batches([batch])
+            for size in np.unique(batch.column("size").to_numpy()).tolist():
+                if size not in turns:
+                    turns[size] = rotations(size, size)
+                yield from compared(table.filter(pc.equal(table["size"], size)).combine_chunks(), size, turns[size])
+
+    def compared(groups: pa.Table, size: int, turn: np.ndarray) -> Iterator[pa.RecordBatch]:
+        lists = groups["members"].combine_chunks()
+        lengths = lists.value_lengths().to_numpy()
+        members = lists.flatten()
+        first, copies, chunk = (members.field(c).to_numpy() for c in ("first", "copies", "chunk"))
+        vectors = units(members.field("vector"), size)
+        own = members.field("keys").flatten().to_numpy().reshape(-1, keys)
+        number = np.repeat(groups["number"].to_numpy(), lengths)
+        apart = np.repeat(groups["first"].to_numpy() != groups["second"].to_numpy(), lengths)
+        for a, b in pairs_within(lengths):
+            # A pair belongs to the first key that it shares, and to one pair of chunks.
+            new = ~apart[a] | (chunk[a] != chunk[b])
+            a, b = a[new], b[new]
+            new = (own[a] == own[b]).argmax(axis=1) == number[a]
+            a, b = a[new], b[new]
+            if len(a):
+                low, high = a.min(), b.max() + 1
+                maybe = possible(vectors[low:high], turn, threshold, a - low, b - low)
+                a, b = a[maybe], b[maybe]
+            near = np.einsum("ij,ij->i", vectors[a], vectors[b]) >= threshold
+            a, b = a[near], b[near]
+            if not len(a):
+                continue
+            others = np.bincount(a, copies[b], len(first)) + np.bincount(b, copies[a], len(first))
+            at = np.flatnonzero(others)
+            joined = forest(np.searchsorted(at, a), np.searchsorted(at, b), len(at))
+            counted = [first[at], first[at], others[at].astype(np.int64)]
+            tied = [first[at[joined[:, 0]]], first[at[joined[:, 1]]], np.zeros(len(joined), np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(counted, tied)], ["a", "b", "n"])
 
     kinds = "digest string, first long, copies long, label {}, vector array<double>".format(distinct.schema["label"].dataType.simpleString())
-    with_keys = distinct.select("digest", F.col("first").cast("long"), "copies", "label", "vector").mapInArrow(keyed, kinds + ", keys array<smallint>")
+    with_keys = distinct.select("digest", F.col("first").cast("long"), "copies", "label", "vector").mapInArrow(keyed, kinds + ", keys array<int>")
     spread = with_keys.select("*", F.size("vector").alias("size"), F.posexplode("keys").alias("number", "signs"))
     groups = bounded_groups(spread, ["label", "size", "number", "signs"], ["first", "copies", "vector", "keys"], GROUP_ROWS)
     links = saved(groups.mapInArrow(linked, "a long, b long, n long"), "links")
