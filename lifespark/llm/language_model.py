@@ -19,6 +19,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -96,29 +97,73 @@ def text_steps(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     return steps[own], lengths + 1
 
 
+def merged(steps: list[np.ndarray], numbers: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct steps of several ascending lists, and the sums of their rows of ``numbers``."""
+    known, counts = np.concatenate(steps), np.hstack(numbers)
+    order = np.argsort(known, kind="stable")  # quick, as the lists are in order
+    known = known[order]
+    first = np.flatnonzero(np.append(True, known[1:] != known[:-1])[: len(known)])
+    return known[first], np.add.reduceat(counts[:, order], first, axis=1) if len(first) else counts
+
+
 def step_counts(docs: DataFrame) -> DataFrame:
     """Every ``step`` of the texts, its number ``n`` in training texts and ``seen`` in all."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, numbers = np.zeros(0, np.int64), np.zeros((2, 0), np.int64)
+        found, numbers = [np.zeros(0, np.int64)], [np.zeros((2, 0), np.int64)]
         for batch in batches:
             for part, texts in blocks(batch, 0):
                 steps, sizes = text_steps(texts)
                 learnt = np.repeat(part.column(1).to_numpy(zero_copy_only=False).astype(bool), sizes)
                 for own, factor in ((steps[learnt], 1), (steps[~learnt], 0)):
                     kinds, n = np.unique(own, return_counts=True)
-                    known, numbers = np.append(known, kinds), np.hstack([numbers, [n * factor, n]])
-                known, at = np.unique(known, return_inverse=True)
-                numbers = np.array([np.bincount(at, n, len(known)) for n in numbers]).astype(np.int64)
-                if len(known) > COUNTED_STEPS:
-                    yield pa.RecordBatch.from_arrays([pa.array(known), *map(pa.array, numbers)], ["step", "n", "seen"])
-                    known, numbers = known[:0], numbers[:, :0]
-        yield pa.RecordBatch.from_arrays([pa.array(known), *map(pa.array, numbers)], ["step", "n", "seen"])
+                    found.append(kinds)
+                    numbers.append(np.stack([n * factor, n]))
+                if sum(map(len, found)) > COUNTED_STEPS:
+                    known, counts = merged(found, numbers)
+                    found, numbers = [known], [counts]
+                    if len(known) > COUNTED_STEPS // 2:
+                        yield pa.RecordBatch.from_arrays([pa.array(known), *map(pa.array, counts)], ["step", "n", "seen"])
+                        found, numbers = [known[:0]], [counts[:, :0]]
+        known, counts = merged(found, numbers)
+        yield pa.RecordBatch.from_arrays([pa.array(known), *map(pa.array, counts)], ["step", "n", "seen"])
 
     parts = docs.select(text_bytes("text"), "learnt").mapInArrow(run, "step long, n long, seen long")
     return parts.groupBy("step").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"))
 
 
+def slots(steps: np.ndarray, bits: int, shift: int) -> np.ndarray:
+    """Places of steps in a table of ``2**bits`` slots, ``shift`` after their first choice."""
+    hashed = steps.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)
+    return hashed.view(np.int64) + shift & (1 << bits) - 1
+
+
+def spread_values(own: np.ndarray, kinds: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The value of each of ``own``, all of which are among the distinct ``kinds``.
+
+    Goes through a small hash table, several times faster here than sorting ``own``.
+    """
+    bits = max(4, int(len(kinds) * 4).bit_length())
+    keys, stored = np.full(1 << bits, -1, np.int64), np.zeros(1 << bits)
+    left, shift = np.arange(len(kinds)), 0
+    while len(left):
+        at = slots(kinds[left], bits, shift)
+        free = keys[at] < 0
+        keys[at[free]] = kinds[left[free]]
+        placed = keys[at] == kinds[left]
+        stored[at[placed]] = values[left[placed]]
+        left, shift = left[~placed], shift + 1
+    at = slots(own, bits, 0)
+    out = stored[at]
+    missed, shift = np.flatnonzero(keys[at] != own), 0
+    while len(missed):
+        shift += 1
+        at = slots(own[missed], bits, shift)
+        out[missed] = stored[at]
+        missed = missed[keys[at] != own[missed]]
+    return out
+
+
 def log_gamma(x: Column) -> Column:
     """Natural log of the gamma function for positive numbers."""
     shift, y = x, x + 6
@@ -219,27 +264,28 @@ def score(docs: DataFrame, learns: Column, key: str = "doc_id", text: str = "tex
         place = {w: i for i, w in enumerate(words)}
         for batch in batches:
             for part, texts in blocks(batch, 1):
-                counts, rare, times, cuts = [], [], [], [0]
-                for own in texts:
-                    found = list(map(place.get, own))
-                    others = Counter(w for w, i in zip(own, found) if i is None) if None in found else {}
-                    at = np.array([i for i in found if i is not None], np.int64)
-                    counts.append((len(own) + 1, len(at) + (learnt_texts > 0), weights[at].sum() + end))
-                    rare += [xxh64_intdigest(w, SEED) for w in others]
-                    times += others.values()
-                    cuts.append(len(rare))
-                n_tokens, n_known, base = zip(*counts)
-                hashes = pa.array(np.array(rare, np.uint64).view(np.int64))
-                lists = [pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), x) for x in (hashes, pa.array(times, pa.int64()))]
+                flat = list(chain.from_iterable(texts))
+                n_words = np.fromiter(map(len, texts), np.int64, len(texts))
+                text = np.repeat(np.arange(len(texts)), n_words)
+                at = np.fromiter(map(place.get, flat, repeat(-1)), np.int64, len(flat))
+                frequent = at >= 0
+                n_known = np.bincount(text[frequent], minlength=len(texts)) + (learnt_texts > 0)
+                base = np.bincount(text[frequent], weights[at[frequent]], len(texts)) + end
+                rare = Counter((int(text[i]), flat[i]) for i in np.flatnonzero(~frequent).tolist())
+                cuts = np.searchsorted(np.array([t for t, _ in rare], np.int64), np.arange(len(texts) + 1))
+                hashes = pa.array(np.array([xxh64_intdigest(w, SEED) for _, w in rare], np.uint64).view(np.int64))
+                lists = [pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), x) for x in (hashes, pa.array(list(rare.values()), pa.int64()))]
                 own, sizes = text_steps(texts)
-                each, at = np.unique(own, return_inverse=True)
+                each = np.unique(own)
                 near = np.searchsorted(steps[:-1], each)
-                known = steps[near] == each
-                sums = np.add.reduceat(np.where(known, scores[near], 0)[at], np.cumsum(sizes) - sizes)
-                missing = np.flatnonzero(~known[at])
+                # Steps without a known score count as NaN until the join adds theirs.
+                found = spread_values(own, each, np.where(steps[near] == each, scores[near], np.nan))
+                missing = np.flatnonzero(np.isnan(found))
+                found[missing] = 0
+                sums = np.add.reduceat(found, np.cumsum(sizes) - sizes)
                 bounds = np.searchsorted(missing, np.append(0, np.cumsum(sizes)))
                 lists.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(own[missing])))
-                columns = [pa.array(n_tokens, pa.int64()), pa.array(n_known, pa.int64()), pa.array(base, pa.float64()), pa.array(sums)]
+                columns = [pa.array(n_words + 1), pa.array(n_known), pa.array(base, pa.float64()), pa.array(sums)]
                 yield pa.RecordBatch.from_arrays([part.column(0), *columns, *lists], ["row", "n_tokens", "n_known", "base", "score", "rare", "times", "steps"])
 
     row = F.struct("id", "learnt", F.octet_length(text_bytes("text")).alias("octets"), F.monotonically_increasing_id().alias("at"))
