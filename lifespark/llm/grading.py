@@ -30,7 +30,7 @@ REPEATED = 0  # feature of a word equal to the one before
 def feature_ids(word: bytes) -> list[int]:
     """Hashed features of a word: itself in lower case, its beginning, and its
     shape, with letters and digits reduced to their kind and runs to one sign."""
-    shape = re.sub(rb"(.)\1+", rb"\1", re.sub(rb"[0-9]", b"0", re.sub(rb"[A-Z]", b"A", re.sub(rb"[a-z\x80-\xff]", b"a", word[:64]))))
+    shape = re.sub(rb"(.)\1+", rb"\1", re.sub(rb"[0-9]", b"0", re.sub(rb"[A-Z]", b"A", re.sub(rb"[a-z\x80-\xff]", b"a", word))))
     lower = word.lower().strip(b".,;:!?\"'()*#%&$|-") or word
     return [1 + crc32(x) % (BUCKETS - 1) for x in (b"w" + lower, b"b" + lower[:BEGINNING], b"s" + shape)]
 
