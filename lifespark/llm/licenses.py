@@ -23,6 +23,7 @@ NOTICES = (
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("LGPL-3.0", "This library is licensed under the GNU Lesser General Public License, version 3."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
@@ -33,7 +34,8 @@ NOTICES = (
     ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International"),
     ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International"),
 )
-# CC-BY-4.0 and CC-BY-NC-4.0 are there as CC-BY-SA-4.0 with its differing clauses changed: to compare with, not to quote.
+# CC-BY-4.0 and CC-BY-NC-4.0 are there as CC-BY-SA-4.0, and AGPL-3.0 as GPL-3.0, with the differing clauses
+# changed: to compare with, not to quote.
 TEXTS = Path(__file__).parent / "license_texts"  # standard headers and whole texts, named by licence
 BLOCK_COMMENT = r"""(?s)\A(?:#![^\n]*\n)?\s*(/\*.*?\*/|<!--.*?-->|\(\*.*?\*\)|\"{3}.*?\"{3}|'{3}.*?'{3})"""
 COMMENT_LINE = r"^\s*(//|#|--|;|%|\*|$)"
@@ -66,7 +68,8 @@ def notices(files: DataFrame, templates: DataFrame, key: str, text: str, similar
     close to one as a ``whole``: ``license`` and ``similarity``.
 
     Inverse document frequency is that of the templates, and a word that none
-    has weighs as much as the rarest. Only lines with a template's telling
+    has weighs as much as the rarest; in wholes, where names, years and
+    descriptions are to be expected, as much as the commonest. Only lines with a template's telling
     words are compared: the words it shares with most others could not reach
     ``similarity`` by themselves.
     """
@@ -74,8 +77,8 @@ def notices(files: DataFrame, templates: DataFrame, key: str, text: str, similar
     counted = weighed_terms(numbered, ["license", "template"], "wording")
     n = numbered.agg(F.count("*").alias("n"))
     frequency = counted.groupBy("term").agg(F.count("*").alias("df")).join(F.broadcast(n))  # one row
-    idf = frequency.select("term", F.log((F.col("n") + 1) / F.col("df")).alias("idf"))
-    unseen = n.select(F.log(F.col("n") + 1).alias("unseen"))
+    idf = frequency.select("term", (F.log((F.col("n") + 1) / F.col("df")) + int(whole)).alias("idf"))
+    unseen = n.select((F.lit(1.0) if whole else F.log(F.col("n") + 1)).alias("unseen"))
     weights = counted.join(idf, "term").withColumn("weight", F.col("tf") * F.col("idf"))
     length = weights.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
     model = weights.join(length, "template").select("license", "template", "term", (F.col("weight") / F.col("length")).alias("part"))
