@@ -11,6 +11,7 @@ distance are rejected.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +35,12 @@ STATISTICS = {
 # multiplied by to estimate that of all, and the 99.9 % point of chi-square.
 HALF_FACTOR = 2.11
 MAX_DISTANCE = 18.47
-REFINEMENTS = 3
+# Each search starts from these quantiles of the statistics; after ``TRIALS``
+# refinements only the start with the smallest determinant goes on, until its
+# logarithm falls by less than ``LEAST_GAIN``.
+STARTS = (0.5, 0.2, 0.8)
+TRIALS = 2
+LEAST_GAIN = 0.01
 
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -114,7 +120,8 @@ def squared_distance(center: Sequence[str], factor: Sequence[Sequence[str]]) ->
 
 
 def center_and_factor(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Mean and triangular factor of the covariance of each group's rows."""
+    """Mean, triangular factor of the covariance and ``_volume``, the logarithm
+    of its determinant, of each group's rows."""
     names = list(STATISTICS)
     sums = [F.avg(a).alias(f"m_{i}") for i, a in enumerate(names)]
     sums += [F.covar_pop(a, names[j]).alias(f"c_{i}{j}") for i, a in enumerate(names) for j in range(i + 1)]
@@ -126,34 +133,53 @@ def center_and_factor(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
                 rest = rest - F.col(f"f_{i}{k}") * F.col(f"f_{j}{k}")
             value = F.sqrt(F.greatest(rest, F.lit(0.0)) + floor**2) if i == j else rest / F.col(f"f_{j}{j}")
             found = found.withColumn(f"f_{i}{j}", value)
-    return found.drop(*[f"c_{i}{j}" for i in range(len(names)) for j in range(i + 1)])
+    volume = sum((2 * F.ln(f"f_{i}{i}") for i in range(len(names))), F.lit(0.0))
+    return found.withColumn("_volume", volume).drop(*[f"c_{i}{j}" for i in range(len(names)) for j in range(i + 1)])
 
 
-def with_groups(rows: DataFrame, found: DataFrame, groups: Sequence[str]) -> DataFrame:
+def with_groups(rows: DataFrame, found: DataFrame, groups: Sequence[str], how: str = "left") -> DataFrame:
     """Join per-group values to rows; null is a group like any other."""
     named = found.withColumnsRenamed({g: f"_{g}" for g in groups})
     same = [F.col(g).eqNullSafe(F.col(f"_{g}")) for g in groups]
-    return rows.join(named, same, "left").drop(*[f"_{g}" for g in groups])
+    return rows.join(named, same, how).drop(*[f"_{g}" for g in groups])
+
+
+def smallest(found: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The row of each group with the smallest determinant."""
+    best = F.min_by(F.struct(*[c for c in found.columns if c not in groups]), F.struct("_volume", "_start"))
+    return found.groupBy(*groups).agg(best.alias("_best")).select(*groups, "_best.*")
 
 
 def robust_centers(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Minimum-covariance-determinant estimate of each group.
 
-    Starts from the medians and, several times over, refits mean and
-    covariance to the half of the rows closest to the last estimate, each
-    step of which can only shrink the determinant.
+    From each start, mean and covariance are refitted over and over to the half
+    of the rows closest to the last estimate, which shrinks the determinant.
+    A group is done when its determinant stops falling, and has the smallest
+    one found, so a group of several kinds of text is judged by its tightest half.
     """
-    size = len(STATISTICS)
+    size, groups = len(STATISTICS), list(groups)
     center, factor = [f"m_{i}" for i in range(size)], [[f"f_{i}{j}" for j in range(i + 1)] for i in range(size)]
-    medians = [F.median(name).alias(center[i]) for i, name in enumerate(STATISTICS)]
+    quantiles = [F.percentile_approx(name, list(STARTS), 1000).alias(center[i]) for i, name in enumerate(STATISTICS)]
     floors = {factor[i][j]: F.lit(floor if i == j else 0.0) for i, (_, floor) in enumerate(STATISTICS.values()) for j in range(i + 1)}
-    found = rows.groupBy(*groups).agg(*medians).withColumns(floors)
-    for _ in range(REFINEMENTS):
-        placed = with_groups(rows, found, groups).withColumn("_away", squared_distance(center, factor))
-        halves = placed.groupBy(*groups).agg(F.percentile_approx("_away", 0.5, 1000).alias("_half"))
-        closest = with_groups(placed.select(*groups, *STATISTICS, "_away"), halves, groups).where("_away <= _half")
-        found = saved(center_and_factor(closest, groups), "centers")
-    return found
+    starts = rows.groupBy(*groups).agg(*quantiles).select(*groups, F.posexplode(F.arrays_zip(*center)).alias("_start", "_at"))
+    found = saved(starts.select(*groups, "_start", "_at.*").withColumns(floors).withColumn("_volume", F.lit(float("inf"))), "centers")
+    kept, trial, own = [], 0, [*groups, "_start"]
+    while True:
+        trial += 1
+        placed = with_groups(rows, found, groups, "inner").withColumn("_away", squared_distance(center, factor))
+        placed = placed.select(*own, *STATISTICS, "_away")
+        halves = saved(placed.groupBy(*own).agg(F.percentile_approx("_away", 0.5, 1000).alias("_half")), "halves")
+        refined = center_and_factor(with_groups(placed, halves, own).where("_away <= _half"), own)
+        before = found.select(*own, F.col("_volume").alias("_before"))
+        refined = saved(with_groups(refined, before, own), "centers")
+        kept.append(refined.drop("_before"))
+        if trial < TRIALS:
+            found = kept[-1]
+            continue
+        found = (smallest(refined, groups) if trial == TRIALS else refined).where(f"_volume < _before - {LEAST_GAIN}").drop("_before")
+        if found.isEmpty():
+            return saved(smallest(reduce(DataFrame.unionByName, kept), groups).drop("_start", "_volume"), "centers")
 
 
 def judge(
