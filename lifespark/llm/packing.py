@@ -157,17 +157,24 @@ def improved(bins: Counter[tuple[int, ...]], capacity: int) -> Counter[tuple[int
     From the emptiest bin up, pieces go to a fuller bin: one moves there, or
     one or two are exchanged for one or two shorter ones. Every change makes
     the fuller bin fuller, which raises the sum of squared fills, so the
-    search ends; bins left without pieces disappear. It stops early when
-    the number of bins equals what the total length needs at least.
+    search ends; bins left without pieces disappear. A bin without a useful
+    swap waits until the others have changed and is then tried again, up to a
+    round that finds no swap at all. The search stops early when the number of
+    bins equals what the total length needs at least.
     """
     bins = Counter(bins)
     least = -(-sum(sum(b) * n for b, n in bins.items()) // capacity)
     settled: set[tuple[int, ...]] = set()
+    changed = False
     while sum(bins.values()) > least:
         open_bins = sorted((b for b in bins if sum(b) < capacity), key=lambda b: (sum(b), b))
         source = next((b for b in open_bins if b not in settled), None)
         if source is None:
-            break
+            if not changed:
+                break
+            settled.clear()
+            changed = False
+            continue
         gives, best = choices(source), (0, (), (), ())
         for target in reversed(open_bins):
             if sum(target) < sum(source) or (target == source and bins[source] < 2):
@@ -183,6 +190,7 @@ def improved(bins: Counter[tuple[int, ...]], capacity: int) -> Counter[tuple[int
         if not gain:
             settled.add(source)
             continue
+        changed = True
         n = bins[source] // 2 if source == target else min(bins[source], bins[target])
         for old in (source, target):
             bins[old] -= n
