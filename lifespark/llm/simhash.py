@@ -34,6 +34,7 @@ from lifespark.llm.support import bounded_groups, saved, text_bytes
 GROUP_ROWS = 2048
 LEAF_ROWS = 256
 HASH_SEED = 42
+PARTS = 32  # tasks over which the fingerprints of one large component are spread
 
 
 def fingerprint(text: bytes, shingle: int = 4) -> int:
@@ -161,11 +162,13 @@ def near_duplicates(
     rows = saved(fingerprints(docs, key, text, shingle), "fingerprints")
     codes = rows.groupBy("fingerprint").agg(F.min(key).alias("first"))
     joined = connected_components(close_fingerprints(codes.select("fingerprint"), max_bits))
-    classes = codes.join(joined, codes.fingerprint == joined.node, "left").select(
-        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("class")
-    )
-    firsts = classes.groupBy("class").agg(F.min("first").alias("component_id"))
-    of_code = classes.join(firsts, "class").select("fingerprint", "component_id")
+    linked = joined.union(joined.select("component", "component").distinct())
+    parts = F.array(*map(F.lit, range(PARTS)))
+    classes = saved(codes.join(linked, codes.fingerprint == linked.node, "left").select("fingerprint", "first", "component"), "classes")
+    firsts = classes.where("component is not null").groupBy("component").agg(F.min("first").alias("component_id"))
+    dealt = classes.where("component is not null").withColumn("part", F.pmod(F.xxhash64("fingerprint"), F.lit(PARTS)).cast("int"))
+    of_linked = dealt.join(firsts.withColumn("part", F.explode(parts)), ["component", "part"]).select("fingerprint", "component_id")
+    of_code = classes.where("component is null").select("fingerprint", F.col("first").alias("component_id")).union(of_linked)
     return rows.join(of_code, "fingerprint").select(
         key, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
