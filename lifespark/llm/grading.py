@@ -18,10 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lifespark.llm.support import text_bytes
+from lifespark.llm.support import drawn_rows, text_bytes
 
 BUCKETS = 1 << 18
 SAMPLE_ROWS = 12_000
+SAMPLE_BYTES = 64_000_000
+LEAST_STEPS = 400  # of 32 texts each; with fewer the result depends on the texts' order
 CACHED_WORDS = 400_000
 BEGINNING = 5
 REPEATED = 0  # feature of a word equal to the one before
@@ -48,11 +50,12 @@ class OrdinalModel:
         return 1 / (1 + np.exp(-np.clip(sums[:, None] - self.thresholds, -30, 30)))
 
     def fit(self, texts: list[tuple[np.ndarray, np.ndarray]], steps: np.ndarray, epochs: int = 6, rate: float = 0.05, seed: int = 0) -> None:
-        """Maximum likelihood by gradient steps with per-weight rates."""
+        """Maximum likelihood by gradient steps with per-weight rates: ``epochs``
+        times over all texts, or more often where that makes too few steps."""
         rng = np.random.default_rng(seed)
         squares, cut_squares = np.full(BUCKETS, 1e-2), np.full(len(self.thresholds), 1e-2)
         last = len(self.thresholds)
-        for _ in range(epochs):
+        for _ in range(max(epochs, LEAST_STEPS * 32 // max(len(texts), 1))):
             order = rng.permutation(len(texts))
             for i in range(0, len(order), 32):
                 at = order[i : i + 32]
@@ -88,13 +91,22 @@ def text_features(text: bytes, known: dict[bytes, list[int]]) -> tuple[np.ndarra
     return unique, n / max(len(words), 1) ** 0.5
 
 
-def train(graded: DataFrame, text: str = "text", grade: str = "grade", sample_rows: int = SAMPLE_ROWS, seed: int = 0) -> OrdinalModel:
-    """A model learnt from at most about ``sample_rows`` graded rows, drawn by
-    a hash of the text. Rows without a grade are left out. With a single
-    grade, or none, every text gets that grade (or 0)."""
-    rows = graded.where(F.col(grade).isNotNull()).select(text_bytes(text).alias("t"), F.col(grade).cast("int").alias("g"))
-    step = max(1.0, rows.count() / sample_rows)
-    drawn = rows.where(F.pmod(F.xxhash64("t"), F.lit(1_000_000)) * step < 1_000_000).toArrow()
+def train(
+    graded: DataFrame,
+    text: str = "text",
+    grade: str = "grade",
+    key: str | None = None,
+    sample_rows: int = SAMPLE_ROWS,
+    sample_bytes: int = SAMPLE_BYTES,
+    seed: int = 0,
+) -> OrdinalModel:
+    """A model learnt from at most about ``sample_rows`` graded rows with at most
+    about ``sample_bytes`` of text, drawn by a hash of text and ``key``, without
+    which equal rows count once. Rows without a grade are left out. With a single grade, or none, every text gets that
+    grade (or 0)."""
+    rows = graded.where(F.col(grade).isNotNull()).select((F.col(key) if key else F.lit(0)).alias("k"), text_bytes(text).alias("t"), F.col(grade).cast("int").alias("g"))
+    drawn = drawn_rows(rows, "k", "t", sample_rows, sample_bytes).withColumn("h", F.xxhash64("t")).toArrow()
+    drawn = drawn.sort_by([(c, "ascending") for c in ("h", "k", "g")])
     grades, steps = np.unique(drawn["g"].to_numpy(), return_inverse=True)
     share = [(steps > k).mean() for k in range(len(grades) - 1)]
     model = OrdinalModel([int(g) for g in grades] or [0], np.zeros(BUCKETS), np.array([np.log((1 - p) / p) for p in share]))

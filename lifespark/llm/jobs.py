@@ -26,7 +26,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ConvolutionalClassifier:
     """Learns from labelled documents outside the held-out third."""
     toxic = labels.where(fold("doc_id", 3) != 1).select(F.col("doc_id").alias("_labelled"), F.col("toxic").alias("_toxic"))
-    return toxicity.train(documents.join(toxic, F.col("doc_id") == F.col("_labelled")), label="_toxic")
+    return toxicity.train(documents.join(toxic, F.col("doc_id") == F.col("_labelled")), label="_toxic", key="doc_id")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

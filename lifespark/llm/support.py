@@ -49,6 +49,18 @@ def bounded_groups(rows: DataFrame, keys: Sequence[str], values: Sequence[str],
     )
 
 
+def drawn_rows(rows: DataFrame, key: str, text: str, most_rows: int, most_bytes: int) -> DataFrame:
+    """About ``most_rows`` of ``rows`` at most, with about ``most_bytes`` of ``text`` at most.
+
+    Rows are drawn by a hash of key and text, so copies under different keys are
+    drawn one by one, and the choice doesn't depend on how the table is stored.
+    Rows repeated as a whole count once. Smaller tables are returned whole.
+    """
+    number, size = rows.agg(F.count("*"), F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()
+    step = max(1.0, number / most_rows, size / most_bytes)
+    return rows.where(F.pmod(F.xxhash64(key, text), F.lit(1_000_000)) * step < 1_000_000).distinct()
+
+
 def text_bytes(text: str | Column) -> Column:
     """UTF-8 bytes of a text column; null counts as empty."""
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")).cast("binary")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lifespark.llm.support import text_bytes
+from lifespark.llm.support import drawn_rows, text_bytes
 
 WIDTHS = (1, 2, 3)
 FILTERS = 16
@@ -26,6 +26,7 @@ DIMENSIONS = 12
 BUCKETS = 1 << 18
 BEGINNINGS = (4, 5, 6)
 SAMPLE_ROWS = 12_000
+SAMPLE_BYTES = 64_000_000
 CUT = 0.7
 LEAST_TEXTS = 3
 SHRINKAGE = 4.0
@@ -209,23 +210,32 @@ def best_cut(values: np.ndarray, labels: np.ndarray) -> float:
 
 
 def train(
-    labelled: DataFrame, text: str = "text", label: str = "toxic", language: str = "lang", sample_rows: int = SAMPLE_ROWS, seed: int = 0
+    labelled: DataFrame,
+    text: str = "text",
+    label: str = "toxic",
+    language: str = "lang",
+    key: str | None = None,
+    sample_rows: int = SAMPLE_ROWS,
+    sample_bytes: int = SAMPLE_BYTES,
+    seed: int = 0,
 ) -> ConvolutionalClassifier:
-    """A classifier learnt from at most about ``sample_rows`` labelled rows.
-
-    The sample is drawn by a hash of the text, so it doesn't depend on how
-    the table is stored. A fifth of it sets the cut-offs. Rows without a
-    label are left out; with no rows of one label every score is near the
-    label that there is, and an untrained model scores all texts alike.
+    """A classifier learnt from at most about ``sample_rows`` labelled rows with
+    at most about ``sample_bytes`` of text.
+
+    The sample is drawn by a hash of text and ``key``, without which equal rows
+    count once. A fifth of the texts, copies
+    together, sets the cut-offs. Rows without a label are left out; with no
+    rows of one label every score is near the label that there is, and an
+    untrained model scores all texts alike.
     """
     rows = labelled.where(F.col(label).isNotNull()).select(
-        text_bytes(text).alias("t"), F.col(label).cast("int").alias("y"), F.col(language).alias("l")
+        (F.col(key) if key else F.lit(0)).alias("k"), text_bytes(text).alias("t"), F.col(label).cast("int").alias("y"), F.col(language).alias("l")
     )
-    step = max(1.0, rows.count() / sample_rows)
-    drawn = rows.withColumn("h", F.xxhash64("t")).where(F.pmod("h", F.lit(1_000_000)) * step < 1_000_000).toArrow()
+    drawn = drawn_rows(rows, "k", "t", sample_rows, sample_bytes).withColumn("h", F.xxhash64("t")).toArrow()
+    drawn = drawn.sort_by([(c, "ascending") for c in ("h", "k", "y")])
     model, known = ConvolutionalClassifier.new(seed), {}
     labels = drawn["y"].to_numpy().astype(np.float32)
-    checked = drawn["h"].to_numpy() // 1_000_000 % 5 == 0
+    checked = drawn["h"].to_numpy() % 5 == 0
     learnt = np.flatnonzero(~checked)
     if len(learnt):
         model.start([drawn["t"][int(i)].as_py() for i in learnt], labels[learnt])

@@ -3,10 +3,13 @@
 import math
 import random
 from collections import Counter
+from itertools import combinations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from lifespark.llm import grading, language_model, licenses, quality, toxicity
+from lifespark.llm.support import drawn_rows
 
 WORDS = ["river", "stone", "green", "walk", "table", "cloud", "paper", "light", "garden", "music", "window", "bread"]
 
@@ -107,3 +110,43 @@ def test_licences_come_from_whole_headers_and_licence_files(spark):
     files += [("h/cc.md", "text\nCreative Commons Attribution 4.0 International\n", "CC-BY-4.0"), ("h/none.py", "# Reads the rows of a table\nimport os\n", None)]
     found = {r.path: r.license for r in licenses.scan(spark.createDataFrame(files, "path string, text string, want string")).collect()}
     assert found == {path: want for path, _, want in files}
+
+
+def test_licences_come_from_reworded_notices(spark):
+    """Made-up notices that no template holds word for word, wrapped and with names filled in."""
+    files = {
+        "a.c": ("/* Copyright 2021 Some Owner. This file is part of Thing.\n * Thing is free software: you can redistribute it and/or modify it under the\n"
+                " * terms of the GNU Affero General Public License as published by the Free Software\n * Foundation, either version 3 of the License, or any later version.\n"
+                " * Thing is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY. See the\n * GNU Affero General Public License for more details. */\nint x;", "AGPL-3.0"),
+        "b.py": ("# Thing is made available under the Apache License, Version 2.0 (the \"License\");\n# you may not use it except in compliance with the License. A copy is at\n"
+                 "# http://www.apache.org/licenses/LICENSE-2.0 and it is distributed on an \"AS IS\" BASIS,\n# WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.\nimport os", "Apache-2.0"),
+        "c.py": ("# This module opens the public door of the general store\nimport os", None),
+    }
+    files["d.c"] = (files["a.c"][0].replace("Affero ", ""), "GPL-3.0")
+    rows = spark.createDataFrame([(p, t) for p, (t, _) in files.items()], "path string, text string")
+    assert {r.path: r.license for r in licenses.scan(rows).collect()} == {p: want for p, (_, want) in files.items()}
+
+
+def test_outlier_limits_come_from_the_tightest_half(spark):
+    """One group with two kinds of rows, against every half of a small group."""
+    rng = np.random.default_rng(5)
+    names, floors = list(quality.STATISTICS), np.array([floor for _, floor in quality.STATISTICS.values()])
+    tight, wide = rng.normal(2, 0.05, (7, 4)), rng.normal(0, 2, (6, 4))
+    rows = np.concatenate([wide, tight])
+    df = spark.createDataFrame([("g", *map(float, r)) for r in rows], ["kind", *names])
+    found = quality.robust_centers(df, ["kind"]).collect()
+
+    def volume(half):
+        return np.linalg.slogdet(quality.HALF_FACTOR * np.cov(rows[list(half)].T, bias=True) + np.diag(floors**2))[1]
+
+    best = min(combinations(range(len(rows)), 7), key=volume)
+    assert len(found) == 1 and np.allclose([found[0][f"m_{i}"] for i in range(4)], rows[list(best)].mean(axis=0))
+
+
+def test_samples_are_bounded_when_most_rows_are_copies(spark):
+    """A third of the rows are copies of one text."""
+    rows = spark.range(6000).select("id", F.when(F.col("id") % 3 == 0, "same text").otherwise(F.concat(F.lit("text "), "id")).alias("t"))
+    drawn = drawn_rows(rows, "id", "t", most_rows=600, most_bytes=10**9).collect()
+    assert 450 < len(drawn) < 750 and 120 < sum(r.t == "same text" for r in drawn) < 280
+    assert sum(len(r.t) for r in drawn_rows(rows, "id", "t", 10**9, most_bytes=9000).collect()) < 12_000
+    assert drawn_rows(rows, "id", "t", 10**9, 10**9).count() == 6000 and drawn_rows(rows.limit(0), "id", "t", 5, 5).count() == 0
