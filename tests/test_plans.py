@@ -2,6 +2,7 @@
 columns, no job runs Python per row and no join pairs every row with
 every row."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -74,3 +75,9 @@ def test_chain_activity_scan_is_cut_to_the_run_windows(spark, data_root):
     plan = _plan(window_activity_by_run(tb.play_log(spark, data_dir), cal, runs=runs[3:5]))
     # Runs on 12 and 15 January with 7-day windows see 6 to 14 January.
     assert "GreaterThan(dt,20150105)" in plan and "LessThan(dt,20150115)" in plan
+
+
+def test_rolling_counts_keep_no_row_per_user_and_date(spark, data_root):
+    plan = _plan(calendar.rolling_active_dormant_counts(spark, os.path.join(data_root, "sf0.01")))
+    assert "keys=[user_id" in plan and "keys=[as_of" in plan
+    assert not [line for line in plan.splitlines() if "keys=[as_of" in line and "user_id" in line.split("functions")[0]]

@@ -65,3 +65,18 @@ def test_snapshot_histories(spark):
     assert clean.count() == 4 and sorted(r.reason for r in rejected.collect())[:3] == ["conflicting"] * 3
     history = {r.user_id: [tuple(e) for e in r.history] for r in snapshots.state_history(snaps).collect()}
     assert history["ann"] == [(day(3), "N"), (day(6), "A"), (day(6), "A"), (day(6), "D"), (day(12), "A")]
+
+
+@pytest.mark.parametrize("window_days", [2, 7, 40, 100])
+def test_window_counts_equal_a_count_day_by_day(spark, window_days):
+    start = dt.date(1969, 12, 1)
+    active = {("ann", start + dt.timedelta(days=n * n % 90)) for n in range(40)} | {(None, start)}
+    days = spark.createDataFrame([*active, *active], "user_id string, day date")
+    got = {(r.user_id, r.as_of): (r.active_days, r.before) for r in runs.window_counts(days, window_days).collect()}
+
+    def held(user, date):
+        return sum((user, date - dt.timedelta(days=n)) in active for n in range(1, window_days))
+
+    for user in ("ann", None):
+        for date in (start + dt.timedelta(days=n) for n in range(-3, 200)):
+            assert got.get((user, date), (0, 0)) == (held(user, date), held(user, date - dt.timedelta(days=1)))
