@@ -84,10 +84,11 @@ def scheduled_files(lines: DataFrame, calendar: DataFrame) -> DataFrame:
     """``lines`` with ``run``, the first run date after the day in the file's path.
     Files without a valid day or a later run are left out."""
     dates = calendar.where(F.col("as_of").isNotNull()).agg(F.array_sort(F.collect_set("as_of"))).scalar()
-    day = parse_yyyymmdd(F.regexp_extract("feed_file", r"^incoming/([0-9]{8})/", 1).try_cast("int"))
-    dated = lines.withColumn("_day", day).withColumn("_dates", dates)
-    first = F.get(F.filter("_dates", lambda d: d > F.col("_day")), F.lit(0))
-    return dated.withColumn("run", first).where(F.col("run").isNotNull()).drop("_day", "_dates")
+    day = F.try_to_date(F.regexp_extract("feed_file", r"^incoming/([1-9][0-9]{7})/", 1), "yyyyMMdd")
+    # As the variable of a lambda the day is parsed once per row, not once per run date.
+    first = F.transform(F.array(day), lambda known: F.get(F.filter("_dates", lambda d: d > known), F.lit(0)))
+    dated = lines.withColumn("_dates", dates).withColumn("run", F.get(first, F.lit(0)))
+    return dated.where(F.col("run").isNotNull()).drop("_dates")
 
 
 def feed_history(feeds: RunStore, runs: RunStore, lines: DataFrame, registry: DataFrame, calendar: DataFrame) -> DataFrame:

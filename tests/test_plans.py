@@ -81,3 +81,14 @@ def test_rolling_counts_keep_no_row_per_user_and_date(spark, data_root):
     plan = _plan(calendar.rolling_active_dormant_counts(spark, os.path.join(data_root, "sf0.01")))
     assert "keys=[user_id" in plan and "keys=[as_of" in plan
     assert not [line for line in plan.splitlines() if "keys=[as_of" in line and "user_id" in line.split("functions")[0]]
+
+
+def test_the_day_of_a_feed_file_is_not_parsed_for_every_run(spark):
+    from lifespark.plans.ingest import scheduled_files
+
+    names = {"20141201": 3, "20150102": 3, "20150103": 6, "20150105": 6, "20150106": None, "20150132": None}
+    lines = spark.createDataFrame([(f"incoming/{d}/a.csv",) for d in names] + [("a.csv",)], "feed_file string")
+    dates = spark.createDataFrame([(dt.date(2015, 1, 3),), (dt.date(2015, 1, 6),), (None,)], "as_of date")
+    found = scheduled_files(lines, dates)
+    assert {r.feed_file[9:17]: r.run.day for r in found.collect()} == {d: run for d, run in names.items() if run}
+    assert _plan(found).count("regexp_extract") <= 4
