@@ -12,6 +12,7 @@ Conventions shared by every operator here:
 All aggregates are algebraic (count, min, max, distinct), so Spark combines
 them map-side before the shuffle; a user holding a large share of the log
 therefore costs one partial row per task rather than one row per event.
+Groups of hardly more than one row are the exception (:func:`gathered`).
 """
 
 from __future__ import annotations
@@ -23,6 +24,17 @@ from lifespark.functions.dates import in_trailing_window, parse_yyyymmdd, raw_wi
 from lifespark.functions.validation import activity_reject_reason
 
 
+def gathered(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` dealt by ``keys`` over all of the session's shuffle partitions.
+
+    Where nearly every row is a group of its own, combining before the shuffle
+    saves nothing and keeps a whole input split in memory. Grouping gathered rows
+    holds one partition instead. The number is given, as adaptive execution would
+    otherwise merge partitions by their compressed size, many times that in memory.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def event_counts(log: DataFrame) -> DataFrame:
     """All-time number of rows per user that carry a day (``n_events``);
     a user whose rows all lack a day shows 0."""
@@ -138,7 +150,7 @@ def multi_device_days(log: DataFrame) -> DataFrame:
     rows = log.select(parse_yyyymmdd("dt").alias("dt"), "user_id", "device").where(
         F.col("dt").isNotNull() & F.col("user_id").isNotNull()
     )
-    per_day = rows.groupBy("dt", "user_id").agg(
+    per_day = gathered(rows, "dt", "user_id").groupBy("dt", "user_id").agg(
         F.count_distinct("device").alias("n_devices"), F.count(F.lit(1)).alias("n_rows")
     )
     return per_day.where(F.col("n_devices") >= 2)

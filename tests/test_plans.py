@@ -92,3 +92,10 @@ def test_the_day_of_a_feed_file_is_not_parsed_for_every_run(spark):
     found = scheduled_files(lines, dates)
     assert {r.feed_file[9:17]: r.run.day for r in found.collect()} == {d: run for d, run in names.items() if run}
     assert _plan(found).count("regexp_extract") <= 4
+
+
+@pytest.mark.parametrize("job", [activity.multi_device_days])
+def test_rows_are_dealt_out_before_they_are_grouped(spark, data_root, job):
+    plan = _plan(job(spark, os.path.join(data_root, "sf0.01")))
+    exchange = plan.index("REPARTITION_BY_NUM")
+    assert plan.count("Exchange ") == 1 and plan.rindex("Aggregate(keys=") < exchange
