@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lifespark.functions.dates import midnight_utc, parse_yyyymmdd
+from lifespark.operators.runs import window_counts
 from lifespark.sinks.store import RunStore, new_attempt
 from lifespark.streaming.common import batch_key, run_batches
 from lifespark.streaming.jobs import close_time
@@ -18,20 +19,14 @@ def daily_changes(days: DataFrame, dates: list, window_days: int = 7, min_days:
     """``(as_of, user_id, old_state, new_state)`` for users whose state on one of
     ``dates`` differs from the day before.
 
-    ``days`` is the distinct ``(user_id, day)`` of activity. A user's days reach the
-    dates whose window holds them, and each state counts as the new one of its date and as
-    the old one of the next, so silence shows without any new row.
+    ``days`` is the ``(user_id, day)`` of activity, repeats allowed. Each date's window is
+    compared with that of the day before, so silence shows without any new row.
     """
-    reach = F.sequence(F.date_add("day", 1), F.date_add("day", int(window_days) - 1))
-    held = days.select("user_id", F.explode(reach).alias("as_of")).groupBy("user_id", "as_of").agg(F.count(F.lit(1)).alias("n"))
-    state = F.when(F.col("n") >= int(min_days), "A").otherwise("D")
-    none = F.lit(None).cast("string")
-    both = F.array(
-        F.struct(F.col("as_of").alias("date"), none.alias("old"), state.alias("new")),
-        F.struct(F.date_add("as_of", 1).alias("date"), state.alias("old"), none.alias("new")),
-    )
-    changes = held.select("user_id", F.inline(both)).where(F.col("date").isin(dates))
-    changes = changes.groupBy(F.col("date").alias("as_of"), "user_id").agg(F.max("old").alias("old_state"), F.max("new").alias("new_state"))
+    def state(n: str) -> F.Column:
+        return F.when(F.col(n) >= int(min_days), "A").when(F.col(n) > 0, "D")
+
+    counts = window_counts(days, window_days).where(F.col("as_of").isin(dates))
+    changes = counts.select("as_of", "user_id", state("before").alias("old_state"), state("active_days").alias("new_state"))
     return changes.where(~F.col("old_state").eqNullSafe(F.col("new_state")))
 
 
@@ -67,7 +62,7 @@ def state_changes_stream(
             dates = sorted(r.date for r in touched.where(due & (closes <= F.lit(frontier))).select("date").distinct().collect())
             if dates:
                 near = F.col("day").between(F.date_sub(F.lit(dates[0]), int(window_days)), F.lit(dates[-1]))
-                days = seen.where(near).select("user_id", "day").distinct()
+                days = seen.where(near).select("user_id", "day")
                 store.write(daily_changes(days, dates, window_days, min_days), CHANGES, key, attempt)
                 store.write(store.spark.createDataFrame([(d,) for d in dates], "as_of date"), PUBLISHED, key, attempt)
         store.commit(key, attempt)

@@ -99,3 +99,15 @@ def test_rows_are_dealt_out_before_they_are_grouped(spark, data_root, job):
     plan = _plan(job(spark, os.path.join(data_root, "sf0.01")))
     exchange = plan.index("REPARTITION_BY_NUM")
     assert plan.count("Exchange ") == 1 and plan.rindex("Aggregate(keys=") < exchange
+
+
+def test_state_changes_keep_no_row_per_user_and_date(spark):
+    from lifespark.streaming.states import daily_changes
+
+    days = spark.createDataFrame([("ann", dt.date(2015, 1, 5))], "user_id string, day date")
+    changes = daily_changes(days, [dt.date(2015, 1, 6), dt.date(2015, 1, 12)])
+    grouped = [line for line in _plan(changes).splitlines() if "Aggregate(keys=" in line]
+    assert grouped and all("block" in line for line in grouped)
+    assert sorted(map(tuple, changes.collect())) == [
+        (dt.date(2015, 1, 6), "ann", None, "D"), (dt.date(2015, 1, 12), "ann", "D", None),
+    ]
