@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lifespark.functions.dates import format_yyyymmdd, midnight_utc, parse_yyyymmdd
 from lifespark.functions.validation import activity_reject_reason
+from lifespark.operators.activity import gathered
 from lifespark.operators.marks import combined, month_marks
 from lifespark.operators.transitions import transitions_by_date
 from lifespark.plans.lifecycle import SCHEMAS, SNAPSHOT, TRANSITIONS, run_history
@@ -59,7 +60,7 @@ def clean_log(store: RunStore, log: DataFrame, batch: str = "all") -> Commit:
     good = tagged.where(F.col("reason").isNull()).select(
         parse_yyyymmdd("dt").alias("dt"), "user_id", "code", "device", "arrived"
     )
-    store.write(good.distinct(), ACTIVITY, batch, attempt, partition_by=["dt"])
+    store.write(gathered(good, *good.columns).distinct(), ACTIVITY, batch, attempt, partition_by=["dt"])
     store.write(tagged.where(F.col("reason").isNotNull()), QUARANTINE, batch, attempt)
     return store.commit(batch, attempt)
 

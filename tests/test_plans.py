@@ -111,3 +111,20 @@ def test_state_changes_keep_no_row_per_user_and_date(spark):
     assert sorted(map(tuple, changes.collect())) == [
         (dt.date(2015, 1, 6), "ann", None, "D"), (dt.date(2015, 1, 12), "ann", "D", None),
     ]
+
+
+def test_clean_log_deals_rows_out_before_repeats_go(spark, scratch):
+    from lifespark.plans import ingest
+    from lifespark.sinks.store import RunStore
+    from tests.builders import log_df, log_rows
+
+    plans = []
+
+    class Store(RunStore):
+        def write(self, df, table, *args, **kwargs):
+            plans.append((table, _plan(df)))
+            return super().write(df, table, *args, **kwargs)
+
+    ingest.clean_log(Store(spark, scratch), log_df(spark, log_rows({"ann": [1, 1, 2]})))
+    plan = dict(plans)[ingest.ACTIVITY]
+    assert plan.rindex("Aggregate(keys=") < plan.index("REPARTITION_BY_NUM")
