@@ -141,7 +141,7 @@ def duplicate_rows(log: DataFrame) -> DataFrame:
     """Rows equal in every column (nulls equal to nulls) that occur at least
     twice, with their multiplicity ``copies``."""
     cols = log.columns
-    return log.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    return gathered(log, *cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
 def multi_device_days(log: DataFrame) -> DataFrame:

@@ -94,7 +94,7 @@ def test_the_day_of_a_feed_file_is_not_parsed_for_every_run(spark):
     assert _plan(found).count("regexp_extract") <= 4
 
 
-@pytest.mark.parametrize("job", [activity.multi_device_days])
+@pytest.mark.parametrize("job", [activity.duplicate_activity_rows, activity.multi_device_days])
 def test_rows_are_dealt_out_before_they_are_grouped(spark, data_root, job):
     plan = _plan(job(spark, os.path.join(data_root, "sf0.01")))
     exchange = plan.index("REPARTITION_BY_NUM")
