@@ -2,13 +2,14 @@
 
 import math
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from lifespark.llm import grading, language_model, licenses, quality, toxicity
+from lifespark.llm import grading, jobs, language_model, licenses, quality, toxicity
 from lifespark.llm.support import drawn_rows
 
 WORDS = ["river", "stone", "green", "walk", "table", "cloud", "paper", "light", "garden", "music", "window", "bread"]
@@ -150,3 +151,19 @@ def test_samples_are_bounded_when_most_rows_are_copies(spark):
     assert 450 < len(drawn) < 750 and 120 < sum(r.t == "same text" for r in drawn) < 280
     assert sum(len(r.t) for r in drawn_rows(rows, "id", "t", 10**9, most_bytes=9000).collect()) < 12_000
     assert drawn_rows(rows, "id", "t", 10**9, 10**9).count() == 6000 and drawn_rows(rows.limit(0), "id", "t", 5, 5).count() == 0
+
+
+def test_labelled_texts_are_counted_without_shuffling_them(spark, monkeypatch, capsys):
+    """Reads from the plan of the count which columns are shuffled for the join."""
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts(40, 6))], "doc_id long, text string, lang string")
+    labels = spark.range(40).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("toxic"))
+    kind = type(docs)
+    monkeypatch.setattr(kind, "first", lambda self, first=kind.first: (self.explain("formatted"), first(self))[1])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        jobs.toxicity_model(docs, labels)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert any("doc_id#" in columns for columns in shuffled) and not any("text#" in columns for columns in shuffled)
